@@ -27,6 +27,6 @@ def crosscheck_sql() -> dict[str, str]:
     """Query name -> a statement over views that are named after the landed tables."""
     steps = _read("sql/steps")
     return {
-        name: re.sub(r"-- include (\w+)\n", lambda line: steps[line[1]], statement)
+        name: re.sub(r"-- include (\w+)", lambda line: steps[line[1]].strip(), statement)
         for name, statement in sorted(_read("sql").items())
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def fit_segments(buyers: DataFrame, segments: int = 5) -> dict[str, DataFrame]:
         F.array([F.avg(F.log1p(measure)) for measure in MEASURES]).alias("means"),
         F.array(spreads).alias("spreads"),
     ).first()
-    centres = _centres(buyers.select(_point(scaling).alias("features")), segments)
+    centres = _centres(buyers.select(array_to_vector(_point(scaling)).alias("features")), segments)
     return {
         "scaling": one_row.select(
             F.lit(list(MEASURES)).alias("measures"),
