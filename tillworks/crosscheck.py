@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-PACKAGES = ("reports", "quality", "plans", "analytics", "streaming")
+from tillworks.catalog import PACKAGES
 
 
 def _read(folder: str) -> dict[str, str]:
