@@ -7,10 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import days_before, month_label, utc_month
+from tillworks.functions.clock import month_label, utc_month
 from tillworks.functions.numbers import money, money_sum, or_zero
 from tillworks.operators.ordering import in_order
-from tillworks.operators.sales import count_events, sold_lines, units_by_product, with_product
+from tillworks.operators.sales import (
+    count_events,
+    recent_lines,
+    sold_lines,
+    units_by_product,
+    with_product,
+)
 from tillworks.operators.stock import available
 from tillworks.schema import Tables
 from tillworks.sources.dataset import Dataset
@@ -88,14 +94,13 @@ def product_catalog(dataset: Dataset) -> DataFrame:
 
 def stock_cover(tables: Tables, as_of: datetime | None, days: int = 30) -> DataFrame:
     """How many days each known stock lasts at the recent pace, and by how much carts exceed it."""
-    recent = sold_lines(tables).where(F.col("order_date") >= days_before(as_of, days))
     in_carts = tables["cart_items"].withColumnRenamed("quantity", "qty")
     on_hand = F.greatest(available(), F.lit(0))
     sold, wanted = or_zero("sold"), or_zero("wanted")
     return (
         tables["inventory"]
         .where("stock IS NOT NULL")
-        .join(units_by_product(recent, "sold"), "product_id", "left")
+        .join(units_by_product(recent_lines(tables, as_of, days), "sold"), "product_id", "left")
         .join(units_by_product(in_carts, "wanted"), "product_id", "left")
         .select(
             "product_id",

@@ -5,30 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import folded, tidied, verbatim
-from tillworks.operators.joins import splittable_join
+from tillworks.functions.text import folded, tidied
+from tillworks.operators.joins import splittable_join, spread
 from tillworks.operators.ordering import assign_keys
 from tillworks.schema import Tables
 
+# The two halves of a 128-bit digest.
+PATTERN = ["digest_a", "digest_b"]
+
 
 def search_keywords(tables: Tables) -> DataFrame:
     """Per keyword, ignoring case and accents: searches, searchers and searches without a hit."""
-    spellings = F.sort_array(F.array_remove(F.split("query_text", r"[ \t\r\n]+"), ""))
-    # Of the spellings that one search has for a keyword, this keeps the first, so the smallest.
-    keywords = F.array_distinct(F.transform(F.array_distinct(spellings), folded))
+    words = F.array_distinct(F.array_remove(F.split("query_text", r"[ \t\r\n]+"), ""))
+    # A search may spell one keyword in several ways. Only the first of them counts it.
+    counts = F.array_position("keys", F.col("key")) == F.col("place") + 1
     return (
         tables["product_search_logs"]
         .select("search_id", "user_id", "query_text", "result_count")
         .distinct()
-        .withColumn("word", F.explode(keywords))
-        .groupBy("word")
+        .withColumn("words", words)
+        .withColumn("keys", F.transform("words", folded))
+        .select("user_id", "result_count", "keys", F.posexplode("words").alias("place", "word"))
+        .withColumn("key", F.get("keys", "place"))
+        .groupBy("key")
         .agg(
-            F.min(verbatim("word")).alias("keyword"),
-            F.count("*").alias("searches"),
+            F.min("word").alias("keyword"),
+            F.count_if(counts).alias("searches"),
             F.count_distinct("user_id").alias("searchers"),
-            F.count_if(F.col("result_count") == 0).alias("zero_result_searches"),
+            F.count_if(counts & (F.col("result_count") == 0)).alias("zero_result_searches"),
         )
-        .drop("word")
+        .drop("key")
     )
 
 
@@ -41,9 +47,11 @@ def _gap_patterns(texts: DataFrame) -> DataFrame:
     text, place = F.col("query_text"), F.col("place")
     head = F.left(text, F.shiftright(place, 1))
     tail = F.substr(text, F.shiftright(place + 1, 1) + 1)
-    pattern = F.unhex(F.md5(F.concat_ws(":", F.length(head), head, tail)))
-    return texts.withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).select(
-        "text_id", pattern.alias("pattern")
+    return (
+        spread(texts, "text_id")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+        .select("text_id", F.xxhash64(head, tail), F.xxhash64(tail, head, F.length(head)))
+        .toDF("text_id", *PATTERN)
     )
 
 
@@ -78,11 +86,11 @@ def search_corrections(tables: Tables) -> DataFrame:
     failing, working = texts.where("fails"), texts.where("works")
     best = (
         _gap_patterns(_near_in_length(working, failing))
-        .groupBy("pattern")
+        .groupBy(PATTERN)
         .agg(F.min("text_id").alias("best_id"))
     )
     matches = (
-        splittable_join(_gap_patterns(_near_in_length(failing, working)), best, "pattern")
+        splittable_join(_gap_patterns(_near_in_length(failing, working)), best, PATTERN)
         .groupBy("text_id")
         .agg(F.min("best_id").alias("best_id"))
         .join(working.selectExpr("text_id AS best_id", "query_text AS suggestion"), "best_id")

@@ -6,9 +6,10 @@ the text as the only element of an array makes the parser read all of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OBJECT = "map<string,string>"
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -31,7 +32,7 @@ def _parse_between(opening: str, text: Column, closing: str, schema: str) -> Col
 
 def _leaves_array_open(text: Column) -> Column:
     """False for text like `1]`, which would close the wrapping array itself."""
-    as_member = _parse_between('{"value":', text, "}", "map<string,string>")
+    as_member = _parse_between('{"value":', text, "}", _OBJECT)
     return ~text.contains("]") | as_member.isNotNull()
 
 
@@ -41,28 +42,33 @@ def is_json(text: Column) -> Column:
     return F.array_size(values).eqNullSafe(1) & _leaves_array_open(text)
 
 
-def _members(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>", _STRICT)
-
-
-def object_fields(text: Column) -> Column:
-    """A JSON object as a map from field name to the value's text, or null if it is no object.
+def with_object_fields(rows: DataFrame, source: str, name: str) -> DataFrame:
+    """Add a JSON object as a map from field name to the value's text, or null if it is no object.
 
     The parser passes fractions through a double, which turns 1.50 into 1.5 and drops digits of
     long numerals. Objects with such numbers are read a second time with their numbers quoted.
     """
-    parsed = _members(text)
-    quoted = _members(F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"'))
-    exact = F.transform_values(
-        parsed,
-        lambda name, value: F.when(value.rlike(r"\A[\[{]"), value).otherwise(
-            field_text(quoted, name)
-        ),
+    text = F.col(source)
+    quoted = F.regexp_replace(F.when(text.rlike(_RESPELLED_NUMBER), text), _NEXT_BARE_NUMBER, '$1"$2"')
+    parsed = rows.withColumns(
+        {
+            "_objects": _parse_between("[", text, "]", f"array<{_OBJECT}>"),
+            "_quoted": F.from_json(quoted, _OBJECT, _STRICT),
+        }
     )
-    return F.when(is_json(text), F.when(text.rlike(_RESPELLED_NUMBER), exact).otherwise(parsed))
+    fields = F.get("_objects", 0)
+
+    def exact(field: Column, value: Column) -> Column:
+        return F.when(value.rlike(r"\A[\[{]"), value).otherwise(field_text(F.col("_quoted"), field))
+
+    is_one_value = (F.array_size("_objects") == 1) & _leaves_array_open(text)
+    fields = F.when(F.isnull("_quoted"), fields).otherwise(F.transform_values(fields, exact))
+    # The generator keeps later filters from being pushed below it, where each would parse again.
+    once = F.explode(F.array(F.when(is_one_value, fields)))
+    return parsed.withColumn(name, once).drop("_objects", "_quoted")
 
 
 def field_text(fields: Column, name: Column | str) -> Column:
-    """One value of `object_fields`, null if omitted. Of a repeated name, the last value counts."""
+    """One value of such a map, null if omitted. Of a repeated name, the last value counts."""
     from_end = F.array_position(F.reverse(F.map_keys(fields)), name).cast("int")
     return F.get(F.map_values(fields), F.size(fields) - from_end)

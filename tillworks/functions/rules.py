@@ -21,9 +21,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False)).eqNullSafe(True)
 
 
-def text_size(field: Field) -> Column:
-    """The size of a text field in the unit of its limit: UTF-8 bytes or code points."""
-    return F.octet_length(field.name) if field.max_bytes else F.char_length(field.name)
+def text_size_sql(field: Field) -> str:
+    """SQL for the size of a text field in the unit of its limit: UTF-8 bytes or code points."""
+    return f"octet_length({field.name})" if field.max_bytes else f"char_length({field.name})"
 
 
 def value_rules(field: Field, inserting: bool = False) -> list[str]:
@@ -45,7 +45,7 @@ def breaks(field: Field, rule: str) -> Column:
         case "not_null":
             return value.isNull()
         case "length":
-            return text_size(field) > (field.max_bytes or field.max_chars)
+            return F.expr(f"{text_size_sql(field)} > {field.max_bytes or field.max_chars}")
         case "enum":
             return ~is_one_of(value, field.choices)
         case "range":

@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Unicode blocks of combining accents. The vowel signs of Indic scripts are not among them.
+_ACCENTS = r"[̀-ͯ᪰-᫿᷀-᷿⃐-⃿︠-︯]"
 
-def folded(text: Column | str) -> Column:
-    """Text that compares, groups and joins ignoring case and accents, but not white space."""
-    return F.collate(text, "UNICODE_CI_AI")
+
+@cache
+def _plain_letters() -> tuple[str, str]:
+    """The lower-case letters that have an accent built in, and the same letters without it."""
+    plain = {"ς": "σ"}
+    for letter in map(chr, range(0x80, 0x3000)):
+        parts = unicodedata.normalize("NFD", letter)
+        base = re.sub(_ACCENTS, "", parts)
+        if letter == letter.lower() and len(base) == 1 and base != parts:
+            plain[letter] = base
+    return "".join(plain), "".join(plain.values())
 
 
-def verbatim(text: Column | str) -> Column:
-    """Text that compares by its UTF-8 bytes again."""
-    return F.collate(text, "UTF8_BINARY")
+def folded(text: Column | str) -> Column:
+    """A key that is equal for texts that differ only in case and accents, composed or not.
+
+    A collation could compare them too, but grouping by one has to sort, and its comparisons take
+    turns on a lock. A plain string key is hashed.
+    """
+    lowered = F.lower(text)
+    stripped = F.regexp_replace(F.translate(lowered, *_plain_letters()), _ACCENTS, "")
+    return F.when(F.octet_length(text) == F.char_length(text), lowered).otherwise(stripped)
 
 
 def tidied(text: Column | str) -> Column:

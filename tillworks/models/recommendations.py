@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import instant
 from tillworks.functions.numbers import or_zero
-from tillworks.operators.joins import splittable_join
+from tillworks.operators.joins import splittable_join, spread
 from tillworks.operators.ordering import in_order
 from tillworks.operators.sales import purchases, with_product
 from tillworks.schema import Tables
@@ -34,6 +34,34 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array(category, F.lit(WHOLE_SHOP))))
 
 
+def _rankings(shelved: DataFrame) -> DataFrame:
+    """Each shelf's products with their `buyers`, their share of the shelf and the number `ahead`."""
+    popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    ordered = in_order(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
+    sizes = ordered.rows.groupBy("shelf").agg(F.sum("buyers").alias("size"))
+    ranked = ordered.preceding(sums={"ahead": F.lit(1)}).rows.fillna(0, "ahead")
+    return splittable_join(ranked, sizes, "shelf").selectExpr(
+        "shelf", f"ahead div {PAGE} AS page", "ahead", "product_id", "buyers", "buyers / size AS share"
+    )
+
+
+def _candidates(shelved: DataFrame, count: int) -> DataFrame:
+    """For each user and shelf of which they own n products, its first `count + n` products.
+
+    Everyone reads the first pages. Those are stored apart, so that they can be broadcast.
+    """
+    rankings = materialize(_rankings(shelved))
+    owned = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
+    owned = spread(owned, "user_id").withColumn("depth", F.col("owned") + count)
+    first_pages = owned.join(materialize(rankings.where("page = 0")), "shelf")
+    later_pages = (
+        owned.where(F.col("depth") > PAGE)
+        .withColumn("page", F.expr(f"explode(sequence(1, (depth - 1) div {PAGE}))"))
+        .join(rankings, ["shelf", "page"])
+    )
+    return first_pages.unionByName(later_pages).where("ahead < depth")
+
+
 def recommend_products(tables: Tables, train_until: datetime, count: int = 10) -> DataFrame:
     """Suggest `count` products, new to them, to each user who bought any before `train_until`.
 
@@ -43,36 +71,16 @@ def recommend_products(tables: Tables, train_until: datetime, count: int = 10) -
     training = purchases(tables).where(F.col("order_date") < instant(train_until))
     bought = training.select("user_id", "product_id").distinct()
     bought = materialize(with_product(bought, tables, "category_id"))
-    shelved = _on_shelves(bought)
-
-    popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    ranking = (
-        in_order(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
-        .preceding(sums={"ahead": F.lit(1)})
-        .rows.withColumn("ahead", or_zero("ahead"))
-        .withColumn("page", F.floor(F.col("ahead") / PAGE))
-    )
-
-    shelf_sizes = shelved.groupBy("shelf").agg(F.count("*").alias("shelf_size"))
-    owned = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
-    is_category = F.col("shelf") != WHOLE_SHOP
-    own_taste = F.when(is_category, F.col("owned") / F.col("shelf_size")).otherwise(0.0)
-    taste = own_taste + PRIOR_PURCHASES / max(bought.count(), 1)
-    depth = F.col("owned") + count
-    candidates = (
-        splittable_join(owned, shelf_sizes, "shelf")
-        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / PAGE))))
-        .join(ranking, ["shelf", "page"])
-        .where(F.col("ahead") < depth)
-        .groupBy("user_id", "product_id")
-        .agg(F.max(taste * F.col("buyers")).alias("weight"))
-        .join(bought, ["user_id", "product_id"], "left_anti")
-    )
-
+    own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("owned") * F.col("share"))
+    common_taste = F.col("buyers") * (PRIOR_PURCHASES / max(bought.count(), 1))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("weight"), "product_id")
     score = F.col("weight") / (F.col("count") + PRIOR_PURCHASES)
     return (
-        candidates.withColumn("place", F.row_number().over(best_first))
+        _candidates(_on_shelves(bought), count)
+        .groupBy("user_id", "product_id")
+        .agg(F.max(or_zero(own_taste) + common_taste).alias("weight"))
+        .join(bought, ["user_id", "product_id"], "left_anti")
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .join(bought.groupBy("user_id").count(), "user_id")
         .select("user_id", "place", "product_id", score.alias("score"))

@@ -20,36 +20,40 @@ from tillworks.sources.scratch import materialize
 
 CONTACTS = ("email", "phone")
 
-# When requests block each other in long chains, a pass settles few. The earliest of those left, this
-# many at most, are then settled one by one inside a task; nothing later can affect them.
+# When requests block each other in long chains, a pass settles few. The earliest of those left,
+# this many at most, are then settled one by one inside a task; nothing later can affect them.
 CHAIN_STEP = 500_000
 
 
-def _label_contacts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Replace each open request's contacts by numbers that are equal where the values are, and
-    note which of them a stored account still holds at the request's turn.
+def label_claims(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The open requests, with their contacts replaced by numbers that are equal where those are.
+
+    Values are compared ignoring case and accents. `accounts` are the stored ones, each holding its
+    contacts up to the position `died` in the queue; `<contact>_taken` tells if one is in the way.
+    `wanted_until` is the last request that asks for either of a request's values.
     """
 
-    def contacts(rows: DataFrame, *kept: str) -> DataFrame:
-        values = rows.unpivot(list(kept), list(CONTACTS), "kind", "value").dropna(subset="value")
+    def contacts(rows: DataFrame, kept: str) -> DataFrame:
+        values = rows.unpivot(kept, list(CONTACTS), "kind", "value").where("value IS NOT NULL")
         return values.withColumn("value", folded("value"))
 
-    wanted = contacts(requests.where(is_open()), "request_id", "died")
-    held = contacts(accounts, "died").withColumnRenamed("died", "held_until")
+    wanted = contacts(requests.where(is_open()), "request_id")
     values = (
-        union_all([wanted, held])
+        union_all([wanted, contacts(accounts, "died")])
         .groupBy("kind", "value")
-        .agg(F.min("request_id").alias("label"), F.max("held_until").alias("held_until"))
+        .agg(
+            F.min("request_id").alias("label"),
+            F.max("request_id").alias("wanted_until"),
+            F.max("died").alias("held_until"),
+        )
         .where("label IS NOT NULL")
     )
-    columns = []
+    columns = ["max(wanted_until) AS wanted_until"]
     for kind in CONTACTS:
-        is_kind = F.col("kind") == kind
-        label = F.coalesce(F.max(F.when(is_kind, F.col("label"))), "request_id")
-        is_held = F.count_if(is_kind & (F.col("request_id") <= F.col("held_until"))) > 0
-        columns += [label.alias(kind), is_held.alias(f"{kind}_taken")]
-    labelled = wanted.join(materialize(values), ["kind", "value"])
-    return materialize(labelled.groupBy("request_id", "died").agg(*columns))
+        columns.append(f"coalesce(max(label) FILTER (WHERE kind = '{kind}'), request_id) AS {kind}")
+        columns.append(f"count_if(kind = '{kind}' AND request_id <= held_until) > 0 AS {kind}_taken")
+    labelled = splittable_join(wanted, values, ["kind", "value"])
+    return materialize(labelled.groupBy("request_id").agg(*map(F.expr, columns)))
 
 
 def _earliest_for_both(pending: DataFrame) -> DataFrame:
@@ -89,36 +93,39 @@ def _covered(claims: DataFrame, winners: DataFrame, kind: str) -> DataFrame:
 
 
 def _winners(pending: DataFrame, chain_step: int) -> DataFrame:
-    found, left, stalled = [pending.limit(0)], pending.count(), False
-    while left:
+    # A value's label is the first request for it, which gives the first pass without a join.
+    found, before = [pending.where("email = request_id AND phone = request_id")], None
+    while True:
+        settled = union_all(_covered(pending, found[-1], kind) for kind in CONTACTS)
+        pending = materialize(pending.join(settled, "request_id", "left_anti"))
+        left = pending.count()
+        if not left:
+            return union_all(found)
         winners = _earliest_for_both(pending)
-        if stalled:
+        if before and 2 * left > before:
             winners = winners.unionByName(_winners_at_front(pending, chain_step)).distinct()
         found.append(materialize(winners))
-        settled = union_all(_covered(pending, found[-1], kind) for kind in CONTACTS)
-        pending = materialize(pending.join(settled, "request_id", "left_anti"))
-        left, before = pending.count(), left
-        stalled = 2 * left > before
-    return union_all(found)
+        before = left
 
 
 def reject_taken_contacts(
-    requests: DataFrame, accounts: DataFrame, chain_step: int = CHAIN_STEP
+    requests: DataFrame, claims: DataFrame, chain_step: int = CHAIN_STEP
 ) -> DataFrame:
     """Settle the open requests whose email or phone is taken when their turn comes.
 
-    Values are compared ignoring case and accents. Both inputs have `email`, `phone` and `died`, the
-    position in the queue up to which the account, stored or new, holds on to them.
+    `claims` is the result of `label_claims` plus `died`, the position in the queue up to which each
+    new account would hold on to its contacts.
     """
-    claims = _label_contacts(requests, accounts)
     free = claims.where("NOT email_taken AND NOT phone_taken")
     winners = _winners(free.select("request_id", "died", *CONTACTS), chain_step)
-    lost_email = _covered(claims, winners, "email").withColumn("lost_email", F.lit(True))
-    losers = (
-        claims.join(winners.select("request_id"), "request_id", "left_anti")
-        .join(lost_email, "request_id", "left")
-        .selectExpr("request_id", "email_taken OR lost_email IS NOT NULL AS lost_email")
+    marks = union_all(
+        [
+            claims.selectExpr("request_id", "email_taken AS email_held"),
+            _covered(claims, winners, "email").withColumn("email_held", F.lit(True)),
+            winners.select("request_id", F.lit(True).alias("won")),
+        ]
     )
-    judged = requests.join(losers, "request_id", "left")
+    lost_email = F.when(F.count("won") == 0, F.bool_or("email_held")).alias("lost_email")
+    judged = requests.join(marks.groupBy("request_id").agg(lost_email), "request_id", "left")
     judged = settle(judged, f"{DUPLICATE}_email", F.col("lost_email"))
-    return settle(judged, f"{DUPLICATE}_phone", ~F.col("lost_email")).drop("lost_email", "died")
+    return settle(judged, f"{DUPLICATE}_phone", ~F.col("lost_email")).drop("lost_email")

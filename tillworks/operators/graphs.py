@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,8 @@ from tillworks.functions.numbers import or_zero
 from tillworks.operators.joins import splittable_join
 from tillworks.sources.scratch import materialize
 
-# How many PageRank steps run as one query before the scores are stored and compared.
-STEPS_PER_SWEEP = 8
+# How many recent PageRank steps are mixed to find where the next one starts.
+HISTORY = 8
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -53,49 +56,74 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return edges.toDF("vertex", "root")
 
 
-def _follow_links(shares: DataFrame, inflows: DataFrame, jump: float) -> DataFrame:
-    """One step. A vertex's score is the `jump` that all vertices get plus its inflow by links."""
-    sources = inflows.select(F.col("vertex").alias("source"), "inflow")
-    return (
-        splittable_join(shares, sources, "source", "left")
+def _walk(state: DataFrame, shares: DataFrame, weights: np.ndarray, jump: float) -> DataFrame:
+    """Take one step from a mix of each vertex's recent `scores`, and record it and its `moves`."""
+    mixed = F.zip_with("scores", F.lit(weights), lambda score, weight: or_zero(score * weight))
+    starts = state.withColumn("start", F.aggregate(mixed, F.lit(0.0), lambda total, it: total + it))
+    inflows = (
+        shares.join(starts.selectExpr("vertex AS source", "start"), "source")
         .groupBy(F.col("target").alias("vertex"))
-        .agg(F.sum(F.col("share") * (or_zero("inflow") + jump)).alias("inflow"))
+        .agg(F.expr("sum(share * start) AS inflow"))
+    )
+    return (
+        starts.join(inflows, "vertex", "left")
+        .withColumn("score", or_zero("inflow") + jump)
+        .selectExpr(
+            "vertex",
+            "has_links",
+            f"slice(array_prepend(scores, score), 1, {HISTORY}) AS scores",
+            f"slice(array_prepend(moves, score - start), 1, {HISTORY}) AS moves",
+        )
     )
 
 
+def _calmest_mix(products: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, that give the shortest mix of moves with these inner products."""
+    scale = 1 / np.sqrt(np.diag(products))
+    conditioned = products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(conditioned, scale)
+    return weights / weights.sum()
+
+
 def page_rank(
-    vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
     """The stationary PageRank `score` of each `vertex`, over links (source, target, weight).
 
     A walker follows a link with probability `damping`, and jumps to any vertex otherwise or if
-    there is no link. Sweeps go on until no score moves by more than `tolerance` of itself.
+    there is no link. Steps go on until no score moves by more than `tolerance` of itself.
+
+    Each step starts from the mix of the last few that cancels their moves best (Anderson
+    acceleration), which saves most of the passes over the links. Should that fall behind the pace
+    that plain steps guarantee, plain steps are taken until it has caught up.
     """
     vertex_count = vertices.count()
+    if not vertex_count:
+        return vertices.withColumn("score", F.lit(0.0))
     links = materialize(links)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total") * damping).alias("share")
     shares = materialize(splittable_join(links, totals, "source").select("source", "target", share))
 
-    # The scores are kept unscaled. Any jump value leads to the same proportions, but they are
-    # reached soonest if the jumps give back just what is lost by damping and at dead ends.
-    is_source = shares.select(F.col("source").alias("vertex"), F.lit(1).alias("linked")).distinct()
-    state = vertices.join(is_source, "vertex", "left").fillna(0, "linked")
-    state = state.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
-    lost = F.col("score") * (1 - damping * F.col("linked"))
-    movement = F.abs(1 - F.col("previous") / F.col("score"))
-    while True:
-        state = materialize(state)
-        total, loss, moved = state.agg(F.sum("score"), F.sum(lost), F.max(movement)).first()
-        if not vertex_count or moved <= tolerance:
-            return state.select("vertex", (F.col("score") / total).alias("score"))
-        jump = loss / vertex_count
-        inflows = state.withColumn("inflow", F.col("score") - jump)
-        for _ in range(STEPS_PER_SWEEP):
-            inflows = _follow_links(shares, inflows, jump)
-        state = state.join(inflows, "vertex", "left").select(
-            "vertex",
-            "linked",
-            (or_zero("inflow") + jump).alias("score"),
-            F.col("score").alias("previous"),
-        )
+    # Scores are scaled to a mean of 1. The jumps give back what doesn't flow along links.
+    state = vertices.join(totals.withColumnRenamed("source", "vertex"), "vertex", "left").selectExpr(
+        "vertex", "total IS NOT NULL AS has_links", "array(1D) AS scores", "array(0D) AS moves"
+    )
+    weights, products = np.ones(1), np.zeros((0, 0))
+    linked = np.array([float(totals.count())])
+    for step in count(1):
+        jump = 1 - damping * float(weights @ linked[: len(weights)]) / vertex_count
+        state = materialize(_walk(state, shares, weights, jump))
+        worst, moved, newly_linked, *newest = state.selectExpr(
+            "max(abs(try_divide(moves[0], scores[0])))",
+            "avg(abs(moves[0]))",
+            "sum(IF(has_links, scores[0], 0))",
+            *(f"sum(moves[0] * get(moves, {age}))" for age in range(HISTORY)),
+        ).first()
+        if worst <= tolerance:
+            return state.select("vertex", (F.col("scores")[0] / vertex_count).alias("score"))
+        kept = min(step, HISTORY)
+        linked = np.insert(linked, 0, newly_linked)[:kept]
+        products = np.pad(products, (1, 0))[:kept, :kept]
+        products[0, :] = products[:, 0] = newest[:kept]
+        weights = _calmest_mix(products) if moved <= 2 * damping ** (step / 2) else np.ones(1)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.claims import reject_taken_contacts
+from tillworks.operators.claims import label_claims, reject_taken_contacts
 from tillworks.operators.joins import splittable_join, union_all
 from tillworks.operators.ordering import assign_keys, next_key
 from tillworks.operators.requests import (
@@ -57,9 +57,9 @@ def judge_inserts(
     for link in entity.foreign_keys:
         judged = require_row(judged, stored_lifetimes(tables, link.parent), ORPHAN, optional=True)
     if name == "shop_users":
-        for_good = {"died": F.lit(AFTER_ALL)}
-        accounts = tables[name].withColumns(for_good)
-        return reject_taken_contacts(materialize(judged).withColumns(for_good), accounts)
+        judged, for_good = materialize(judged), {"died": F.lit(AFTER_ALL)}
+        claims = label_claims(judged, tables[name].withColumns(for_good))
+        return reject_taken_contacts(judged, claims.withColumns(for_good))
     for unique in entity.unique if entity.generates_key else [[entity.key]]:
         judged = reject_repeats(materialize(judged), tables[name], unique)
     return judged

@@ -25,6 +25,14 @@ def splittable_join(
     return left.join(right, [*keys, "_own_shuffle"], how).drop("_own_shuffle")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all shuffle partitions for rows that are about to be multiplied.
+
+    Adaptive execution sizes tasks by the bytes that they read, and would give these to too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

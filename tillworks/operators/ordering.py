@@ -8,11 +8,12 @@ ranges, each range is worked on alone, and one summary row per range carries the
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.sources.scratch import materialize
@@ -23,10 +24,23 @@ RANGE = "_range"
 _POSITION_BITS = 33
 
 
+class _Running(NamedTuple):
+    """A running aggregate: how to compute it over rows, and how to combine two partial results."""
+
+    name: str
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add the column `RANGE`, which rises with `order`. Ranges hold about equally many rows.
 
@@ -35,18 +49,33 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
+def _store_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, bool]:
+    """Store sorted rows with their `RANGE` and `_position` in it, and tell if there are several."""
+    in_sequence = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(in_sequence.withColumn("_position", F.monotonically_increasing_id()))
+    located = {
+        RANGE: F.shiftright("_position", _POSITION_BITS).cast("int"),
+        "_position": F.col("_position") % (1 << _POSITION_BITS),
+    }
+    return stored.withColumns(located), len(stored.inputFiles()) > 1
+
+
 @dataclass(frozen=True)
 class Ordered:
-    """Rows prepared by `in_order` for running aggregates within each key."""
+    """Rows prepared by `in_order` for running aggregates within each key.
+
+    `first_keys` has the key with which each range begins, or is None if there is only one range. No
+    other key can have begun in an earlier range, so all that is carried across ranges fits into one
+    row per shuffle partition, and is safe to broadcast.
+    """
 
     ranged: DataFrame
     keys: Sequence[str]
-    order_by: Sequence[Column | str]
-    is_split: bool
+    first_keys: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
-        return self.ranged.drop(RANGE)
+        return self.ranged.drop(RANGE, "_position")
 
     def preceding(
         self,
@@ -57,50 +86,49 @@ class Ordered:
         """Add columns that aggregate all earlier rows of the same key, null if there are none."""
         kinds = ((sums, F.sum, _add), (minima, F.min, F.least), (maxima, F.max, F.greatest))
         wanted = [
-            (name, value, aggregate, combine)
+            _Running(name, value, aggregate, combine)
             for values, aggregate, combine in kinds
             for name, value in (values or {}).items()
         ]
-        earlier_rows = _earlier(Window.partitionBy(*self.keys, RANGE).orderBy(*self.order_by))
+        in_range = _earlier(Window.partitionBy(*self.keys, RANGE).orderBy("_position"))
         rows = self.ranged.withColumns(
-            {name: aggregate(value).over(earlier_rows) for name, value, aggregate, _ in wanted}
-        )
-        if self.is_split:
-            carried = self._carried([(name, value, how) for name, value, how, _ in wanted])
-            same_key = [F.col(key).eqNullSafe(F.col("_carried")[key]) for key in self.keys]
-            same_range = F.col(RANGE) == F.col("_carried")[RANGE]
-            totals = {name: how(F.col("_carried")[name], F.col(name)) for name, *_, how in wanted}
-            rows = rows.join(F.broadcast(carried), [same_range, *same_key], "left")
-            rows = rows.withColumns(totals).drop("_carried")
-        return replace(self, ranged=rows)
-
-    def _carried(self, wanted: Sequence[tuple]) -> DataFrame:
-        """What earlier ranges contribute. Only a range's first key can have begun before it, so
-        this has at most one row per range and is safe to broadcast.
-        """
-        earlier_ranges = _earlier(Window.partitionBy(*self.keys).orderBy(RANGE))
-        summaries = self.ranged.groupBy(*self.keys, RANGE).agg(
-            *(aggregate(value).alias(name) for name, value, aggregate in wanted)
+            {it.name: it.aggregate(it.value).over(in_range) for it in wanted}
         )
-        carried = [aggregate(name).over(earlier_ranges).alias(name) for name, _, aggregate in wanted]
-        return (
-            summaries.select(
-                F.struct(*self.keys, RANGE, *carried).alias("_carried"),
-                F.count("*").over(earlier_ranges).alias("earlier_ranges"),
+        if self.first_keys is not None:
+            carried = F.broadcast(self._carried(wanted))
+            rows = rows.join(carried, _matches("_carried", [*self.keys, RANGE]), "left")
+            rows = rows.withColumns(
+                {it.name: it.combine(F.col(f"_carried.{it.name}"), F.col(it.name)) for it in wanted}
             )
-            .where("earlier_ranges > 0")
-            .select("_carried")
+        return replace(self, ranged=rows.drop("_carried"))
+
+    def _carried(self, wanted: Sequence[_Running]) -> DataFrame:
+        """What earlier ranges contribute to the keys that span several."""
+        spanning = self.ranged
+        if self.keys:
+            first_keys = F.broadcast(self.first_keys)
+            spanning = spanning.join(first_keys, _matches("_first", self.keys), "left_semi")
+        summaries = spanning.groupBy(*self.keys, RANGE).agg(
+            *(it.aggregate(it.value).alias(it.name) for it in wanted)
         )
+        earlier_ranges = _earlier(Window.partitionBy(*self.keys).orderBy(RANGE))
+        totals = [it.aggregate(it.name).over(earlier_ranges).alias(it.name) for it in wanted]
+        return summaries.select(F.struct(*self.keys, RANGE, *totals).alias("_carried"))
 
 
-def _earlier(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _matches(struct: str, columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"`{column}` <=> {struct}.`{column}`" for column in columns))
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> Ordered:
-    """Prepare rows for running aggregates per key. `order_by` should leave no ties within a key."""
-    ranged = materialize(cut_into_ranges(rows, *keys, *order_by))
-    return Ordered(ranged, keys, order_by, is_split=len(ranged.inputFiles()) > 1)
+    """Prepare rows for running aggregates per key. Rows that tie in `order_by` come in any order.
+
+    The input partition breaks ties between ranges, so that even copies of one row can be split.
+    """
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranged, is_split = _store_in_ranges(sourced, [*keys, *order_by, "_source"])
+    first_keys = ranged.where("_position = 0").select(F.struct(*keys, RANGE).alias("_first"))
+    return Ordered(ranged.drop("_source"), keys, first_keys if is_split else None)
 
 
 def next_key(table: DataFrame, key: str) -> int:
@@ -123,15 +151,10 @@ def assign_keys(
     """
     numbered = F.lit(True) if where is None else where.eqNullSafe(True)
     order = order_by if where is None else [numbered.desc(), *order_by]
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_position", F.monotonically_increasing_id())
-    )
-    number = F.col("_position") % (1 << _POSITION_BITS) + start
-    if len(ranged.inputFiles()) > 1:
-        range_number = F.shiftright("_position", _POSITION_BITS).cast("int")
-        sizes = dict(ranged.groupBy(range_number).count().collect())
+    ranged, is_split = _store_in_ranges(rows, order)
+    number = F.col("_position") + start
+    if is_split:
+        sizes = dict(ranged.groupBy(RANGE).count().collect())
         offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0))
-        number += F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[range_number]
-    return ranged.withColumn(key, F.when(numbered, number)).drop("_position")
+        number += F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(RANGE)]
+    return ranged.withColumn(key, F.when(numbered, number)).drop(RANGE, "_position")

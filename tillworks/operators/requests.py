@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillworks.functions.json_text import field_text, object_fields
+from tillworks.functions.json_text import field_text, with_object_fields
 from tillworks.functions.numbers import parse_number
 from tillworks.functions.rules import any_of, as_declared, breaks_any, default_value
 from tillworks.operators.joins import splittable_join
@@ -141,8 +141,7 @@ def _is_in_payload(field: Field) -> bool:
 
 def _read_payload(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a typed column per field, and `given`, the names that the payload has."""
-    # The generator keeps later filters from being pushed below it, where each would parse again.
-    parsed = requests.withColumn("_fields", F.explode(F.array(object_fields(F.col("payload")))))
+    parsed = with_object_fields(requests, "payload", "_fields")
     texts = {field.name: field_text(F.col("_fields"), field.name) for field in fields}
     rows = settle(parsed, MALFORMED, F.col("_fields").isNull())
     rows = rows.withColumns({**texts, "given": F.map_keys("_fields")}).drop("_fields")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.clock import days_before
 from tillworks.functions.text import is_one_of
 from tillworks.schema import COUNTED_STATUSES, Tables
 
@@ -33,6 +36,16 @@ def sold_lines(tables: Tables) -> DataFrame:
     return tables["order_items"].join(orders, "order_id")
 
 
+def recent_lines(tables: Tables, as_of: datetime | None, days: int) -> DataFrame:
+    """The lines of the counted orders of the last days.
+
+    Recent orders tend to have high keys, so their lowest key rules out most lines in the scan.
+    """
+    orders = counted_orders(tables).where(F.col("order_date") >= days_before(as_of, days))
+    lines = tables["order_items"].where(F.col("order_id") >= orders.agg(F.min("order_id")).scalar())
+    return lines.join(orders.select("order_id"), "order_id")
+
+
 def purchases(tables: Tables) -> DataFrame:
     """Who bought which product when: sold lines with a positive quantity, a user and a date."""
     return (

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillworks.functions.rules import any_of, breaks, text_size, value_rules
+from tillworks.functions.rules import any_of, breaks, text_size_sql, value_rules
 from tillworks.functions.text import folded
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import splittable_join, union_all
 from tillworks.schema import ENTITIES, FOREIGN_KEYS, Entity, Field, ForeignKey, Tables
 from tillworks.session import concurrently
 from tillworks.sources.scratch import materialize
@@ -25,24 +25,29 @@ VALUE_RULES = ("not_null", "length", "enum", "range", "json")
 
 def finding(name: str, rule: str, column: str) -> list[Column]:
     """The columns that describe a row of an entity as breaking a rule."""
-    values = (F.lit(name), F.lit(rule), F.lit(column), F.col(ENTITIES[name].key))
-    return [value.alias(label) for value, label in zip(values, FINDING)]
+    values = (f"'{name}'", f"'{rule}'", f"'{column}'", ENTITIES[name].key)
+    return [F.expr(f"{value} AS {label}") for value, label in zip(values, FINDING)]
 
 
 def _entities(tables: Tables) -> list[Entity]:
     return [entity for name, entity in ENTITIES.items() if name in tables]
 
 
-def _scan_for(rows: DataFrame, tests: Sequence[tuple[Column, list[Column]]]) -> DataFrame:
-    """In one scan, give the columns of each test for every row that meets its condition."""
-    found = [F.when(condition, F.struct(*columns)) for condition, columns in tests]
-    suspects = rows.where(any_of(condition for condition, _ in tests))
-    return suspects.select(F.inline(F.array(*found))).where("rule IS NOT NULL")
+def _scan_for(rows: DataFrame, name: str, tests: Sequence[tuple[Field, str, Column]]) -> DataFrame:
+    """Run tests, each a field, a rule and the condition for breaking it, in one scan."""
+    found = [F.when(broken, _description(field, rule)) for field, rule, broken in tests]
+    key = F.col(ENTITIES[name].key).alias("row_key")
+    return (
+        rows.where(any_of(broken for _, _, broken in tests))
+        .select(F.lit(name).alias("table_name"), key, F.inline(F.array(found)))
+        .where("rule IS NOT NULL")
+        .selectExpr(*FINDING, "detail")
+    )
 
 
-def _detail(field: Field, rule: str) -> Column:
-    shown = text_size(field) if rule == "length" else F.col(field.name)
-    return shown.cast("string").alias("detail")
+def _description(field: Field, rule: str) -> Column:
+    shown = text_size_sql(field) if rule == "length" else field.name
+    return F.expr(f"('{rule}' AS rule, '{field.name}' AS column_name, string({shown}) AS detail)")
 
 
 def _declared(fields: Iterable[Field], rules: Collection[str], inserting: bool = False) -> list:
@@ -56,20 +61,17 @@ def value_findings(
 ) -> DataFrame:
     """The values that break a rule on their own. `detail` is the value, or a long text's size."""
     fields = [field for field in ENTITIES[name].fields if field.name in rows.columns]
-    tests = [
-        (breaks(field, rule), [*finding(name, rule, field.name), _detail(field, rule)])
-        for field, rule in _declared(fields, rules, inserting)
-    ]
-    return _scan_for(rows, tests)
+    declared = _declared(fields, rules, inserting)
+    return _scan_for(rows, name, [(field, rule, breaks(field, rule)) for field, rule in declared])
 
 
 def conversion_findings(rows: DataFrame, name: str) -> DataFrame:
     """The values that can't be converted to their declared type, such as numbers that overflow."""
     tests = []
-    for column in rows.columns:
-        converted = F.col(column).try_cast(ENTITIES[name].field(column).type)
-        tests.append((F.isnotnull(column) & converted.isNull(), finding(name, "type", column)))
-    return _scan_for(rows, tests)
+    for field in map(ENTITIES[name].field, rows.columns):
+        value = F.col(field.name)
+        tests.append((field, "type", value.isNotNull() & value.try_cast(field.type).isNull()))
+    return _scan_for(rows, name, tests)
 
 
 def check_values(tables: Tables, rules: Collection[str] = VALUE_RULES) -> DataFrame:
@@ -140,40 +142,46 @@ def unique_findings(rows: DataFrame, name: str, unique: Sequence[str]) -> DataFr
         .agg(F.min(entity.key).alias("first_key"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return values.join(materialize(shared), list(unique)).select(
+    return splittable_join(values, shared, unique).select(
         *finding(name, "unique", ",".join(unique)), "first_key"
     )
 
 
 def check_unique(tables: Tables) -> DataFrame:
     """Find rows that break a unique key. Text ignores case and accents; nulls never match."""
-    keys = [(entity.name, unique) for entity in _entities(tables) for unique in entity.unique]
-    spark = tables[keys[0][0]].sparkSession
-    return union_all(concurrently(spark, lambda key: unique_findings(tables[key[0]], *key), keys))
+    return union_all(
+        unique_findings(tables[entity.name], entity.name, unique)
+        for entity in _entities(tables)
+        for unique in entity.unique
+    )
 
 
-def missing_parents(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a foreign key that no parent has, as a stored table.
+def missing_parents(children: Iterable[DataFrame], parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a key that children name and no parent has, as a stored table.
 
     They are usually few, and then the rows that have them are found without being shuffled.
     """
-    named = rows.select(column).dropna().distinct()
-    return materialize(named.join(parents.select(column), column, "left_anti"))
+    named = union_all(rows.select(key) for rows in children).where(F.isnotnull(key)).distinct()
+    return materialize(named.join(parents.select(key), key, "left_anti"))
 
 
 def check_foreign_keys(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Find rows whose foreign key, shown as `missing_key`, names no parent. A null passes."""
+    links = [link for link in links if link.child in tables and link.parent in tables]
 
-    def orphans(link: ForeignKey) -> DataFrame:
-        rows = tables[link.child]
-        missing = missing_parents(rows, tables[link.parent], link.column)
-        return rows.join(missing, link.column, "left_semi").select(
-            *finding(link.child, "foreign_key", link.column),
-            F.col(link.column).alias("missing_key"),
+    def orphans_of(parent: str) -> DataFrame:
+        key = ENTITIES[parent].key
+        children = {link.child: tables[link.child] for link in links if link.parent == parent}
+        missing = missing_parents(children.values(), tables[parent], key)
+        return union_all(
+            rows.join(missing, key, "left_semi").select(
+                *finding(name, "foreign_key", key), F.col(key).alias("missing_key")
+            )
+            for name, rows in children.items()
         )
 
-    links = [link for link in links if link.child in tables and link.parent in tables]
-    return union_all(concurrently(tables[links[0].child].sparkSession, orphans, links)).distinct()
+    parents = sorted({link.parent for link in links})
+    return union_all(concurrently(tables[parents[0]].sparkSession, orphans_of, parents)).distinct()
 
 
 def check_all(tables: Tables) -> DataFrame:

@@ -34,7 +34,7 @@ def judge_rows(rows: DataFrame, name: str, accepted: Tables) -> DataFrame:
     """
     entity = ENTITIES[name]
     offending = {
-        f"_{link.column}_missing": missing_parents(rows, accepted[link.parent], link.column)
+        f"_{link.column}_missing": missing_parents([rows], accepted[link.parent], link.column)
         for link in entity.foreign_keys
     }
     verdict = F.when(breaks_any(entity.fields), INVALID)

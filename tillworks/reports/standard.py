@@ -17,16 +17,14 @@ from tillworks.functions.text import folded
 from tillworks.operators.sales import (
     count_events,
     counted_orders,
+    recent_lines,
     sold_lines,
     units_by_product,
     with_product,
 )
 from tillworks.operators.stock import LOW_STOCK
 from tillworks.schema import Tables
-
-
-def _recent_lines(tables: Tables, as_of: datetime | None, days: int) -> DataFrame:
-    return sold_lines(tables).where(F.col("order_date") >= days_before(as_of, days))
+from tillworks.sources.scratch import materialize
 
 
 def _recent_views(tables: Tables, as_of: datetime | None, days: int) -> DataFrame:
@@ -65,7 +63,7 @@ def best_sellers_all(tables: Tables) -> DataFrame:
 def best_selling_30d(tables: Tables, as_of: datetime | None, days: int = 30) -> DataFrame:
     """Units and revenue per product over the counted orders of the last days."""
     sales = (
-        _recent_lines(tables, as_of, days)
+        recent_lines(tables, as_of, days)
         .groupBy("product_id")
         .agg(F.sum("qty").alias("total_qty_sold"), money_sum("total_price").alias("revenue"))
     )
@@ -128,12 +126,16 @@ def monthly_revenue(tables: Tables, as_of: datetime | None, months: int = 6) ->
 
 
 def order_history(tables: Tables, user_id: int) -> DataFrame:
-    """One user's orders in any status with their lines, newest first."""
-    orders = tables["shop_orders"].where(F.col("user_id") == user_id)
+    """One user's orders in any status with their lines, newest first.
+
+    Storing each step tells Spark how few rows are left, so that the large tables are only scanned.
+    """
     of_order = ["order_id", "order_date", "status", "total_amount"]
     of_line = ["order_item_id", "product_id", "product_name", "qty", "unit_price", "total_price"]
+    orders = materialize(tables["shop_orders"].where(F.col("user_id") == user_id).select(of_order))
+    lines = materialize(tables["order_items"].join(orders, "order_id"))
     return (
-        with_product(tables["order_items"].join(orders, "order_id"), tables, "product_name")
+        with_product(lines, tables, "product_name")
         .select(*of_order, *of_line)
         .orderBy(F.desc_nulls_last("order_date"), "order_item_id")
     )
@@ -158,7 +160,7 @@ def views_vs_sales(
     return (
         tables["products"]
         .join(_recent_views(tables, as_of, days), "product_id", "left")
-        .join(units_by_product(_recent_lines(tables, as_of, days), "units"), "product_id", "left")
+        .join(units_by_product(recent_lines(tables, as_of, days), "units"), "product_id", "left")
         .select(
             "product_id",
             "product_name",
@@ -173,7 +175,7 @@ def views_vs_sales(
 def top_searches(tables: Tables, limit: int = 20) -> DataFrame:
     """The most frequent whole search texts, ignoring case and accents, in their first spelling.
 
-    Exact spellings are counted first, so that only they go through the slower collated grouping.
+    Exact spellings are counted first, so that each has to be folded only once.
     """
     return (
         tables["product_search_logs"]

@@ -5,7 +5,7 @@ Each batch reworks only the stored results that its new rows can affect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,15 +37,23 @@ FOLLOW_UPS = "search_followups"
 USER_VIEWS = "signed_in_views"
 
 
-def _overlapping(
-    rows: DataFrame, key: str, start: str, end: str, others: DataFrame, before: int, after: int
-) -> DataFrame:
-    """The rows whose span reaches into that of the others' `time`s with their key, plus margins."""
-    spans = others.groupBy(key).agg(
-        shifted(F.min("time"), -before).alias("_from"), shifted(F.max("time"), after).alias("_to")
+def _spans(events: DataFrame, key: str, time: str, before: int, after: int) -> DataFrame:
+    """Per key, the time from some seconds before its first event to some after its last."""
+    return events.groupBy(key).agg(
+        shifted(F.min(time), -before).alias("_from"), shifted(F.max(time), after).alias("_to")
     )
-    reaches = (F.col(end) >= F.col("_from")) & (F.col(start) <= F.col("_to"))
-    return splittable_join(rows, spans, key).where(reaches).select(rows.columns)
+
+
+def _overlapping(stored: DataFrame, start: str, end: str, spans: DataFrame) -> DataFrame:
+    """The stored rows that reach into their key's span. The scan skips those outside all spans."""
+    earliest, latest = spans.agg(F.unix_micros(F.min("_from")), F.unix_micros(F.max("_to"))).first()
+
+    def reaches(since: Column, until: Column) -> Column:
+        return (F.col(end) >= since) & (F.col(start) <= until)
+
+    near = stored.where(reaches(*(F.timestamp_micros(F.lit(it)) for it in (earliest, latest))))
+    joined = splittable_join(near, spans, spans.columns[0])
+    return joined.where(reaches(F.col("_from"), F.col("_to"))).select(stored.columns)
 
 
 def _view_counts(tables: Tables, batch: DataFrame) -> Changes:
@@ -77,10 +85,10 @@ def _browse_visits(tables: Tables, batch: DataFrame) -> Changes:
     fresh = unseen(batch, tables, VISITED_VIEWS, "view_id")
     pieces, replaced = views_as_pieces(fresh), None
     if VISITS in tables:
-        times = fresh.withColumnRenamed("viewed_at", "time")
-        span = ("session_id", "started_at", "ended_at")
-        reopened = materialize(_overlapping(tables[VISIT_PIECES], *span, times, VISIT_GAP, VISIT_GAP))
-        pieces, replaced = pieces.unionByName(reopened), reopened.select(VISIT).distinct()
+        spans = _spans(fresh, "session_id", "viewed_at", VISIT_GAP, VISIT_GAP)
+        reopened = _overlapping(tables[VISITS], "started_at", "ended_at", spans)
+        replaced = materialize(reopened.select(VISIT))
+        pieces = pieces.unionByName(tables[VISIT_PIECES].join(replaced, VISIT, "left_semi"))
     pieces = materialize(merge_into_visits(pieces))
     return {
         VISITED_VIEWS: Change(fresh.select("view_id")),
@@ -105,10 +113,11 @@ def _search_follow_ups(tables: Tables, batch: DataFrame) -> Changes:
     searches, fresh_views = concurrently(batch.sparkSession, new_events, logs)
     views = fresh_views
     if FOLLOW_UPS in tables:
-        span = ("user_id", "time", "time")
-        stored = tables[FOLLOW_UPS].select(searches.columns)
-        searches = materialize(searches.union(_overlapping(stored, *span, fresh_views, FOLLOW_UP, 0)))
-        views = views.union(_overlapping(tables[USER_VIEWS], *span, searches, 0, FOLLOW_UP))
+        before_views = _spans(fresh_views, "user_id", "time", FOLLOW_UP, 0)
+        reopened = _overlapping(tables[FOLLOW_UPS], "time", "time", before_views)
+        searches = materialize(searches.union(reopened.select(searches.columns)))
+        after_searches = _spans(searches, "user_id", "time", 0, FOLLOW_UP)
+        views = views.union(_overlapping(tables[USER_VIEWS], "time", "time", after_searches))
     return {
         USER_VIEWS: Change(fresh_views),
         FOLLOW_UPS: Change(follow_ups(searches, views), key=["search_id"]),
