@@ -3,19 +3,29 @@
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.crosscheck import crosscheck_sql
 from tillworks.sources.landing import LANDED_TABLES
 
 
-def dicts(frame):
+def frame(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow spares every job the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def dicts(rows):
     """A DataFrame's rows as dicts, with times as aware datetimes."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
 
 
-def tuples(frame):
+def tuples(rows):
     """A DataFrame's rows as tuples, in its order."""
-    return [tuple(row.values()) for row in dicts(frame)]
+    return [tuple(row.values()) for row in dicts(rows)]
 
 
 def bag(rows):

@@ -12,15 +12,17 @@ from tillworks.operators.itemsets import (
     shared_pairs,
     with_supports,
 )
-from tillworks.operators.sales import sold_lines
+from tillworks.operators.joins import splittable_join
+from tillworks.operators.sales import counted_orders
 from tillworks.schema import Tables
 from tillworks.sources.scratch import materialize
 
 
 def _baskets(tables: Tables) -> tuple[DataFrame, int]:
     """The distinct products bought on each counted order, and the number of such orders."""
-    lines = sold_lines(tables).where("qty > 0")
-    members = materialize(lines.select("order_id", "product_id").distinct())
+    lines = tables["order_items"].where("qty > 0").select("order_id", "product_id")
+    bought = splittable_join(lines, counted_orders(tables), "order_id", "left_semi")
+    members = materialize(bought.distinct())
     return members, members.select("order_id").distinct().count()
 
 

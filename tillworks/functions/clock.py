@@ -19,6 +19,11 @@ DAY_PATTERN = "yyyy-MM-dd"
 MONTH_PATTERN = "yyyy-MM"
 
 
+def now() -> datetime:
+    """The current time, read once so that all tables of a job can share it."""
+    return datetime.now(timezone.utc)
+
+
 def instant(moment: datetime | None) -> Column:
     """A moment as a timestamp. A naive one is UTC; None is the time at which the query runs."""
     if moment is None:

@@ -43,11 +43,13 @@ def _point(scaling: Row) -> Column:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    if points.isEmpty():
-        return [[0.0] * len(MEASURES)]
-    models = concurrently(
-        points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(points), SEEDS
-    )
+    """The best centres found. With no more distinct points than segments, those are the centres."""
+    few = points.distinct().take(segments + 1)
+    if len(few) <= segments:
+        return sorted(row.point for row in few) or [[0.0] * len(MEASURES)]
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    starts = [KMeans(k=segments, seed=seed, tol=0.01) for seed in SEEDS]
+    models = concurrently(points.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
@@ -60,7 +62,7 @@ def fit_segments(buyers: DataFrame, segments: int = 5) -> dict[str, DataFrame]:
         F.array([F.avg(F.log1p(measure)) for measure in MEASURES]).alias("means"),
         F.array(spreads).alias("spreads"),
     ).first()
-    centres = _centres(buyers.select(array_to_vector(_point(scaling)).alias("features")), segments)
+    centres = _centres(buyers.select(_point(scaling).alias("point")), segments)
     return {
         "scaling": one_row.select(
             F.lit(list(MEASURES)).alias("measures"),

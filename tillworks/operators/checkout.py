@@ -106,7 +106,8 @@ def _claimed(carts: DataFrame) -> DataFrame:
 def number_orders(tables: Tables, carts: DataFrame) -> DataFrame:
     """Give each claimed cart the key of its order, continuing those of the stored orders."""
     start = next_key(tables["shop_orders"], "order_id")
-    return assign_keys(carts, "order_id", ["request_id"], start, F.isnotnull("request_id"))
+    is_claimed = F.isnotnull("request_id")
+    return assign_keys(carts, "order_id", ["request_id", "cart_id"], start, is_claimed)
 
 
 def checkout_orders(carts: DataFrame, as_of: datetime | None) -> DataFrame:

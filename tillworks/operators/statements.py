@@ -40,7 +40,8 @@ class ConstraintError(ValueError):
         self.violations = violations
 
 
-def _require_none(violations: DataFrame) -> None:
+def _require_none(*findings: DataFrame) -> None:
+    violations = union_all(found.select(checks.FINDING) for found in findings)
     examples = violations.take(EXAMPLES_SHOWN)
     if examples:
         raise ConstraintError(violations, examples)
@@ -96,7 +97,7 @@ def append_rows(
     if brings_key:
         rivals = table.join(rows.select(entity.key), entity.key, "left_semi")
         findings.append(checks.check_primary_keys({name: rivals.unionByName(rows)}))
-    _require_none(union_all(part.select(checks.FINDING) for part in findings))
+    _require_none(*findings)
     changes = {name: Change(rows)}
     if name == "order_items":
         changes["inventory"] = inventory_change(tables["inventory"], rows, as_of)
@@ -124,7 +125,7 @@ def update_rows(tables: Tables, name: str, values: DataFrame, as_of: datetime |
     findings = [checks.value_findings(values, name), checks.check_primary_keys({name: values})]
     if entity.generates_key:
         findings += _key_findings(tables, name, values, marked)
-    _require_none(union_all(part.select(checks.FINDING) for part in findings))
+    _require_none(*findings)
     return {name: Change.from_marked(marked, entity.key, "updated")}
 
 

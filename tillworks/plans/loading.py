@@ -78,6 +78,11 @@ def write_clustered(
     return draft.publish()
 
 
+def compact(dataset: Dataset, *names: str) -> Dataset:
+    """Rewrite tables in place, all by default, merging the small files of many changes."""
+    return publish(dataset, dataset.path, {name: dataset[name] for name in names or dataset})
+
+
 def _describe(rows: DataFrame, name: str, *groups: str) -> DataFrame:
     key = ENTITIES[name].key
     described = rows.groupBy(*groups).agg(

@@ -29,7 +29,7 @@ from tillworks.plans import loading, summaries, writes
 from tillworks.schema import ENTITIES
 from tillworks.sources.dataset import open_dataset, publish, save_tables
 from tillworks.sources.landing import read_requests
-from tillworks.sources.scratch import or_new_folder
+from tillworks.sources.scratch import materialize, or_new_folder
 
 
 def _run(
@@ -178,7 +178,7 @@ def checkout_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_clear_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart lines that are left after serving the queued checkout calls."""
     dataset = open_dataset(spark, data_dir)
-    carts = checkout.claim_carts(dataset, read_requests(spark, data_dir))
+    carts = materialize(checkout.claim_carts(dataset, read_requests(spark, data_dir)))
     return checkout.clear_carts(carts).applied_to(dataset["cart_items"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.clock import utc_day
+from tillworks.functions.clock import now, utc_day
 from tillworks.functions.numbers import money_sum
 from tillworks.operators.checkout import checkout
 from tillworks.operators.requests import (
@@ -39,7 +39,7 @@ def stream_checkout(
     """
 
     def step(tables: Tables, batch: DataFrame) -> Changes:
-        applied = checkout(tables, materialize(unhandled(tables, batch)), as_of)
+        applied = checkout(tables, materialize(unhandled(tables, batch)), as_of or now())
         orders = accepted(applied.requests).selectExpr(
             "request_id", "new_key AS order_id", "cart_id", "user_id", "line_count", "total_amount"
         )
