@@ -131,7 +131,7 @@ class Shop:
             require(self.find(link.parent, link.column, values[link.column]), "orphan")
         for unique in entity.unique if entity.generates_key else [[entity.key]]:
             wanted = [comparable(values[column]) for column in unique]
-            held = ([comparable(row[column]) for column in unique] for row in self.tables[entity.name])
+            held = ([comparable(row[it]) for it in unique] for row in self.tables[entity.name])
             outcome = f"duplicate_{unique[0]}" if entity.name == "shop_users" else "duplicate"
             require(None in wanted or wanted not in held, outcome)
         return "inserted", self.add(entity.name, values)
@@ -178,7 +178,8 @@ class Shop:
         amounts = [line["quantity"] * line["unit_price"] for line in lines]
         require(self.find("shop_users", "user_id", user), "refused")
         require(address is None or self.find("addresses", "address_id", address), "refused")
-        require(all(self.find("products", "product_id", it["product_id"]) for it in lines), "refused")
+        for line in lines:
+            require(self.find("products", "product_id", line["product_id"]), "refused")
         require(all(abs(amount) < AMOUNT_LIMIT for amount in (*amounts, sum(amounts))), "refused")
         header = {"user_id": user, "address_id": address, "total_amount": sum(amounts)}
         order = self.add("shop_orders", header)

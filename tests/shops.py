@@ -70,19 +70,20 @@ class _Dice(random.Random):
         return self.mostly(self.randint(1, 6), 0, -1, -12, 40)
 
     def status(self):
-        usual = self.pick("Delivered", "SHIPPED", "processing", "Delivered", "Cancelled", "refunded")
-        return self.mostly(usual, None, "Pending", " Shipped", "Lost", "")
+        usual = ("Delivered", "SHIPPED", "processing", "Delivered", "Cancelled", "refunded")
+        return self.mostly(self.choice(usual), None, "Pending", " Shipped", "Lost", "")
 
     def email(self):
-        name = self.pick("rené", "RENE", "rené", "kim", "kim ")
+        name = self.pick("rené", "RENE", "rene\u0301", "kim", "kim ")
         return self.mostly(f"{name}{self.randint(1, 12)}@shop.example", None, "x" * 101)
 
     def phone(self):
         return self.mostly(f"+999{self.randint(1, 40)}", None, None, "9" * 16)
 
     def search(self):
-        word = self.pick("café", "CAFE", "café", "lamp", "lamps", "lam", "lämp", "雨伞", "🎁")
-        return self.mostly(self.pick(word, f" {word}", f"red\t{word} Cafe"), None, "", " ", "z" * 501)
+        word = self.pick("café", "CAFE", "cafe\u0301", "lamp", "lamps", "lam", "lämp", "雨伞", "🎁")
+        usual = self.pick(word, f" {word}", f"red\t{word} Cafe")
+        return self.mostly(usual, None, "", " ", "z" * 501)
 
     def gateway(self):
         return self.mostly('{"ok": [1]}', None, "", "{a", "1]", '{"a":1,"a":2}', "null", "[1] x")
@@ -137,7 +138,8 @@ def _odd_tables(dice):
 
     def review(key):
         rating = dice.mostly(dice.randint(1, 5), None, 0, 6, -7)
-        return key, dice.key(26), dice.key(22), rating, dice.mostly("t", "t" * 256), "b", dice.time()
+        ids = key, dice.key(26), dice.key(22)
+        return *ids, rating, dice.mostly("t", "t" * 256), "b", dice.time()
 
     def view(key):
         buyer = dice.mostly(dice.key(22), None)
@@ -174,7 +176,7 @@ def _odd_request(dice):
     """A request that often names a key which only an earlier request of the queue can generate."""
 
     def ids(**highest):
-        return {name: dice.mostly(dice.randint(1, top), None, 1, 1) for name, top in highest.items()}
+        return {it: dice.mostly(dice.randint(1, top), None, 1, 1) for it, top in highest.items()}
 
     def integer():
         return dice.mostly(dice.count(), None, "+4", "two", 2**31, 1.5, " 3")
@@ -182,7 +184,8 @@ def _odd_request(dice):
     def amount():
         return dice.mostly(dice.pick("5", "5.004", 10.005, 7), None, "free", "99999999.995", 1e13)
 
-    line = dice.mostly((integer(), amount()), (60, DEAREST), (-60, DEAREST))
+    quantity, price = dice.mostly((integer(), amount()), (60, DEAREST), (-60, DEAREST))
+    line = {"quantity": quantity, "unit_price": price}
     highest = {"user_id": 28, "address_id": 32, "category_id": 30, "product_id": 32, "order_id": 80}
     doomed = dice.pick("shop_users", "addresses", "categories", *["products", "shop_orders"] * 2)
     account = {"full_name": "N", "email": dice.email(), "phone": dice.phone(), "password_hash": "h"}
@@ -192,9 +195,14 @@ def _odd_request(dice):
     kinds = [
         ("checkout", "carts", ids(cart_id=22, user_id=24, address_id=26), None),
         ("delete", doomed, ids(**{ENTITIES[doomed].key: highest[ENTITIES[doomed].key]}), None),
-        ("insert", "cart_items", ids(cart_id=22, product_id=30), dict(zip(("quantity", "unit_price"), line))),
+        ("insert", "cart_items", ids(cart_id=22, product_id=30), line),
         ("insert", "shop_users", {}, account),
-        ("insert", "addresses", ids(user_id=28), place | {"address_type": dice.mostly("office", "x")}),
+        (
+            "insert",
+            "addresses",
+            ids(user_id=28),
+            place | {"address_type": dice.mostly("office", "x")},
+        ),
         ("insert", "products", ids(category_id=7), item),
         ("insert", "inventory", ids(product_id=32), levels),
         (

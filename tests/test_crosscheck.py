@@ -22,7 +22,7 @@ def shops(landed, odd_landing, make_landing):
 
 @pytest.fixture(scope="module")
 def results(request, spark, shops):
-    """Start the queries of all selected cases, a few at a time, since each leaves most cores idle."""
+    """Start the queries of all selected cases, a few at a time, as each leaves most cores idle."""
 
     def run(shop, name):
         session = session_with(spark, LIKE_A_CLUSTER if shop == "odd" else {})

@@ -74,8 +74,8 @@ def test_changes_stored_apart_equal_changes_applied_whole(table, output, monkeyp
 
 
 def test_compacting_keeps_the_rows(table, output):
-    dataset = publish(save_tables(output, rows=table((1, "a"))), output, {"rows": Change(table((2, "b")))})
-    compacted = compact(dataset)
+    dataset = save_tables(output, rows=table((1, "a")))
+    compacted = compact(publish(dataset, output, {"rows": Change(table((2, "b")))}))
     assert len(compacted.manifest.tables["rows"].folders) == 1
     assert sorted(tuples(compacted["rows"])) == [(1, "a"), (2, "b")]
 

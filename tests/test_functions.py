@@ -20,8 +20,12 @@ from tillworks.functions.text import declared_spelling, folded
 from tillworks.schema import PAYMENT_METHODS, PRICE
 
 
+def text_rows(spark, texts):
+    return frame(spark, [(text,) for text in texts], "text string")
+
+
 def mapped(spark, texts, expression):
-    rows = frame(spark, [(text,) for text in texts], "text string")
+    rows = text_rows(spark, texts)
     return dict(tuples(rows.select("text", expression(F.col("text")).alias("result"))))
 
 
@@ -29,11 +33,12 @@ def damaged_documents():
     """Made-up JSON documents with a few characters inserted or removed."""
     dice = random.Random(5)
     whole = ['{"a": [1, -2.5e3], "a": {"b": "x]\\n"}}', " [true, null] ", '"t"', "0", "{}", ""]
+    debris = [*"[]{},:\"'\\ \n0.-+e/", "", "NaN"]
     for _ in range(5000):
         letters = list(dice.choice(whole))
         for _ in range(dice.randint(0, 2)):
             at = dice.randint(0, len(letters))
-            letters[at : at + dice.randint(0, 1)] = dice.choice([*"[]{},:\"'\\ \n0.-+e/", "", "NaN"])
+            letters[at : at + dice.randint(0, 1)] = dice.choice(debris)
         yield "".join(letters)
 
 
@@ -44,7 +49,7 @@ def test_json_is_judged_like_a_strict_parser_does(spark):
 
 def test_only_whole_objects_have_fields(spark):
     texts = set(damaged_documents())
-    rows = with_object_fields(frame(spark, [(it,) for it in texts], "text string"), "text", "fields")
+    rows = with_object_fields(text_rows(spark, texts), "text", "fields")
     objects = {it for it in texts if python_accepts(it) and isinstance(json.loads(it), dict)}
     assert {text for text, _ in tuples(rows.where("fields IS NOT NULL"))} == objects
 
@@ -74,7 +79,7 @@ def test_field_values_keep_their_text(spark):
         '{"v": null}': None,
         '{"V": 1}': None,
     }
-    rows = with_object_fields(frame(spark, [(it,) for it in wanted], "text string"), "text", "fields")
+    rows = with_object_fields(text_rows(spark, wanted), "text", "fields")
     assert dict(tuples(rows.select("text", field_text(F.col("fields"), "v")))) == wanted
 
 

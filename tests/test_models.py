@@ -52,9 +52,10 @@ def checked_suggestions(spark, landing):
     return suggested
 
 
-def test_suggestions_beat_the_most_popular_products(spark, landed):
-    suggested = checked_suggestions(spark, landed(0.1))
-    earlier, later = purchases_by_user(landed(0.1))
+@pytest.mark.parametrize("scale", [0.01, 0.1])
+def test_suggestions_beat_the_most_popular_products(spark, landed, scale):
+    suggested = checked_suggestions(spark, landed(scale))
+    earlier, later = purchases_by_user(landed(scale))
     buyers = Counter(product for owned in earlier.values() for product in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     hits = baseline_hits = 0

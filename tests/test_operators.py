@@ -115,7 +115,8 @@ def solved_page_rank(vertices, links):
         walk[place[target], place[source]] = weight
     walk[:, walk.sum(axis=0) == 0] = 1
     jumps = np.full(len(place), 0.15 / len(place))
-    return dict(zip(place, np.linalg.solve(np.eye(len(place)) - 0.85 * walk / walk.sum(axis=0), jumps)))
+    scores = np.linalg.solve(np.eye(len(place)) - 0.85 * walk / walk.sum(axis=0), jumps)
+    return dict(zip(place, scores))
 
 
 @pytest.mark.parametrize("links", [[], [(0, 1, 1), (1, 2, 1), (2, 0, 1), (3, 0, 2), (3, 4, 5)]])
@@ -128,7 +129,10 @@ def test_page_rank_with_a_cycle_dead_ends_and_loners(cluster, links):
 BROWSE_LINKS = """
     SELECT source, product_id, count(*)
     FROM (
-        SELECT product_id, lag(product_id) OVER path AS source, viewed_at - lag(viewed_at) OVER path AS gap
+        SELECT
+            product_id,
+            lag(product_id) OVER path AS source,
+            viewed_at - lag(viewed_at) OVER path AS gap
         FROM (SELECT DISTINCT * FROM product_views) SEMI JOIN products USING (product_id)
         WHERE session_id IS NOT NULL AND viewed_at IS NOT NULL
         WINDOW path AS (PARTITION BY session_id ORDER BY viewed_at, view_id)
@@ -142,7 +146,8 @@ def test_browse_rank_solves_the_walk_over_the_links(spark, cluster, landed, odd_
     for session, landing in ((spark, landed(0.01)), (cluster, odd_landing)):
         products = [key for key, in duckdb_query(landing, "SELECT product_id FROM products")[2]]
         wanted = solved_page_rank(products, duckdb_query(landing, BROWSE_LINKS)[2])
-        assert dict(tuples(product_browse_rank(session, landing))) == pytest.approx(wanted, rel=1e-7)
+        scores = dict(tuples(product_browse_rank(session, landing)))
+        assert scores == pytest.approx(wanted, rel=1e-7)
 
 
 def members_of(spark, baskets):

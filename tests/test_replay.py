@@ -80,7 +80,8 @@ def test_each_request_sees_what_earlier_ones_did(spark, make_landing, output):
 
 def test_requests_of_unknown_kinds_are_recorded(spark, make_landing, output):
     landing = make_landing(write_requests=queue(("merge", "carts", {}), ("delete", "reviews", {})))
-    run = writes.replay_queue(open_dataset(spark, landing), read_requests(spark, landing), NOW, output)
+    dataset, requests = open_dataset(spark, landing), read_requests(spark, landing)
+    run = writes.replay_queue(dataset, requests, NOW, output)
     assert [row["outcome"] for row in dicts(run.requests)] == ["unsupported"] * 2
 
 

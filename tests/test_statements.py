@@ -20,12 +20,13 @@ from tillworks.sources.changes import apply_changes
 
 OPENED = ago(days=1)
 USER = "full_name string, email string, password_hash string"
+PRODUCT = "category_id long, product_name string, price int"
 REVIEW = "product_id long, user_id long, rating int"
 FIRST_ROWS = [
     ("shop_users", USER, [("Bo", "bo@shop.example", "x"), ("Al", "al@shop.example", "x")]),
     ("addresses", "user_id long, address_type string", [(1, "OFFICE"), (2, None)]),
     ("categories", "category_name string", [("Lamps",), ("Rugs",)]),
-    ("products", "category_id long, product_name string, price int", [(1, "Arc", 40), (1, "Orb", 9)]),
+    ("products", PRODUCT, [(1, "Arc", 40), (1, "Orb", 9)]),
     ("inventory", "product_id long, stock int", [(1, 50), (2, 3)]),
     ("carts", "user_id long", [(1,)]),
     (
@@ -73,7 +74,8 @@ def broken_rules(error):
     ("name", "schema", "rows", "wanted"),
     [
         ("shop_users", USER, [("Cy", "ÁL@shop.example", "x")], {("unique", "email")}),
-        ("reviews", REVIEW, [(1, 1, 5), (1, 9, 6)], {("range", "rating"), ("foreign_key", "user_id")}),
+        ("reviews", REVIEW, [(1, 1, 5), (1, 1, 6)], {("range", "rating")}),
+        ("reviews", REVIEW, [(1, 9, 0)], {("range", "rating"), ("foreign_key", "user_id")}),
         ("reviews", REVIEW, [(1, 1, 500)], {("type", "rating")}),
         ("inventory", "product_id long", [(1,)], {("primary_key", "product_id")}),
         ("products", "product_name string, price int", [("Dot", 1)], {("not_null", "category_id")}),
@@ -86,7 +88,10 @@ def test_one_bad_row_fails_an_insert(spark, shop, name, schema, rows, wanted):
 
 
 def test_inserting_the_result_of_a_query(shop):
-    query = "SELECT cart_id, product_id, price AS unit_price FROM {carts} JOIN {products} ON cart_id = category_id"
+    query = """
+        SELECT cart_id, product_id, price AS unit_price
+        FROM {carts} JOIN {products} ON cart_id = category_id
+    """
     lines = apply_changes(shop, insert_select(shop, "cart_items", query, NOW))["cart_items"]
     assert sorted(tuples(lines)) == [(1, 1, 1, 1, Decimal(40), NOW), (2, 1, 2, 1, Decimal(9), NOW)]
 
@@ -101,7 +106,7 @@ def test_an_update_refreshes_the_timestamp_only_if_it_changes_something(spark, s
 
 
 def test_one_bad_row_fails_an_update(spark, shop):
-    values = frame(spark, [(1, None, "BO@shop.example")], "user_id long, full_name string, email string")
+    values = frame(spark, [(1, None, "BO@shop.example", "x")], f"user_id long, {USER}")
     with pytest.raises(ConstraintError) as error:
         update_rows(shop, "shop_users", values, NOW)
     assert broken_rules(error) == {("not_null", "full_name"), ("unique", "email")}

@@ -91,7 +91,8 @@ def test_the_latest_status_wins_in_any_order_of_arrival(feeder):
     for part in overlapping_thirds(feeder.table("write_requests")):
         state = feeder.run(orders.stream_order_status, write_requests=part)
     statuses = state["shop_orders"].select("order_id", "status")
-    feeder.assert_matches(statuses.join(state[STATUS_VERSIONS], "order_id", "left"), "stream_order_status")
+    statuses = statuses.join(state[STATUS_VERSIONS], "order_id", "left")
+    feeder.assert_matches(statuses, "stream_order_status")
     assert set(bag(tuples(state[QUARANTINE_TABLE])).values()) == {1}
 
 
@@ -117,8 +118,8 @@ def test_visits_in_any_order_of_arrival(feeder):
 
 
 def test_a_late_view_joins_two_visits(feeder):
-    apart = [(1, 5, None, "s", ago(minutes=60)), (2, 5, 9, "s", NOW)]
-    state = feeder.run(browsing.stream_browse_visits, product_views=as_arrow("product_views", apart))
+    apart = as_arrow("product_views", [(1, 5, None, "s", ago(minutes=60)), (2, 5, 9, "s", NOW)])
+    state = feeder.run(browsing.stream_browse_visits, product_views=apart)
     assert state[browsing.VISITS].count() == 2
     between = as_arrow("product_views", [(3, 6, 8, "s", ago(minutes=30))])
     state = feeder.run(browsing.stream_browse_visits, product_views=between)

@@ -32,7 +32,8 @@ def contents(tables, names):
 def one_at_a_time(dataset, requests, verb, *entities):
     """The tables and the outcomes after the plain Python shop has run some kinds of request."""
     shop = Shop({name: dicts(dataset[name]) for name in ENTITIES}, NOW)
-    outcomes = shop.run(dicts(requests.where((F.col("verb") == verb) & F.col("entity").isin(*entities))))
+    chosen = requests.where((F.col("verb") == verb) & F.col("entity").isin(*entities))
+    outcomes = shop.run(dicts(chosen))
     return {name: bag(row.values() for row in rows) for name, rows in shop.tables.items()}, outcomes
 
 
@@ -53,8 +54,9 @@ def test_appending_stores_typed_rows_and_quarantines_the_rest(dataset, requests,
         changed = [name, "inventory"] if name == "order_items" else [name]
         assert contents(published, changed) == {table: wanted[table] for table in changed}
         outcomes |= own_outcomes
-    settled = [(*request, outcomes[request[0]][0]) for request in set(tuples(requests)) if request[0] in outcomes]
-    assert bag(tuples(published[QUARANTINE_TABLE])) == bag(it for it in settled if it[-1] != "inserted")
+    failed = {number: outcome for number, (outcome, _) in outcomes.items() if outcome != "inserted"}
+    wanted = {(*sent, failed[sent[0]]) for sent in tuples(requests) if sent[0] in failed}
+    assert bag(tuples(published[QUARANTINE_TABLE])) == bag(wanted)
 
 
 @pytest.mark.parametrize("job", [writes.checkout_carts, writes.append_order_items])

@@ -12,7 +12,7 @@ from tillworks.functions.numbers import money_sum
 from tillworks.functions.text import declared_spelling, is_one_of
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.schema import PAYMENT_METHODS, Tables
-from tillworks.sources.dataset import Dataset
+from tillworks.sources.dataset import Dataset, columns_of
 
 
 def _ended_as(status: str) -> Column:
@@ -23,7 +23,7 @@ def payment_method_outcomes(dataset: Dataset) -> DataFrame:
     """Payment attempts by the order's month and the method, with how they ended."""
     method = declared_spelling("attempt.payment_method", PAYMENT_METHODS)
     return (
-        dataset.with_list("payments")
+        dataset.with_list("payments", "payment_method", "payment_status", "amount")
         .select(utc_month("order_date").alias("year_month"), F.explode("payments").alias("attempt"))
         .where("attempt IS NOT NULL")
         .groupBy("year_month", F.coalesce(method, F.lit("other")).alias("payment_method"))
@@ -42,7 +42,7 @@ def carrier_delivery_times(tables: Tables) -> DataFrame:
     """Parcels per carrier and month of shipping, with exact median and 90th-percentile transit."""
     arrived = F.col("delivered_at") >= F.col("shipped_at")
     parcels = (
-        tables["shipments"]
+        columns_of(tables, "shipments", "carrier", "shipped_at", "delivered_at")
         .where("shipped_at IS NOT NULL")
         .select(
             F.lower("carrier").alias("carrier"),

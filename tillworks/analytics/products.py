@@ -73,7 +73,7 @@ def product_catalog(dataset: Dataset) -> DataFrame:
     views = count_events(dataset["product_views"], "view_id", "product_id", "views")
     reviews = dataset["reviews"].groupBy("product_id").agg(F.count("*").alias("reviews_count"))
     return (
-        dataset.with_list("product_images")
+        dataset.with_list("product_images", "image_url", "is_primary")
         .select("product_id", "product_name", "price", "category_id", main_image.alias("image_url"))
         .join(dataset["categories"], "category_id", "left")
         .join(dataset["inventory"], "product_id", "left")

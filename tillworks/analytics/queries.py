@@ -85,7 +85,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(open_dataset(spark, data_dir))
 
 
-def abandoned_carts(spark: SparkSession, data_dir: str, as_of: datetime = LANDING_TIME) -> DataFrame:
+def abandoned_carts(
+    spark: SparkSession, data_dir: str, as_of: datetime = LANDING_TIME
+) -> DataFrame:
     """Filled carts left idle for a week, valued at cart and at list prices."""
     return customers.abandoned_carts(open_dataset(spark, data_dir), as_of)
 

@@ -42,7 +42,10 @@ STREAMS = {
     "category_sales": (orders.stream_category_sales, ["order_items"]),
     "view_counts": (browsing.stream_view_counts, ["product_views"]),
     "browse_visits": (browsing.stream_browse_visits, ["product_views"]),
-    "search_followups": (browsing.stream_search_followups, ["product_search_logs", "product_views"]),
+    "search_followups": (
+        browsing.stream_search_followups,
+        ["product_search_logs", "product_views"],
+    ),
 }
 
 # The parameters that only some ready-made queries have -> how to read them, and their meaning.

@@ -49,7 +49,8 @@ def with_object_fields(rows: DataFrame, source: str, name: str) -> DataFrame:
     long numerals. Objects with such numbers are read a second time with their numbers quoted.
     """
     text = F.col(source)
-    quoted = F.regexp_replace(F.when(text.rlike(_RESPELLED_NUMBER), text), _NEXT_BARE_NUMBER, '$1"$2"')
+    at_risk = F.when(text.rlike(_RESPELLED_NUMBER), text)
+    quoted = F.regexp_replace(at_risk, _NEXT_BARE_NUMBER, '$1"$2"')
     parsed = rows.withColumns(
         {
             "_objects": _parse_between("[", text, "]", f"array<{_OBJECT}>"),

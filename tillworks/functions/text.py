@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode blocks of combining accents. The vowel signs of Indic scripts are not among them.
-_ACCENTS = r"[̀-ͯ᪰-᫿᷀-᷿⃐-⃿︠-︯]"
+_ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]"
 
 
 @cache

@@ -39,7 +39,7 @@ def order_features(dataset: Dataset) -> DataFrame:
     )
     lost = F.when(is_one_of("status", LOST_STATUSES), True)
     return (
-        dataset.with_list("payments")
+        dataset.with_list("payments", "payment_method")
         .where("order_date IS NOT NULL")
         .withColumn("method", F.get("payments.payment_method", 0))
         .join(lines, "order_id", "left")

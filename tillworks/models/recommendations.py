@@ -1,7 +1,7 @@
 """Product suggestions from each buyer's taste in categories and each product's popularity.
 
-A buyer is taken to pick a category by their own history, smoothed towards everyone's, and then a
-product of that category by its number of buyers. A suggestion's score is that probability.
+A buyer is taken to follow the crowd most of the time, and otherwise to return to a category that
+they have bought from. Either way, they pick among products by the products' numbers of buyers.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from tillworks.operators.sales import purchases, with_product
 from tillworks.schema import Tables
 from tillworks.sources.scratch import materialize
 
-# Everyone's taste weighs as much as this many purchases of the buyer's own.
-PRIOR_PURCHASES = 4.0
+# The weight of a buyer's own taste, chosen on two earlier quarters of the training period.
+OWN_TASTE = 0.3
+
+# A buyer's shares of categories are shrunk as if they had made this many more purchases.
+PRIOR_PURCHASES = 2
 
 # Rankings are joined in pages of this many products.
 PAGE = 16
@@ -35,13 +38,13 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
 
 
 def _rankings(shelved: DataFrame) -> DataFrame:
-    """Each shelf's products with their `buyers`, their share of the shelf and the number `ahead`."""
+    """Each shelf's products with their `buyers`, their `share` of it and the number `ahead`."""
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     ordered = in_order(popularity, ["shelf"], [F.desc("buyers"), "product_id"])
     sizes = ordered.rows.groupBy("shelf").agg(F.sum("buyers").alias("size"))
     ranked = ordered.preceding(sums={"ahead": F.lit(1)}).rows.fillna(0, "ahead")
     return splittable_join(ranked, sizes, "shelf").selectExpr(
-        "shelf", f"ahead div {PAGE} AS page", "ahead", "product_id", "buyers", "buyers / size AS share"
+        "*", f"ahead div {PAGE} AS page", "buyers / size AS share"
     )
 
 
@@ -52,7 +55,9 @@ def _candidates(shelved: DataFrame, count: int) -> DataFrame:
     """
     rankings = materialize(_rankings(shelved))
     owned = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))
-    owned = spread(owned, "user_id").withColumn("depth", F.col("owned") + count)
+    owned_in_all = F.max("owned").over(Window.partitionBy("user_id"))
+    taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("owned") / (owned_in_all + PRIOR_PURCHASES))
+    owned = spread(owned, "user_id").withColumns({"depth": F.col("owned") + count, "taste": taste})
     first_pages = owned.join(materialize(rankings.where("page = 0")), "shelf")
     later_pages = (
         owned.where(F.col("depth") > PAGE)
@@ -71,17 +76,15 @@ def recommend_products(tables: Tables, train_until: datetime, count: int = 10) -
     training = purchases(tables).where(F.col("order_date") < instant(train_until))
     bought = training.select("user_id", "product_id").distinct()
     bought = materialize(with_product(bought, tables, "category_id"))
-    own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("owned") * F.col("share"))
-    common_taste = F.col("buyers") * (PRIOR_PURCHASES / max(bought.count(), 1))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("weight"), "product_id")
-    score = F.col("weight") / (F.col("count") + PRIOR_PURCHASES)
+    by_taste = or_zero("taste") * F.col("share")
+    by_crowd = F.col("buyers") / max(bought.count(), 1)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         _candidates(_on_shelves(bought), count)
         .groupBy("user_id", "product_id")
-        .agg(F.max(or_zero(own_taste) + common_taste).alias("weight"))
+        .agg(F.max(OWN_TASTE * by_taste + (1 - OWN_TASTE) * by_crowd).alias("score"))
         .join(bought, ["user_id", "product_id"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
-        .join(bought.groupBy("user_id").count(), "user_id")
-        .select("user_id", "place", "product_id", score.alias("score"))
+        .select("user_id", "place", "product_id", "score")
     )

@@ -50,8 +50,9 @@ def label_claims(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     columns = ["max(wanted_until) AS wanted_until"]
     for kind in CONTACTS:
-        columns.append(f"coalesce(max(label) FILTER (WHERE kind = '{kind}'), request_id) AS {kind}")
-        columns.append(f"count_if(kind = '{kind}' AND request_id <= held_until) > 0 AS {kind}_taken")
+        of_kind = f"FILTER (WHERE kind = '{kind}')"
+        columns.append(f"coalesce(max(label) {of_kind}, request_id) AS {kind}")
+        columns.append(f"count_if(request_id <= held_until) {of_kind} > 0 AS {kind}_taken")
     labelled = splittable_join(wanted, values, ["kind", "value"])
     return materialize(labelled.groupBy("request_id").agg(*map(F.expr, columns)))
 

@@ -63,7 +63,7 @@ def delete_restrict(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
 
 
 def _links(entity: Entity, doomed: Keys, action: OnDelete) -> dict[str, DataFrame]:
-    """The entity's columns that point at doomed rows with the given action, and those rows' keys."""
+    """The entity's columns that point at doomed rows with this action, and those rows' keys."""
     return {
         link.column: doomed[link.parent]
         for link in entity.foreign_keys
@@ -75,8 +75,8 @@ def _causes(entity: Entity, named: Keys, doomed: Keys) -> dict[str, DataFrame]:
     """The columns through which a row of the entity can be deleted, and the keys that do so."""
     causes = _links(entity, doomed, OnDelete.CASCADE)
     if entity.name in named:
-        own = named[entity.name]
-        causes[entity.key] = own.union(causes[entity.key]).distinct() if entity.key in causes else own
+        own, inherited = named[entity.name], causes.get(entity.key)
+        causes[entity.key] = own if inherited is None else own.union(inherited).distinct()
     return causes
 
 

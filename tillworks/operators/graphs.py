@@ -106,7 +106,7 @@ def page_rank(
     shares = materialize(splittable_join(links, totals, "source").select("source", "target", share))
 
     # Scores are scaled to a mean of 1. The jumps give back what doesn't flow along links.
-    state = vertices.join(totals.withColumnRenamed("source", "vertex"), "vertex", "left").selectExpr(
+    state = vertices.join(totals.toDF("vertex", "total"), "vertex", "left").selectExpr(
         "vertex", "total IS NOT NULL AS has_links", "array(1D) AS scores", "array(0D) AS moves"
     )
     weights, products = np.ones(1), np.zeros((0, 0))

@@ -29,6 +29,7 @@ from tillworks.operators.stock import inventory_change
 from tillworks.schema import ENTITIES, REQUEST_SCHEMA, Tables
 from tillworks.session import concurrently
 from tillworks.sources.changes import Change
+from tillworks.sources.dataset import columns_of
 from tillworks.sources.scratch import materialize
 
 # The entities whose inserts never compete with each other for a unique value.
@@ -67,7 +68,8 @@ def judge_inserts(
 
 def accept_inserts(tables: Tables, judged: DataFrame, name: str) -> DataFrame:
     """Settle the open requests as inserted, with `new_key` continuing the table's keys."""
-    start = next_key(tables[name], ENTITIES[name].key)
+    key = ENTITIES[name].key
+    start = next_key(columns_of(tables, name, key), key)
     return settle(assign_keys(judged, "new_key", ["request_id"], start, is_open()), INSERTED)
 
 

@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def splittable_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark splits a skewed join only if the join has its shuffle to itself. It doesn't when one side
     was just aggregated by the key, or when the result is joined or grouped by the key again. An
-    extra join column, derived from the key, gives the join a shuffle of its own and changes no
+    extra join key, derived from the real one, gives the join a shuffle of its own and changes no
     match. A side that is known to be small is still broadcast.
+
+    `how` is an inner or a left join type, and `condition` further limits the matches.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    derived = F.hash(*keys) > 0
-    left, right = (side.withColumn("_own_shuffle", derived) for side in (rows, lookup))
-    return left.join(right, [*keys, "_own_shuffle"], how).drop("_own_shuffle")
+    derived = f"hash({', '.join(keys)}) > 0 AS _derived"
+    theirs = {key: f"_their_{key}" for key in (*keys, "_derived")}
+    matches = F.expr(" AND ".join(f"{key} = {their}" for key, their in theirs.items()))
+    joined = rows.selectExpr("*", derived).join(
+        lookup.selectExpr("*", derived).withColumnsRenamed(theirs),
+        matches if condition is None else matches & condition,
+        how,
+    )
+    return joined.drop("_derived", *theirs.values())
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -35,4 +46,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    first, *others = parts = list(parts)
+    if not others:
+        return first
+    # Halving keeps Spark from analyzing the early parts again for every later one.
+    half = len(parts) // 2
+    return union_all(parts[:half]).unionByName(union_all(parts[half:]), allowMissingColumns=True)

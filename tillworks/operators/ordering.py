@@ -49,29 +49,34 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
-def _store_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, bool]:
-    """Store sorted rows with their `RANGE` and `_position` in it, and tell if there are several."""
-    in_sequence = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(in_sequence.withColumn("_position", F.monotonically_increasing_id()))
-    located = {
-        RANGE: F.shiftright("_position", _POSITION_BITS).cast("int"),
-        "_position": F.col("_position") % (1 << _POSITION_BITS),
-    }
-    return stored.withColumns(located), len(stored.inputFiles()) > 1
+def _store_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Store sorted rows with their `RANGE` and `_position` in it, and count the files written."""
+    stored = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(
+            "*",
+            f"spark_partition_id() AS {RANGE}",
+            f"monotonically_increasing_id() % {1 << _POSITION_BITS} AS _position",
+        )
+    )
+    return stored, len(stored.inputFiles())
 
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows prepared by `in_order` for running aggregates within each key.
 
-    `first_keys` has the key with which each range begins, or is None if there is only one range. No
-    other key can have begun in an earlier range, so all that is carried across ranges fits into one
-    row per shuffle partition, and is safe to broadcast.
+    `first_keys` has the key with which each range begins. No other key can have begun in an earlier
+    range, so all that is carried across ranges fits into two rows per shuffle partition, and is
+    safe to broadcast.
     """
 
     ranged: DataFrame
     keys: Sequence[str]
-    first_keys: DataFrame | None
+    first_keys: DataFrame
+    range_count: int
+    is_partitioned: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -91,16 +96,24 @@ class Ordered:
             for name, value in (values or {}).items()
         ]
         in_range = _earlier(Window.partitionBy(*self.keys, RANGE).orderBy("_position"))
-        rows = self.ranged.withColumns(
+        rows = self._by_range().withColumns(
             {it.name: it.aggregate(it.value).over(in_range) for it in wanted}
         )
-        if self.first_keys is not None:
+        if self.range_count > 1:
             carried = F.broadcast(self._carried(wanted))
             rows = rows.join(carried, _matches("_carried", [*self.keys, RANGE]), "left")
             rows = rows.withColumns(
                 {it.name: it.combine(F.col(f"_carried.{it.name}"), F.col(it.name)) for it in wanted}
             )
-        return replace(self, ranged=rows.drop("_carried"))
+        return replace(self, ranged=rows.drop("_carried"), is_partitioned=True)
+
+    def _by_range(self) -> DataFrame:
+        """One task per range. Hashing would give some tasks several ranges of a hot key."""
+        if self.is_partitioned:
+            return self.ranged
+        if self.range_count > 1:
+            return self.ranged.repartitionById(self.range_count, RANGE)
+        return self.ranged.coalesce(1)
 
     def _carried(self, wanted: Sequence[_Running]) -> DataFrame:
         """What earlier ranges contribute to the keys that span several."""
@@ -126,9 +139,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     The input partition breaks ties between ranges, so that even copies of one row can be split.
     """
     sourced = rows.withColumn("_source", F.spark_partition_id())
-    ranged, is_split = _store_in_ranges(sourced, [*keys, *order_by, "_source"])
+    ranged, range_count = _store_in_ranges(sourced, [*keys, *order_by, "_source"])
     first_keys = ranged.where("_position = 0").select(F.struct(*keys, RANGE).alias("_first"))
-    return Ordered(ranged.drop("_source"), keys, first_keys if is_split else None)
+    return Ordered(ranged.drop("_source"), keys, first_keys, range_count)
 
 
 def next_key(table: DataFrame, key: str) -> int:
@@ -151,9 +164,9 @@ def assign_keys(
     """
     numbered = F.lit(True) if where is None else where.eqNullSafe(True)
     order = order_by if where is None else [numbered.desc(), *order_by]
-    ranged, is_split = _store_in_ranges(rows, order)
+    ranged, range_count = _store_in_ranges(rows, order)
     number = F.col("_position") + start
-    if is_split:
+    if range_count > 1:
         sizes = dict(ranged.groupBy(RANGE).count().collect())
         offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0))
         number += F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(RANGE)]

@@ -28,9 +28,9 @@ def exact_quantiles(
     ranked = ordered.preceding(sums={"below": F.col("value_count")}).rows
     size = F.sum("value_count").alias("size")
     if keys:
-        group = F.struct(*keys).alias("group")
+        group = F.struct(*keys).alias("_group")
         sizes = ordered.rows.groupBy(group).agg(size)
-        ranked = splittable_join(ranked.select("*", group), sizes, "group")
+        ranked = splittable_join(ranked.select("*", group), sizes, "_group")
     else:
         ranked = ranked.withColumn("size", ordered.rows.agg(size).scalar())
 

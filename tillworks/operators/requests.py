@@ -108,7 +108,7 @@ def rejected(requests: DataFrame) -> DataFrame:
 
 
 def stored_lifetimes(tables: Tables, name: str) -> DataFrame:
-    """A table's keys with the span of the queue, `born` to `died`, in which they exist: all of it."""
+    """A table's keys as rows that exist, from `born` to `died`, throughout the queue."""
     keys = tables[name].select(ENTITIES[name].key)
     if name == "carts":
         keys = keys.distinct()

@@ -26,7 +26,7 @@ def apply_defaults(rows: DataFrame, name: str, as_of: datetime | None) -> DataFr
 
 
 def _history(column: str) -> Column:
-    """Aggregate: when a column was last set, to what, and whether it was ever set to anything else."""
+    """Aggregate: when a column was last set, to what, and whether ever to anything else."""
     set_at = F.when(gives(column), F.col("request_id"))
     value = F.when(gives(column), F.col(column))
     mixes_null = F.count(value).between(1, F.count(set_at) - 1)

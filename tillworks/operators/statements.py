@@ -52,8 +52,8 @@ def _in_declared_types(rows: DataFrame, name: str) -> DataFrame:
     fields = [ENTITIES[name].field(column) for column in rows.columns]
     if any(rows.schema[field.name].dataType != field.type for field in fields):
         _require_none(checks.conversion_findings(rows, name))
-    return rows.select(
-        [as_declared(field, F.col(field.name).cast(field.type)).alias(field.name) for field in fields]
+    return rows.withColumns(
+        {field.name: as_declared(field, F.col(field.name).cast(field.type)) for field in fields}
     )
 
 
@@ -118,8 +118,8 @@ def update_rows(tables: Tables, name: str, values: DataFrame, as_of: datetime |
     """
     entity, table = ENTITIES[name], tables[name]
     columns = [column for column in values.columns if column != entity.key]
-    values = _in_declared_types(values, name).join(table.select(entity.key), entity.key, "left_semi")
-    values = materialize(values)
+    values = _in_declared_types(values, name)
+    values = materialize(values.join(table.select(entity.key), entity.key, "left_semi"))
     updates = values.withColumns({"request_id": F.lit(0), "given": F.lit(columns)})
     marked = apply_updates(table, name, updates, columns, as_of).select(*table.columns, "updated")
     findings = [checks.value_findings(values, name), checks.check_primary_keys({name: values})]

@@ -122,12 +122,14 @@ def restate_orders(tables: Tables, updates: DataFrame) -> DataFrame:
             F.max("request_id").alias("request_id"),
         )
     )
-    if STATUS_VERSIONS in tables:
-        latest = latest.join(tables[STATUS_VERSIONS], "order_id", "left").where(
-            "last_request_id IS NULL OR request_id > last_request_id"
-        )
+    # Both stored tables meet the updates in inner joins, which can broadcast the updates if few.
     orders = tables["shop_orders"].withColumnRenamed("status", "old_status")
-    return materialize(orders.join(latest.select("order_id", "status", "request_id"), "order_id"))
+    restated = orders.join(latest, "order_id")
+    if STATUS_VERSIONS in tables:
+        versions = tables[STATUS_VERSIONS].join(latest, "order_id")
+        stale = versions.where("request_id <= last_request_id")
+        restated = restated.join(stale, "order_id", "left_anti")
+    return materialize(restated)
 
 
 def status_changes(restated: DataFrame) -> Changes:

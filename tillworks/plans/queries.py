@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import LANDING_TIME
-from tillworks.functions.rules import default_value
 from tillworks.operators import checkout, deletes, rekeying, stock, updates
 from tillworks.operators.joins import union_all
 from tillworks.operators.requests import (
     INSERTED,
     MALFORMED,
-    ORDERED,
     OUTCOMES_TABLE,
     UPDATED,
     accepted,
@@ -29,7 +27,7 @@ from tillworks.plans import loading, summaries, writes
 from tillworks.schema import ENTITIES
 from tillworks.sources.dataset import open_dataset, publish, save_tables
 from tillworks.sources.landing import read_requests
-from tillworks.sources.scratch import materialize, or_new_folder
+from tillworks.sources.scratch import or_new_folder
 
 
 def _run(
@@ -57,7 +55,9 @@ def load_dataset(
     return loading.describe_tables(loaded)
 
 
-def load_with_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load only the rows that break no rule, and count each entity's rows by verdict."""
     loaded = loading.load_with_quarantine(spark, data_dir, or_new_folder(spark, output))
     return loading.count_verdicts(loaded)
@@ -155,17 +155,22 @@ def checkout_carts(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = LANDING_TIME
 ) -> DataFrame:
     """Serve the queued checkout calls, and give each call's outcome and new order."""
-    calls = _run(writes.checkout_carts, spark, data_dir, output, as_of).requests
-    header = {
-        "order_id": F.col("new_key"),
-        **{column: F.col(column) for column in ("user_id", "address_id", "total_amount")},
-        **{
-            column: default_value(ENTITIES["shop_orders"].field(column), as_of)
-            for column in ("shipping_amount", "status", "order_date")
-        },
-    }
-    shown = [F.when(F.col("outcome") == ORDERED, value).alias(it) for it, value in header.items()]
-    return calls.select("request_id", "outcome", *shown)
+    published = _run(writes.checkout_carts, spark, data_dir, output, as_of).dataset
+    calls = published[OUTCOMES_TABLE]
+    is_new = F.col("order_id") >= calls.agg(F.min("new_key")).scalar()
+    orders = published["shop_orders"].where(is_new)
+    header = ["user_id", "address_id", "total_amount", "shipping_amount", "status", "order_date"]
+    joined = calls.join(orders, F.expr("new_key = order_id"), "left")
+    return joined.select("request_id", "outcome", "order_id", *header)
+
+
+def checkout_orders(
+    spark: SparkSession, data_dir: str, as_of: datetime = LANDING_TIME
+) -> DataFrame:
+    """The order headers that serving the queued checkout calls creates."""
+    dataset = open_dataset(spark, data_dir)
+    carts = checkout.claim_carts(dataset, read_requests(spark, data_dir))
+    return checkout.checkout_orders(checkout.number_orders(dataset, carts), as_of)
 
 
 def checkout_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def checkout_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_clear_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart lines that are left after serving the queued checkout calls."""
     dataset = open_dataset(spark, data_dir)
-    carts = materialize(checkout.claim_carts(dataset, read_requests(spark, data_dir)))
+    carts = checkout.claim_carts(dataset, read_requests(spark, data_dir))
     return checkout.clear_carts(carts).applied_to(dataset["cart_items"])
 
 

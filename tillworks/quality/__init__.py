@@ -1 +1 @@
-"""Table-scale checks of the declared rules, and reconciliation of money."""
+"""Table-scale checks of the declared rules, reconciliation of orders, and audits."""

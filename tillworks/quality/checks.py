@@ -17,6 +17,7 @@ from tillworks.functions.text import folded
 from tillworks.operators.joins import splittable_join, union_all
 from tillworks.schema import ENTITIES, FOREIGN_KEYS, Entity, Field, ForeignKey, Tables
 from tillworks.session import concurrently
+from tillworks.sources.dataset import columns_of
 from tillworks.sources.scratch import materialize
 
 FINDING = ["table_name", "rule", "column_name", "row_key"]
@@ -76,8 +77,13 @@ def conversion_findings(rows: DataFrame, name: str) -> DataFrame:
 
 def check_values(tables: Tables, rules: Collection[str] = VALUE_RULES) -> DataFrame:
     """Check some of `VALUE_RULES` with one scan per table. Equal findings are returned once."""
-    checked = [entity.name for entity in _entities(tables) if _declared(entity.fields, rules)]
-    return union_all(value_findings(tables[name], name, rules) for name in checked).distinct()
+    findings = []
+    for entity in _entities(tables):
+        checked = [field.name for field, _ in _declared(entity.fields, rules)]
+        if checked:
+            rows = columns_of(tables, entity.name, *dict.fromkeys([entity.key, *checked]))
+            findings.append(value_findings(rows, entity.name, rules))
+    return union_all(findings).distinct()
 
 
 def check_not_null(tables: Tables) -> DataFrame:
@@ -113,8 +119,8 @@ def check_primary_keys(tables: Tables) -> DataFrame:
     """Find primary keys that are null or repeated, with their number of `occurrences`."""
     entities = _entities(tables)
     keys = union_all(
-        tables[entity.name].select(F.lit(index).alias("entity"), F.col(entity.key).alias("row_key"))
-        for index, entity in enumerate(entities)
+        columns_of(tables, it.name, it.key).selectExpr(f"{index} AS entity", f"{it.key} AS row_key")
+        for index, it in enumerate(entities)
     )
     return (
         keys.groupBy("entity", "row_key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.quality import checks, reconcile
+from tillworks.quality import audits, checks, reconcile
 from tillworks.sources.dataset import open_dataset
 
 
@@ -56,3 +56,28 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed orders that are unpaid, underpaid or overpaid."""
     return reconcile.reconcile_payments(open_dataset(spark, data_dir))
+
+
+def reconcile_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose parcels contradict their status, or arrive before they leave."""
+    return reconcile.reconcile_shipments(open_dataset(spark, data_dir))
+
+
+def oversold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose order lines exceed their stock, with the units that are lacking."""
+    return audits.oversold_products(open_dataset(spark, data_dir))
+
+
+def misaddressed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that go to another user's address."""
+    return audits.misaddressed_orders(open_dataset(spark, data_dir))
+
+
+def ambiguous_main_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose images include no primary one, or several."""
+    return audits.ambiguous_main_images(open_dataset(spark, data_dir))
+
+
+def resubmitted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that repeat an earlier one by the same user word for word."""
+    return audits.resubmitted_reviews(open_dataset(spark, data_dir))

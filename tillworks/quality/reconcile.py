@@ -1,8 +1,10 @@
-"""Checks that the money recorded in different places agrees."""
+"""Checks that what is recorded about an order in different places agrees."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import money, or_zero
@@ -44,10 +46,7 @@ def reconcile_payments(dataset: Dataset) -> DataFrame:
     A delivered order owes its total plus shipping; a cancelled or refunded one owes nothing.
     """
     charged = F.col("total_amount") + or_zero("shipping_amount")
-    # Taking the two fields apart lets the scan skip the rest of each payment, such as its JSON.
-    attempts = F.arrays_zip(
-        F.col("payments.payment_status").alias("status"), F.col("payments.amount").alias("amount")
-    )
+    successes = F.filter("payments", lambda it: is_one_of(it.payment_status, ["SUCCESS"]))
     paid = F.aggregate(
         "successes", money(F.lit(0)), lambda total, attempt: money(total + or_zero(attempt.amount))
     )
@@ -57,9 +56,9 @@ def reconcile_payments(dataset: Dataset) -> DataFrame:
         .otherwise("underpaid")
     )
     return (
-        dataset.with_list("payments")
+        dataset.with_list("payments", "payment_status", "amount")
         .where(is_one_of("status", ("Delivered", "Cancelled", "Refunded")))
-        .withColumn("successes", F.filter(attempts, lambda it: is_one_of(it.status, ["SUCCESS"])))
+        .withColumn("successes", successes)
         .select(
             "order_id",
             money(F.when(is_one_of("status", ["Delivered"]), charged)).alias("due"),
@@ -69,3 +68,35 @@ def reconcile_payments(dataset: Dataset) -> DataFrame:
         .where("paid != due")
         .withColumn("finding", finding)
     )
+
+
+def reconcile_shipments(dataset: Dataset) -> DataFrame:
+    """Orders whose parcels contradict their status or themselves, with the first such `finding`.
+
+    A parcel's own status is free text, so only its two times are trusted.
+    """
+
+    def count(test: Callable[[Column], Column]) -> Column:
+        return or_zero(F.array_size(F.filter("shipments", test))).cast("long")
+
+    def is_in(*statuses: str) -> Column:
+        return is_one_of("status", statuses)
+
+    counts = {
+        "parcels": count(lambda parcel: parcel.isNotNull()),
+        "shipped": count(lambda parcel: parcel.shipped_at.isNotNull()),
+        "delivered": count(lambda parcel: parcel.delivered_at.isNotNull()),
+    }
+    backwards = count(lambda parcel: parcel.delivered_at < parcel.shipped_at)
+    finding = (
+        F.when(backwards > 0, "delivered_before_shipped")
+        .when(is_in("Pending", "Cancelled") & F.expr("shipped > 0"), "shipped_unexpectedly")
+        .when(is_in("Shipped", "Delivered") & F.expr("shipped = 0"), "never_shipped")
+        .when(is_in("Delivered") & F.expr("delivered < parcels"), "delivery_unconfirmed")
+    )
+    return (
+        dataset.with_list("shipments", "shipped_at", "delivered_at")
+        .withColumns(counts)
+        .select("order_id", *counts, finding.alias("finding"))
+        .where("finding IS NOT NULL")
+    )

@@ -52,7 +52,9 @@ def category_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_view(report, CATEGORY_REVENUE_VIEW)
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str, as_of: datetime = LANDING_TIME) -> DataFrame:
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, as_of: datetime = LANDING_TIME
+) -> DataFrame:
     """Order totals per month over the last six months."""
     return standard.monthly_revenue(open_dataset(spark, data_dir), as_of)
 

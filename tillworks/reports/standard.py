@@ -11,7 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import days_before, instant, midnight, month_label, utc_day, utc_month
+from tillworks.functions.clock import (
+    days_before,
+    instant,
+    midnight,
+    month_label,
+    utc_day,
+    utc_month,
+)
 from tillworks.functions.numbers import exact_mean, money, money_sum, or_zero
 from tillworks.functions.text import folded
 from tillworks.operators.sales import (
@@ -52,7 +59,7 @@ def best_sellers(tables: Tables, limit: int = 10) -> DataFrame:
 
 
 def best_sellers_all(tables: Tables) -> DataFrame:
-    """Units of every product that has a line, whatever the order. Like-named products stay apart."""
+    """Units of every product that has a line, whatever the order. Names may repeat."""
     return (
         with_product(units_by_product(tables["order_items"], "total_sold"), tables, "product_name")
         .select("product_name", "total_sold")

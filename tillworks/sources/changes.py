@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillworks.operators.joins import splittable_join
 from tillworks.schema import Tables
 from tillworks.sources.layout import Layout
 
@@ -41,8 +42,7 @@ class Change:
         changed = table
         for rows in (self.removed, self.added):
             if self.key and rows is not None:
-                changed = changed.join(rows.select(*self.key), list(self.key), "left_anti")
-        changed = changed.select(table.columns)
+                changed = splittable_join(changed, rows.select(*self.key), self.key, "left_anti")
         return changed if self.added is None else changed.unionByName(self.added)
 
 

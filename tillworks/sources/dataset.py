@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillworks.schema import ENTITIES
+from tillworks.operators.joins import splittable_join
+from tillworks.schema import ENTITIES, Tables
 from tillworks.session import concurrently
 from tillworks.sources.changes import Change, Changes
 from tillworks.sources.files import Folder
-from tillworks.sources.landing import LISTS, element_schema, load_table, read_landed
+from tillworks.sources.landing import LISTS, element_schema, load_table, read_with_list
 from tillworks.sources.layout import SLICE, Layout
 
 # A table that has had this many keyed changes is rewritten whole, to keep its reads cheap.
@@ -58,9 +59,9 @@ class StoredTable:
             return no_rows(spark, schema)
         rows = self._scan(spark, self.folders)
         if self.removals:
-            gone = self._scan(spark, self.removals)
-            same_key = [rows[column] == gone[column] for column in self.key]
-            rows = rows.join(gone, [*same_key, gone.in_version > rows.in_version], "left_anti")
+            gone = self._scan(spark, self.removals).selectExpr(*self.key, "in_version AS gone_in")
+            is_later = F.expr("gone_in > in_version")
+            rows = splittable_join(rows, gone, self.key, "left_anti", is_later)
         return rows.select(*schema.names, *([SLICE] if self.layout else []))
 
 
@@ -122,16 +123,15 @@ class Dataset(Mapping[str, DataFrame]):
             )
         return self._scans[name]
 
-    def with_list(self, child: str) -> DataFrame:
-        """The parent of images, payments or shipments, with those rows as its list.
+    def with_list(self, child: str, *columns: str) -> DataFrame:
+        """The parent of images, payments or shipments, with some columns of those as its list.
 
         Landed rows have that shape already. Stored tables are joined, with each list in key order.
         """
         parent, column = LISTS[child]
         if not {parent, child} & self.manifest.tables.keys():
-            landed = read_landed(self.spark, self.manifest.landing, parent)
-            return landed.select(*ENTITIES[parent].columns, column)
-        elements = F.sort_array(F.collect_list(F.struct(*element_schema(child).names)))
+            return read_with_list(self.spark, self.manifest.landing, child, columns)
+        elements = F.sort_array(F.collect_list(F.struct(element_schema(child, columns).names)))
         lists = self[child].groupBy(ENTITIES[parent].key).agg(elements.alias(column))
         return self[parent].join(lists, ENTITIES[parent].key, "left")
 
@@ -146,6 +146,13 @@ class Dataset(Mapping[str, DataFrame]):
         return [path for path in found if not any(live.startswith(path) for live in used)]
 
 
+def columns_of(tables: Tables, name: str, *columns: str) -> DataFrame:
+    """Some columns of a table. Unlike `select`, this also narrows the scan of a landed list."""
+    if isinstance(tables, Dataset) and name in tables and name not in tables.manifest.tables:
+        return load_table(tables.spark, tables.manifest.landing, name, columns)
+    return tables[name].selectExpr(*columns)
+
+
 def empty_dataset(spark: SparkSession) -> Dataset:
     """A dataset without tables: the base of outputs that keep nothing of their input."""
     return Dataset(spark, None, Manifest())
@@ -193,8 +200,8 @@ class Draft:
         """Replace a table whole. It keeps the layout that it had, unless one is given."""
         if layout is None and name in self._tables:
             layout = self._tables[name].layout
-        folder = self._save(name, rows, layout)
-        self._tables[name] = StoredTable(self._root(name), rows.schema.jsonValue(), [folder], layout)
+        folders = [self._save(name, rows, layout)]
+        self._tables[name] = StoredTable(self._root(name), rows.schema.jsonValue(), folders, layout)
 
     def write_routed(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass, sending each row to the one that column `by` names.

@@ -6,6 +6,8 @@ payments and shipments as lists.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +34,14 @@ _CART_COLUMNS = {
 LANDED_TABLES = (*(name for name in ENTITIES if name not in (*LISTS, "carts")), REQUESTS)
 
 
-def element_schema(name: str) -> T.StructType:
-    """An entity's schema as a list element, which leaves out the key of its parent."""
-    parent_key = ENTITIES[LISTS[name][0]].key
-    return T.StructType([field for field in ENTITIES[name].schema if field.name != parent_key])
+def element_schema(name: str, columns: Collection[str] = ()) -> T.StructType:
+    """An entity's schema as a list element, or just its key and some columns.
+
+    Elements leave out the key of their parent.
+    """
+    entity, parent = ENTITIES[name], ENTITIES[LISTS[name][0]]
+    wanted = {entity.key, *(columns or entity.columns)} - {parent.key}
+    return T.StructType([field for field in entity.schema if field.name in wanted])
 
 
 def landed_schema(name: str) -> T.StructType:
@@ -63,20 +69,32 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, folder, REQUESTS)
 
 
-def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one of the fifteen entities as a flat table. Nothing is checked or shuffled."""
-    columns = ENTITIES[name].columns
+def read_with_list(
+    spark: SparkSession, folder: str, child: str, columns: Collection[str] = ()
+) -> DataFrame:
+    """Scan a parent with one of its lists, whose elements have only the given columns.
+
+    Spark can't work that out itself: it reads every field once an element is tested for null.
+    """
+    parent, column = LISTS[child]
+    schema = ENTITIES[parent].schema.add(column, T.ArrayType(element_schema(child, columns)))
+    return spark.read.schema(schema).parquet(f"{folder}/{parent}.parquet")
+
+
+def load_table(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Scan one of the fifteen entities, or some of its columns, as a flat and unchecked table."""
+    columns = columns or ENTITIES[name].columns
     if name == "carts":
-        users = read_landed(spark, folder, "shop_users").where(F.col("cart_id").isNotNull())
-        return users.select([F.col(_CART_COLUMNS[column]).alias(column) for column in columns])
+        users = read_landed(spark, folder, "shop_users").where("cart_id IS NOT NULL")
+        return users.selectExpr([f"{_CART_COLUMNS[column]} AS {column}" for column in columns])
     if name in LISTS:
         parent, column = LISTS[name]
-        parent_key = ENTITIES[parent].key
         return (
-            read_landed(spark, folder, parent)
-            .select(parent_key, F.explode(column).alias("element"))
-            .where(F.col("element").isNotNull())
-            .select(parent_key, "element.*")
-            .select(columns)
+            read_with_list(spark, folder, name, columns)
+            .selectExpr(ENTITIES[parent].key, f"inline(array_compact({column}))")
+            .selectExpr(*columns)
         )
-    return read_landed(spark, folder, name).select(columns)
+    schema = T.StructType([ENTITIES[name].schema[column] for column in columns])
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")

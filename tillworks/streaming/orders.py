@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,25 +12,40 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.clock import now, utc_day
 from tillworks.functions.numbers import money_sum
 from tillworks.operators.checkout import checkout
+from tillworks.operators.joins import splittable_join
 from tillworks.operators.requests import (
+    OUTCOMES_TABLE,
     QUARANTINE_TABLE,
     accepted,
     read_updates,
     rejected,
-    unhandled,
 )
 from tillworks.operators.sales import dated_orders, with_product
 from tillworks.operators.updates import restate_orders, status_changes
-from tillworks.schema import Tables
+from tillworks.schema import ENTITIES, Tables
 from tillworks.sources.changes import Change, Changes
 from tillworks.sources.scratch import materialize
-from tillworks.streaming.runner import Sink, in_range_of
+from tillworks.streaming.runner import Sink, in_range_of, unseen
 
 CHECKOUTS = "checkouts"
 CATEGORY_SALES = "daily_category_sales"
 COUNTED_ORDERS = "category_orders_counted"
 
 
+def _named_by(calls: DataFrame, tables: Tables) -> Tables:
+    """Cut the tables that checkout looks rows up in down to the rows that the calls can reach.
+
+    A batch is small beside those tables, so they are filtered as they are scanned, not shuffled.
+    """
+    carts = calls.select("cart_id").distinct()
+    lines = materialize(splittable_join(tables["cart_items"], carts, "cart_id", "left_semi"))
+    named = {"cart_items": lines}
+    for name, naming in (("shop_users", calls), ("addresses", calls), ("products", lines)):
+        key = ENTITIES[name].key
+        named[name] = tables[name].join(naming.select(key).distinct(), key, "left_semi")
+    return ChainMap(named, tables)
+
+
 def stream_checkout(
     requests: DataFrame, sink: Sink, as_of: datetime | None = None
 ) -> StreamingQuery:
@@ -39,7 +55,8 @@ def stream_checkout(
     """
 
     def step(tables: Tables, batch: DataFrame) -> Changes:
-        applied = checkout(tables, materialize(unhandled(tables, batch)), as_of or now())
+        calls = unseen(batch, tables, OUTCOMES_TABLE, "request_id")
+        applied = checkout(_named_by(calls, tables), calls, as_of or now())
         orders = accepted(applied.requests).selectExpr(
             "request_id", "new_key AS order_id", "cart_id", "user_id", "line_count", "total_amount"
         )
@@ -52,7 +69,8 @@ def _order_statuses(tables: Tables, batch: DataFrame) -> Changes:
     updates = materialize(read_updates(batch, "shop_orders"))
     invalid = rejected(updates)
     if QUARANTINE_TABLE in tables:
-        invalid = invalid.join(tables[QUARANTINE_TABLE], "request_id", "left_anti")
+        known = in_range_of(tables[QUARANTINE_TABLE], invalid, "request_id")
+        invalid = invalid.join(known, "request_id", "left_anti")
     return {**status_changes(restate_orders(tables, updates)), QUARANTINE_TABLE: Change(invalid)}
 
 

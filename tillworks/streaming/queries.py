@@ -74,7 +74,9 @@ def stream_view_counts(spark: SparkSession, data_dir: str, output: str | None =
     return state[browsing.VIEW_COUNTS]
 
 
-def stream_browse_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_browse_visits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stream of views grouped into visits that end after half an hour of silence."""
     state = _backfill(browsing.stream_browse_visits, spark, data_dir, output, "product_views")
     return state[browsing.VISITS]
