@@ -9,14 +9,16 @@ from tests.compare import bag, expected, tuples
 from tests.shops import NOW
 from tillworks import open_dataset, publish
 from tillworks.analytics.fulfilment import payment_method_outcomes
+from tillworks.analytics.products import product_catalog
 from tillworks.plans import loading
 from tillworks.quality.checks import check_all
-from tillworks.quality.reconcile import reconcile_payments
+from tillworks.quality.reconcile import reconcile_payments, reconcile_shipments
 from tillworks.reports.views import BEST_SELLING_VIEW, CATEGORY_REVENUE_VIEW
 from tillworks.schema import ENTITIES, ORDER_STATUSES
 from tillworks.sources.changes import Change
 from tillworks.sources.layout import LOOKUP_LAYOUTS
 
+QUERIES_OVER_LISTS = (reconcile_payments, reconcile_shipments, payment_method_outcomes)
 CHECKS = ("primary_keys", "unique", "not_null", "ranges", "enums", "types", "json", "foreign_keys")
 
 
@@ -51,11 +53,18 @@ def test_loading_publishes_the_views(loaded, odd_landing, view, query):
     assert bag(tuples(loaded.spark.sql(f"SELECT * FROM {view}"))) == expected(odd_landing, query)
 
 
-@pytest.mark.parametrize("query", [reconcile_payments, payment_method_outcomes])
+@pytest.mark.parametrize("query", QUERIES_OVER_LISTS)
 def test_queries_over_lists_also_run_on_flat_tables(loaded, odd_landing, query):
     assert bag(tuples(query(loaded))) == expected(odd_landing, query.__name__)
 
 
+def test_the_main_image_of_a_loaded_product_is_its_lowest_primary_one(spark, make_landing):
+    images = [(7, "later", True), (2, "plain", False), (5, "main", True)]
+    landing = make_landing(products=[(1, None, "Arc", None, 5, None, None, images)])
+    flat = dict(open_dataset(spark, landing))
+    assert tuples(product_catalog(flat).select("image_url")) == [("main",)]
+
+
 def test_rows_that_pass_the_quarantine_break_no_rule(spark, landed, output):
     clean = loading.load_with_quarantine(spark, landed(0.01), output)
     assert tuples(check_all(clean)) == []

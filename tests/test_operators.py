@@ -120,7 +120,8 @@ def solved_page_rank(vertices, links):
 
 
 @pytest.mark.parametrize("links", [[], [(0, 1, 1), (1, 2, 1), (2, 0, 1), (3, 0, 2), (3, 4, 5)]])
-def test_page_rank_with_a_cycle_dead_ends_and_loners(cluster, links):
+def test_page_rank_with_a_cycle_dead_ends_and_loners(cluster, links, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.graphs.PIECE", 1)
     vertices = cluster.range(6).toDF("vertex")
     scores = page_rank(vertices, frame(cluster, links, "source long, target long, weight long"))
     assert dict(tuples(scores)) == pytest.approx(solved_page_rank(range(6), links), rel=1e-7)

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the arrival order, repeats, stops and replays."""
 
+import itertools
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -140,7 +142,21 @@ def test_searches_meet_their_views_whichever_stream_is_ahead(feeder):
     feeder.assert_matches(matches, "stream_search_followups")
 
 
-def test_history_is_not_fed_twice(feeder):
-    backfill(stock.stream_inventory, feeder.landing, ["order_items"], feeder.sink, batches=1)
-    with pytest.raises(ValueError, match="fed before"):
-        backfill(stock.stream_inventory, feeder.landing, ["order_items"], feeder.sink)
+def test_a_stopped_backfill_goes_on_where_it_ended(feeder):
+    starts = itertools.count(1)
+
+    def job(lines, sink):
+        if next(starts) == 2:
+            raise OSError("the backfill was stopped")
+        return stock.stream_inventory(lines, sink, NOW)
+
+    with pytest.raises(OSError):
+        backfill(job, feeder.landing, ["order_items"], feeder.sink)
+    state = backfill(job, feeder.landing, ["order_items"], feeder.sink, batches=1)
+    feeder.assert_matches(state["inventory"], "stream_inventory")
+
+
+def test_a_checkpoint_behind_the_tables_stops_the_stream(feeder):
+    feeder.sink.commit("job", lambda tables, batch: {}, None, batch_id=5)
+    with pytest.raises(RuntimeError, match="behind the tables"):
+        feeder.sink.commit("job", lambda tables, batch: {}, None, batch_id=0)

@@ -9,7 +9,7 @@ from tests.shops import NOW
 from tillworks import open_dataset
 from tillworks.analytics.revenue import category_summary
 from tillworks.operators.inserts import INDEPENDENT_INSERTS
-from tillworks.operators.requests import QUARANTINE_TABLE
+from tillworks.operators.requests import OUTCOMES_TABLE, QUARANTINE_TABLE
 from tillworks.plans import summaries, writes
 from tillworks.schema import ENTITIES
 from tillworks.sources.landing import read_requests
@@ -43,7 +43,10 @@ def one_at_a_time(dataset, requests, verb, *entities):
 def test_deletes_leave_the_tables_that_single_deletes_would(dataset, requests, output, names):
     wanted, outcomes = one_at_a_time(dataset, requests, "delete", *names)
     assert ("deleted", None) in outcomes.values()
-    assert contents(writes.delete_requested(dataset, requests, output, *names), ENTITIES) == wanted
+    published = writes.delete_requested(dataset, requests, output, *names)
+    assert contents(published, ENTITIES) == wanted
+    recorded = dict(tuples(published[OUTCOMES_TABLE].select("request_id", "outcome")))
+    assert recorded == {number: outcome for number, (outcome, _) in outcomes.items()}
 
 
 def test_appending_stores_typed_rows_and_quarantines_the_rest(dataset, requests, output):

@@ -10,29 +10,30 @@ from pyspark.sql import functions as F
 from tillworks.functions.clock import month_label, seconds_between, utc_month
 from tillworks.functions.numbers import money_sum
 from tillworks.functions.text import declared_spelling, is_one_of
+from tillworks.operators.children import with_parent
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.schema import PAYMENT_METHODS, Tables
-from tillworks.sources.dataset import Dataset, columns_of
+from tillworks.sources.dataset import columns_of
 
 
 def _ended_as(status: str) -> Column:
-    return is_one_of("attempt.payment_status", [status])
+    return is_one_of("payment_status", [status])
 
 
-def payment_method_outcomes(dataset: Dataset) -> DataFrame:
+def payment_method_outcomes(tables: Tables) -> DataFrame:
     """Payment attempts by the order's month and the method, with how they ended."""
-    method = declared_spelling("attempt.payment_method", PAYMENT_METHODS)
+    columns = ["payment_method", "payment_status", "amount"]
+    method = declared_spelling("payment_method", PAYMENT_METHODS)
     return (
-        dataset.with_list("payments", "payment_method", "payment_status", "amount")
-        .select(utc_month("order_date").alias("year_month"), F.explode("payments").alias("attempt"))
-        .where("attempt IS NOT NULL")
+        with_parent(tables, "payments", columns, "order_date")
+        .withColumn("year_month", utc_month("order_date"))
         .groupBy("year_month", F.coalesce(method, F.lit("other")).alias("payment_method"))
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(_ended_as("SUCCESS")).alias("succeeded"),
             F.count_if(_ended_as("FAILED")).alias("failed"),
             F.count_if(_ended_as("REFUNDED")).alias("refunded"),
-            money_sum(F.when(_ended_as("SUCCESS"), F.col("attempt.amount"))).alias("collected"),
+            money_sum(F.when(_ended_as("SUCCESS"), F.col("amount"))).alias("collected"),
         )
         .withColumn("year_month", month_label("year_month"))
     )

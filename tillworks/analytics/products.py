@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import month_label, utc_month
 from tillworks.functions.numbers import money, money_sum, or_zero
+from tillworks.operators.children import first_where, summarize_children
 from tillworks.operators.ordering import in_order
 from tillworks.operators.sales import (
     count_events,
@@ -19,7 +20,6 @@ from tillworks.operators.sales import (
 )
 from tillworks.operators.stock import available
 from tillworks.schema import Tables
-from tillworks.sources.dataset import Dataset
 
 
 def top_products_per_category(tables: Tables, places: int = 5) -> DataFrame:
@@ -67,17 +67,17 @@ def product_abc_classes(tables: Tables, a_percent: int = 80, b_percent: int = 95
     )
 
 
-def product_catalog(dataset: Dataset) -> DataFrame:
+def product_catalog(tables: Tables) -> DataFrame:
     """One wide row per product: its category, main image, stock, sales, views and reviews."""
-    main_image = F.get(F.filter("images", lambda image: image.is_primary), 0).image_url
-    views = count_events(dataset["product_views"], "view_id", "product_id", "views")
-    reviews = dataset["reviews"].groupBy("product_id").agg(F.count("*").alias("reviews_count"))
+    main_image = first_where(lambda image: image.is_primary)
+    views = count_events(tables["product_views"], "view_id", "product_id", "views")
+    reviews = tables["reviews"].groupBy("product_id").agg(F.count("*").alias("reviews_count"))
     return (
-        dataset.with_list("product_images", "image_url", "is_primary")
-        .select("product_id", "product_name", "price", "category_id", main_image.alias("image_url"))
-        .join(dataset["categories"], "category_id", "left")
-        .join(dataset["inventory"], "product_id", "left")
-        .join(units_by_product(sold_lines(dataset), "units_sold"), "product_id", "left")
+        summarize_children(tables, "product_images", ["image_url", "is_primary"], main=main_image)
+        .select("product_id", "product_name", "price", "category_id", "main.image_url")
+        .join(tables["categories"], "category_id", "left")
+        .join(tables["inventory"], "product_id", "left")
+        .join(units_by_product(sold_lines(tables), "units_sold"), "product_id", "left")
         .join(views, "product_id", "left")
         .join(reviews, "product_id", "left")
         .select(

@@ -15,7 +15,7 @@ from tillworks.schema import Tables
 HLL_PRECISION = 14
 
 # A quantile's position is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 # With this many counters, a text's count is off by at most about 0.02% of all rows.
 TEXTS_TRACKED = 10_000

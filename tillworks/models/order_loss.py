@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import is_one_of
+from tillworks.operators.children import first_where, summarize_children
 from tillworks.schema import PAYMENT_METHODS, Tables
-from tillworks.sources.dataset import Dataset
 
 LOST_STATUSES = ("Cancelled", "Refunded")
 NOT_FEATURES = ("order_id", "order_date", "lost")
@@ -30,18 +30,19 @@ def _flag(condition: Column) -> Column:
     return condition.eqNullSafe(True).cast("double")
 
 
-def order_features(dataset: Dataset) -> DataFrame:
+def order_features(tables: Tables) -> DataFrame:
     """The features of each dated order, and `lost`, which is null while the order is still open."""
     lines = (
-        dataset["order_items"]
+        tables["order_items"]
         .groupBy("order_id")
         .agg(F.count("*").alias("lines"), F.max("unit_price").alias("dearest"))
     )
     lost = F.when(is_one_of("status", LOST_STATUSES), True)
+    first = first_where(lambda payment: F.lit(True))
     return (
-        dataset.with_list("payments", "payment_method")
+        summarize_children(tables, "payments", ["payment_method"], first_payment=first)
         .where("order_date IS NOT NULL")
-        .withColumn("method", F.get("payments.payment_method", 0))
+        .withColumn("method", F.col("first_payment.payment_method"))
         .join(lines, "order_id", "left")
         .select(
             "order_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import folded
 from tillworks.operators.joins import splittable_join, union_all
+from tillworks.operators.ordering import assign_keys
 from tillworks.operators.requests import DUPLICATE, is_open, settle
 from tillworks.sources.scratch import materialize
 
@@ -82,8 +83,9 @@ def _winners_at_front(pending: DataFrame, size: int) -> DataFrame:
                     held_until.update(dict.fromkeys(values, claim.died))
             yield batch[wins]
 
-    front = pending.orderBy("request_id").limit(size).coalesce(1).sortWithinPartitions("request_id")
-    return front.mapInPandas(one_by_one, pending.schema)
+    front = assign_keys(pending, "place", ["request_id"]).where(F.col("place") <= size)
+    in_turn = front.drop("place").repartition(1).sortWithinPartitions("request_id")
+    return in_turn.mapInPandas(one_by_one, pending.schema)
 
 
 def _covered(claims: DataFrame, winners: DataFrame, kind: str) -> DataFrame:

@@ -6,46 +6,50 @@ when they are few, filters the large tables without shuffling them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.rules import any_of
-from tillworks.operators.joins import union_all
+from tillworks.operators.joins import splittable_join, union_all
+from tillworks.operators.requests import (
+    DELETED,
+    MISSING,
+    REFUSED,
+    Applied,
+    accepted,
+    select_requests,
+    settle,
+)
 from tillworks.schema import ENTITIES, Entity, OnDelete, Tables
-from tillworks.sources.changes import Changes
+from tillworks.session import concurrently
+from tillworks.sources.changes import Change, Changes
 from tillworks.sources.scratch import materialize
 
+EFFECTS_TABLE = "delete_effects"
+
 # Table name -> a DataFrame with the table's primary key as a column.
 Keys = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class Deletion:
-    """The changed tables, and one distinct row per effect on a row.
+    """The changed tables, and one row per effect on a row.
 
-    `effects` has table_name, row_key, effect (`deleted`, `refused` or `<column>_nulled`) and
-    cause_key, the key of the deleted parent, or the row's own if it was named directly.
+    `effects` has table_name, row_key, effect (`deleted` or `<column>_nulled`) and cause_key,
+    the key of the deleted parent, or the row's own if it was named directly.
     """
 
     changes: Changes
     effects: DataFrame
 
 
-def requested_deletes(requests: DataFrame, *names: str) -> dict[str, DataFrame]:
-    """The keys that queued requests ask to delete from each of the named tables."""
-    deletes = requests.where(F.col("verb") == "delete")
-    return {
-        name: deletes.where(F.col("entity") == name).select(ENTITIES[name].key).distinct()
-        for name in names
-    }
-
-
-def _existing(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+def existing_keys(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+    """Those of the keys, each once, that the table has."""
     key = ENTITIES[name].key
-    return keys.select(key).distinct().join(tables[name].select(key), key, "left_semi")
+    return tables[name].select(key).join(keys.select(key).distinct(), key, "left_semi")
 
 
 def _holders(name: str) -> list[str]:
@@ -56,7 +60,7 @@ def _holders(name: str) -> list[str]:
 def delete_restrict(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
     """The existing keys that can't be deleted, with the number of rows per table that hold them."""
     key, holders = ENTITIES[name].key, _holders(name)
-    held = _existing(tables, name, keys)
+    held = existing_keys(tables, name, keys)
     for child in holders:
         held = held.join(tables[child].groupBy(key).agg(F.count("*").alias(child)), key, "left")
     return held.where(any_of(F.isnotnull(child) for child in holders)).fillna(0)
@@ -109,22 +113,19 @@ def delete_set_null(rows: DataFrame, name: str, doomed: Keys) -> DataFrame:
 
 
 def _effect(name: str, effect: str, cause: str) -> Column:
-    return F.struct(
-        F.lit(name).alias("table_name"),
-        F.col(ENTITIES[name].key).alias("row_key"),
-        F.lit(effect).alias("effect"),
-        F.col(cause).alias("cause_key"),
-    )
+    row = f"'{name}' AS table_name, {ENTITIES[name].key} AS row_key"
+    return F.expr(f"({row}, '{effect}' AS effect, {cause} AS cause_key)")
 
 
 def _effects(rows: DataFrame, name: str, causes: Keys, blanked: Keys) -> DataFrame:
     is_deleted = any_of(map(_is_hit, causes))
-    effects = [F.when(_is_hit(column), _effect(name, "deleted", column)) for column in causes]
+    effects = [F.when(_is_hit(column), _effect(name, DELETED, column)) for column in causes]
     effects += [
         F.when(_is_hit(column) & ~is_deleted, _effect(name, f"{column}_nulled", column))
         for column in blanked
     ]
-    marked = _mark(rows, {**causes, **blanked})
+    reasons = {**causes, **blanked}
+    marked = _mark(rows, reasons).where(any_of(map(_is_hit, reasons)))
     return marked.select(F.inline(F.array(*effects))).where("row_key IS NOT NULL")
 
 
@@ -141,22 +142,39 @@ def propagate_deletes(tables: Tables, named: Keys) -> Deletion:
                 kept = kept.join(keys, column, "left_anti")
             changes[name] = delete_set_null(kept.select(rows.columns), name, doomed)
             effects.append(_effects(rows, name, causes, blanked))
-    return Deletion(changes, union_all(effects).distinct())
-
+    return Deletion(changes, union_all(effects))
 
-def delete_unheld(tables: Tables, keys: Keys) -> Deletion:
-    """Delete the named rows that exist, refusing those that another table holds.
 
-    Each row is decided alone. Deleting order lines never gives stock back.
+def _judge_deletes(tables: Tables, requests: DataFrame, name: str) -> DataFrame:
+    """Settle the deletes from one table. Of several for one row, the first is what deletes it."""
+    key = ENTITIES[name].key
+    deletes = select_requests(requests, "delete", name)
+    rows = deletes.groupBy(key).agg(F.min("request_id").alias("first"))
+    rows = rows.join(tables[name].select(key), key)
+    is_held = F.lit(False)
+    if _holders(name):
+        held = delete_restrict(tables, name, deletes).select(key, F.lit(True).alias("held"))
+        rows, is_held = rows.join(held, key, "left"), F.col("held")
+    judged = settle(splittable_join(deletes, rows, key, "left"), REFUSED, is_held)
+    judged = settle(settle(judged, DELETED, F.expr("request_id = first")), MISSING)
+    return materialize(judged.select(deletes.columns))
+
+
+def delete_requested(tables: Tables, requests: DataFrame, names: Sequence[str]) -> Applied:
+    """Run the queued deletes from the named tables, and list what they did in `EFFECTS_TABLE`.
+
+    Each is decided alone, against the tables as they are given. A row that another table holds is
+    refused. Deleting order lines never gives stock back.
     """
+    spark = requests.sparkSession
+    judged = concurrently(spark, lambda name: _judge_deletes(tables, requests, name), names)
     named, refusals = {}, []
-    for name, wanted in keys.items():
+    for name, deletes in zip(names, judged):
         key = ENTITIES[name].key
-        free = _existing(tables, name, wanted)
+        named[name] = accepted(deletes).select(key)
         if _holders(name):
-            held = materialize(delete_restrict(tables, name, wanted))
-            free = free.join(held, key, "left_anti")
-            refusals.append(held.select(F.inline(F.array(_effect(name, "refused", key)))))
-        named[name] = materialize(free)
+            refused = deletes.where(F.col("outcome") == REFUSED)
+            refusals.append(refused.select(F.inline(F.array(_effect(name, REFUSED, key)))))
     deletion = propagate_deletes(tables, named)
-    return Deletion(deletion.changes, union_all([deletion.effects, *refusals]))
+    effects = union_all([deletion.effects, *refusals]).distinct()
+    return Applied(union_all(judged), {**deletion.changes, EFFECTS_TABLE: Change(effects)})

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import or_zero
-from tillworks.operators.joins import splittable_join
+from tillworks.operators.joins import splittable_join, spread
 from tillworks.sources.scratch import materialize
 
 # How many recent PageRank steps are mixed to find where the next one starts.
 HISTORY = 8
 
+# The links of a source are kept in pieces of about this many, so that a hub spans several tasks.
+PIECE = 50_000
+
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
@@ -60,8 +63,11 @@ def _walk(state: DataFrame, shares: DataFrame, weights: np.ndarray, jump: float)
     """Take one step from a mix of each vertex's recent `scores`, and record it and its `moves`."""
     mixed = F.zip_with("scores", F.lit(weights), lambda score, weight: or_zero(score * weight))
     starts = state.withColumn("start", F.aggregate(mixed, F.lit(0.0), lambda total, it: total + it))
+    sources = starts.where("pieces > 0").selectExpr(
+        "vertex AS source", "explode(sequence(0, pieces - 1)) AS piece", "start"
+    )
     inflows = (
-        shares.join(starts.selectExpr("vertex AS source", "start"), "source")
+        shares.join(sources, ["source", "piece"])
         .groupBy(F.col("target").alias("vertex"))
         .agg(F.expr("sum(share * start) AS inflow"))
     )
@@ -70,7 +76,7 @@ def _walk(state: DataFrame, shares: DataFrame, weights: np.ndarray, jump: float)
         .withColumn("score", or_zero("inflow") + jump)
         .selectExpr(
             "vertex",
-            "has_links",
+            "pieces",
             f"slice(array_prepend(scores, score), 1, {HISTORY}) AS scores",
             f"slice(array_prepend(moves, score - start), 1, {HISTORY}) AS moves",
         )
@@ -85,45 +91,59 @@ def _calmest_mix(products: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def page_rank(
-    vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
-) -> DataFrame:
-    """The stationary PageRank `score` of each `vertex`, over links (source, target, weight).
-
-    A walker follows a link with probability `damping`, and jumps to any vertex otherwise or if
-    there is no link. Steps go on until no score moves by more than `tolerance` of itself.
+def _converge(state: DataFrame, shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Walk until no score moves by more than `tolerance` of itself. Scores have a mean of 1.
 
     Each step starts from the mix of the last few that cancels their moves best (Anderson
     acceleration), which saves most of the passes over the links. Should that fall behind the pace
     that plain steps guarantee, plain steps are taken until it has caught up.
     """
-    vertex_count = vertices.count()
-    if not vertex_count:
-        return vertices.withColumn("score", F.lit(0.0))
-    links = materialize(links)
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total") * damping).alias("share")
-    shares = materialize(splittable_join(links, totals, "source").select("source", "target", share))
-
-    # Scores are scaled to a mean of 1. The jumps give back what doesn't flow along links.
-    state = vertices.join(totals.toDF("vertex", "total"), "vertex", "left").selectExpr(
-        "vertex", "total IS NOT NULL AS has_links", "array(1D) AS scores", "array(0D) AS moves"
-    )
-    weights, products = np.ones(1), np.zeros((0, 0))
-    linked = np.array([float(totals.count())])
+    # What flows along links in a step. The jumps give back the rest.
+    flow = f"coalesce(avg(IF(pieces > 0, scores[0], 0)), 0) * {damping}D"
+    flows, weights, products = np.array([state.selectExpr(flow).first()[0]]), np.ones(1), np.eye(0)
     for step in count(1):
-        jump = 1 - damping * float(weights @ linked[: len(weights)]) / vertex_count
+        jump = 1 - float(weights @ flows[: len(weights)])
         state = materialize(_walk(state, shares, weights, jump))
-        worst, moved, newly_linked, *newest = state.selectExpr(
-            "max(abs(try_divide(moves[0], scores[0])))",
+        worst, moved, newest_flow, *newest_products = state.selectExpr(
+            "coalesce(max(abs(try_divide(moves[0], scores[0]))), 0)",
             "avg(abs(moves[0]))",
-            "sum(IF(has_links, scores[0], 0))",
+            flow,
             *(f"sum(moves[0] * get(moves, {age}))" for age in range(HISTORY)),
         ).first()
         if worst <= tolerance:
-            return state.select("vertex", (F.col("scores")[0] / vertex_count).alias("score"))
+            return state.selectExpr("vertex", "scores[0] AS score")
         kept = min(step, HISTORY)
-        linked = np.insert(linked, 0, newly_linked)[:kept]
+        flows = np.insert(flows, 0, newest_flow)[:kept]
         products = np.pad(products, (1, 0))[:kept, :kept]
-        products[0, :] = products[:, 0] = newest[:kept]
+        products[0, :] = products[:, 0] = newest_products[:kept]
         weights = _calmest_mix(products) if moved <= 2 * damping ** (step / 2) else np.ones(1)
+
+
+def page_rank(
+    vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+) -> DataFrame:
+    """The stationary PageRank `score` of each `vertex`, over links (source, target, weight).
+
+    A walker follows a link with probability `damping`, and jumps to any vertex otherwise or if
+    there is no link. The links are partitioned once, and each step sends the scores to them. A lost
+    part of that cache is rebuilt from the stored links.
+    """
+    links = materialize(links)
+    pieces = F.ceil(F.count("*") / PIECE).cast("int").alias("pieces")
+    sources = materialize(links.groupBy("source").agg(F.sum("weight").alias("total"), pieces))
+    shares = links.join(sources, "source").select(
+        "source",
+        F.pmod(F.hash("target"), "pieces").alias("piece"),
+        "target",
+        (F.col("weight") / F.col("total") * damping).alias("share"),
+    )
+    shares = spread(shares, "source", "piece", most=links.count() // PIECE + 1)
+    shares = shares.sortWithinPartitions("source", "piece").cache()
+    state = vertices.join(sources, F.expr("vertex = source"), "left").selectExpr(
+        "vertex", "pieces", "array(1D) AS scores", "array(0D) AS moves"
+    )
+    try:
+        scores = _converge(state, shares, damping, tolerance)
+    finally:
+        shares.unpersist()
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

@@ -36,12 +36,14 @@ def splittable_join(
     return joined.drop("_derived", *theirs.values())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for rows that are about to be multiplied.
+def spread(rows: DataFrame, *keys: str, most: int | None = None) -> DataFrame:
+    """Hash rows over all shuffle partitions, or over `most` of them, and keep it at that.
 
-    Adaptive execution sizes tasks by the bytes that they read, and would give these to too few.
+    Adaptive execution sizes tasks by the bytes that they read, which gives too few of them for rows
+    that are about to be multiplied or worked on many times.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, most or partitions), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.rules import as_declared
-from tillworks.operators.deletes import delete_restrict, delete_unheld
+from tillworks.operators.deletes import delete_restrict, existing_keys, propagate_deletes
 from tillworks.operators.joins import union_all
 from tillworks.operators.ordering import assign_keys, next_key
 from tillworks.operators.rows import apply_defaults, apply_updates
@@ -134,4 +134,4 @@ def delete_rows(tables: Tables, name: str, keys: DataFrame) -> Changes:
     key = ENTITIES[name].key
     held = delete_restrict(tables, name, keys)
     _require_none(held.select(*checks.finding(name, "restrict", key)))
-    return delete_unheld(tables, {name: keys}).changes
+    return propagate_deletes(tables, {name: materialize(existing_keys(tables, name, keys))}).changes

@@ -15,7 +15,7 @@ from tillworks.quality.quarantine import ACCEPTED, VERDICTS, judge_rows
 from tillworks.reports.views import register_views
 from tillworks.schema import ENTITIES, LOGS, Entity, generations
 from tillworks.session import concurrently
-from tillworks.sources.dataset import Dataset, Draft, empty_dataset, no_rows, open_dataset, publish
+from tillworks.sources.dataset import Dataset, Draft, empty_dataset, no_rows, open_landing, publish
 from tillworks.sources.layout import LOOKUP_LAYOUTS, SLICE, Layout
 
 BROKEN_RULES = "broken_rules"
@@ -38,7 +38,7 @@ def load_dataset(spark: SparkSession, source: str, output: str, as_of: datetime
     Copies of a log row are stored once. Nothing else is dropped or repaired: what is wrong with the
     loaded rows is listed in the table `broken_rules`.
     """
-    landed = open_dataset(spark, source)
+    landed = open_landing(spark, source)
     tables = {name: landed[name].distinct() if name in LOGS else landed[name] for name in ENTITIES}
     tables["inventory"] = deplete_inventory(landed["inventory"], landed["order_items"], as_of)
     draft = Draft(empty_dataset(spark), output)
@@ -54,7 +54,7 @@ def load_with_quarantine(spark: SparkSession, source: str, output: str) -> Datas
 
     Parents are loaded first, so that rejecting a row also rejects all that depends on it.
     """
-    landed = open_dataset(spark, source)
+    landed = open_landing(spark, source)
     draft = Draft(empty_dataset(spark), output)
 
     def load(entity: Entity) -> None:

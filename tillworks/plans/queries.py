@@ -44,7 +44,7 @@ def _run(
 def _delete(spark: SparkSession, data_dir: str, output: str | None, *names: str) -> DataFrame:
     dataset, requests = open_dataset(spark, data_dir), read_requests(spark, data_dir)
     published = writes.delete_requested(dataset, requests, or_new_folder(spark, output), *names)
-    return published[writes.DELETE_EFFECTS]
+    return published[deletes.EFFECTS_TABLE]
 
 
 def load_dataset(
@@ -283,6 +283,6 @@ def delete_set_null(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def blocked_product_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products queued for deletion that lines hold, with the numbers of those lines."""
-    keys = deletes.requested_deletes(read_requests(spark, data_dir), "products")["products"]
+    keys = read_requests(spark, data_dir).where("verb = 'delete' AND entity = 'products'")
     held = deletes.delete_restrict(open_dataset(spark, data_dir), "products", keys)
     return held.selectExpr("product_id", "cart_items AS cart_lines", "order_items AS order_lines")

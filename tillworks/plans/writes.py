@@ -15,16 +15,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillworks.operators import checkout, inserts, updates
-from tillworks.operators.deletes import delete_unheld, requested_deletes
+from tillworks.operators import checkout, deletes, inserts, updates
 from tillworks.operators.requests import Applied, unhandled
 from tillworks.operators.statements import insert_select
 from tillworks.replay.queue import replay
-from tillworks.sources.changes import Change
 from tillworks.sources.dataset import Dataset, publish
 
-DELETE_EFFECTS = "delete_effects"
-
 PRODUCTS_WITHOUT_INVENTORY = """
     SELECT product_id FROM {products} LEFT ANTI JOIN {inventory} USING (product_id)
 """
@@ -94,8 +90,8 @@ def delete_requested(dataset: Dataset, requests: DataFrame, output: str, *names:
 
     The affected tables are rewritten, so that the new version's files hold no deleted row.
     """
-    deletion = delete_unheld(dataset, requested_deletes(unhandled(dataset, requests), *names))
-    return publish(dataset, output, {**deletion.changes, DELETE_EFFECTS: Change(deletion.effects)})
+    applied = deletes.delete_requested(dataset, unhandled(dataset, requests), names)
+    return publish(dataset, output, applied.with_ledger())
 
 
 def insert_missing_inventory(dataset: Dataset, as_of: datetime, output: str) -> Dataset:

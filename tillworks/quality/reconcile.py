@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import money, or_zero
 from tillworks.functions.text import is_one_of
+from tillworks.operators.children import count_where, money_total, summarize_children
 from tillworks.schema import Tables
-from tillworks.sources.dataset import Dataset
+
+
+def _is_in(*statuses: str) -> Column:
+    return is_one_of("status", statuses)
+
+
+def _succeeded(payment: Column) -> Column:
+    return is_one_of(payment.payment_status, ["SUCCESS"])
 
 
 def reconcile_order_totals(tables: Tables) -> DataFrame:
@@ -40,15 +46,18 @@ def reconcile_order_totals(tables: Tables) -> DataFrame:
     )
 
 
-def reconcile_payments(dataset: Dataset) -> DataFrame:
+def reconcile_payments(tables: Tables) -> DataFrame:
     """Closed orders whose successful payments don't add up to what is due.
 
     A delivered order owes its total plus shipping; a cancelled or refunded one owes nothing.
     """
     charged = F.col("total_amount") + or_zero("shipping_amount")
-    successes = F.filter("payments", lambda it: is_one_of(it.payment_status, ["SUCCESS"]))
-    paid = F.aggregate(
-        "successes", money(F.lit(0)), lambda total, attempt: money(total + or_zero(attempt.amount))
+    orders = summarize_children(
+        tables,
+        "payments",
+        ["payment_status", "amount"],
+        paid=money_total(lambda payment: F.when(_succeeded(payment), payment.amount)),
+        successful_payments=count_where(_succeeded),
     )
     finding = (
         F.when(F.col("paid") > F.col("due"), "overpaid")
@@ -56,47 +65,38 @@ def reconcile_payments(dataset: Dataset) -> DataFrame:
         .otherwise("underpaid")
     )
     return (
-        dataset.with_list("payments", "payment_status", "amount")
-        .where(is_one_of("status", ("Delivered", "Cancelled", "Refunded")))
-        .withColumn("successes", successes)
+        orders.where(_is_in("Delivered", "Cancelled", "Refunded"))
         .select(
             "order_id",
-            money(F.when(is_one_of("status", ["Delivered"]), charged)).alias("due"),
-            money(paid).alias("paid"),
-            or_zero(F.array_size("successes")).cast("long").alias("successful_payments"),
+            money(F.when(_is_in("Delivered"), charged)).alias("due"),
+            money("paid").alias("paid"),
+            or_zero("successful_payments").alias("successful_payments"),
         )
         .where("paid != due")
         .withColumn("finding", finding)
     )
 
 
-def reconcile_shipments(dataset: Dataset) -> DataFrame:
+def reconcile_shipments(tables: Tables) -> DataFrame:
     """Orders whose parcels contradict their status or themselves, with the first such `finding`.
 
     A parcel's own status is free text, so only its two times are trusted.
     """
-
-    def count(test: Callable[[Column], Column]) -> Column:
-        return or_zero(F.array_size(F.filter("shipments", test))).cast("long")
-
-    def is_in(*statuses: str) -> Column:
-        return is_one_of("status", statuses)
-
     counts = {
-        "parcels": count(lambda parcel: parcel.isNotNull()),
-        "shipped": count(lambda parcel: parcel.shipped_at.isNotNull()),
-        "delivered": count(lambda parcel: parcel.delivered_at.isNotNull()),
+        "parcels": count_where(lambda parcel: parcel.isNotNull()),
+        "shipped": count_where(lambda parcel: parcel.shipped_at.isNotNull()),
+        "delivered": count_where(lambda parcel: parcel.delivered_at.isNotNull()),
+        "backwards": count_where(lambda parcel: parcel.delivered_at < parcel.shipped_at),
     }
-    backwards = count(lambda parcel: parcel.delivered_at < parcel.shipped_at)
     finding = (
-        F.when(backwards > 0, "delivered_before_shipped")
-        .when(is_in("Pending", "Cancelled") & F.expr("shipped > 0"), "shipped_unexpectedly")
-        .when(is_in("Shipped", "Delivered") & F.expr("shipped = 0"), "never_shipped")
-        .when(is_in("Delivered") & F.expr("delivered < parcels"), "delivery_unconfirmed")
+        F.when(F.expr("backwards > 0"), "delivered_before_shipped")
+        .when(_is_in("Pending", "Cancelled") & F.expr("shipped > 0"), "shipped_unexpectedly")
+        .when(_is_in("Shipped", "Delivered") & F.expr("shipped = 0"), "never_shipped")
+        .when(_is_in("Delivered") & F.expr("delivered < parcels"), "delivery_unconfirmed")
     )
     return (
-        dataset.with_list("shipments", "shipped_at", "delivered_at")
-        .withColumns(counts)
-        .select("order_id", *counts, finding.alias("finding"))
+        summarize_children(tables, "shipments", ["shipped_at", "delivered_at"], **counts)
+        .fillna(0, list(counts))
+        .select("order_id", "parcels", "shipped", "delivered", finding.alias("finding"))
         .where("finding IS NOT NULL")
     )

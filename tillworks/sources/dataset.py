@@ -21,7 +21,7 @@ from tillworks.schema import ENTITIES, Tables
 from tillworks.session import concurrently
 from tillworks.sources.changes import Change, Changes
 from tillworks.sources.files import Folder
-from tillworks.sources.landing import LISTS, element_schema, load_table, read_with_list
+from tillworks.sources.landing import load_table
 from tillworks.sources.layout import SLICE, Layout
 
 # A table that has had this many keyed changes is rewritten whole, to keep its reads cheap.
@@ -123,18 +123,6 @@ class Dataset(Mapping[str, DataFrame]):
             )
         return self._scans[name]
 
-    def with_list(self, child: str, *columns: str) -> DataFrame:
-        """The parent of images, payments or shipments, with some columns of those as its list.
-
-        Landed rows have that shape already. Stored tables are joined, with each list in key order.
-        """
-        parent, column = LISTS[child]
-        if not {parent, child} & self.manifest.tables.keys():
-            return read_with_list(self.spark, self.manifest.landing, child, columns)
-        elements = F.sort_array(F.collect_list(F.struct(element_schema(child, columns).names)))
-        lists = self[child].groupBy(ENTITIES[parent].key).agg(elements.alias(column))
-        return self[parent].join(lists, ENTITIES[parent].key, "left")
-
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped jobs, for a retention job to remove."""
         used = {
@@ -146,9 +134,16 @@ class Dataset(Mapping[str, DataFrame]):
         return [path for path in found if not any(live.startswith(path) for live in used)]
 
 
+def is_landed(tables: Tables, *names: str) -> bool:
+    """Whether the named entities are still read from a landing copy."""
+    if not isinstance(tables, Dataset) or tables.manifest.landing is None:
+        return False
+    return tables.manifest.tables.keys().isdisjoint(names)
+
+
 def columns_of(tables: Tables, name: str, *columns: str) -> DataFrame:
     """Some columns of a table. Unlike `select`, this also narrows the scan of a landed list."""
-    if isinstance(tables, Dataset) and name in tables and name not in tables.manifest.tables:
+    if is_landed(tables, name):
         return load_table(tables.spark, tables.manifest.landing, name, columns)
     return tables[name].selectExpr(*columns)
 
@@ -165,10 +160,16 @@ def find_dataset(spark: SparkSession, path: str) -> Dataset | None:
     return Dataset(spark, folder.uri, manifest) if manifest else None
 
 
+def open_landing(spark: SparkSession, path: str) -> Dataset:
+    """The fifteen entities of a landing copy."""
+    uri = Folder(spark, path).uri
+    return Dataset(spark, uri, Manifest(landing=uri))
+
+
 def open_dataset(spark: SparkSession, path: str) -> Dataset:
     """The newest version published at a path, or else the landing copy that lies there."""
-    folder = Folder(spark, path)
-    return Dataset(spark, folder.uri, Manifest.newest(folder) or Manifest(landing=folder.uri))
+    published = find_dataset(spark, path)
+    return open_landing(spark, path) if published is None else published
 
 
 class Draft:

@@ -38,14 +38,19 @@ class Folder:
 
     def write_new(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. Raises FileExistsError if the name is taken."""
-        target, pending = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        stream = self._files.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(pending, target):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give one of the folder's entries a name that is not yet taken."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.uri}/{new_name}")
 
     def remove(self) -> None:
         """Remove the folder with all that it holds."""

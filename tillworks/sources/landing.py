@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillworks.schema import ENTITIES, REQUEST_SCHEMA
@@ -96,5 +95,4 @@ def load_table(
             .selectExpr(ENTITIES[parent].key, f"inline(array_compact({column}))")
             .selectExpr(*columns)
         )
-    schema = T.StructType([ENTITIES[name].schema[column] for column in columns])
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return read_landed(spark, folder, name).selectExpr(*columns)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.session import concurrently
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.files import Folder
 from tillworks.sources.landing import read_landed
@@ -20,7 +22,7 @@ def ascending_parts(table: DataFrame, count: int) -> list[DataFrame]:
     """Cut a table into parts of about equal size, by ascending ranges of its first column."""
     key = F.col(table.columns[0])
     shares = [part / count for part in range(1, count + 1)]
-    cuts = table.agg(F.percentile_approx(key, shares)).first()[0] or [0] * count
+    cuts = table.agg(F.percentile_approx(key, shares, accuracy=100)).first()[0] or [0] * count
     parts, rest = [], table
     for cut in cuts[:-1]:
         parts.append(rest.where(key <= cut))
@@ -28,6 +30,23 @@ def ascending_parts(table: DataFrame, count: int) -> list[DataFrame]:
     return [*parts, rest]
 
 
+def deliver(rows: DataFrame, feed: str) -> None:
+    """Add rows to a feed all at once. Streams ignore a folder whose name starts with `_`."""
+    name = f"delivery-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{feed}/_{name}")
+    Folder(rows.sparkSession, feed).rename(f"_{name}", name)
+
+
+def _undelivered(table: DataFrame, feed: str) -> DataFrame:
+    """The rows whose first column is above all that the feed has been given."""
+    spark, key = table.sparkSession, table.columns[0]
+    deliveries = Folder(spark, feed).matching("delivery-*")
+    if not deliveries:
+        return table
+    last = spark.read.schema(table.schema).parquet(*deliveries).agg(F.max(key)).first()[0]
+    return table if last is None else table.where(F.col(key) > last)
+
+
 def backfill(
     job: Callable[..., StreamingQuery],
     landing: str,
@@ -35,20 +54,20 @@ def backfill(
     sink: Sink,
     batches: int = BATCHES,
 ) -> Dataset:
-    """Feed whole landed tables to a job with a new sink, in batches, and return its tables.
+    """Feed whole landed tables to a job in batches, and return the job's tables.
 
-    The job is called with one stream per name and then the sink. It is stopped while a batch is
-    being delivered to `<sink>/feeds/<name>`, and resumed from its checkpoint afterwards. Later
-    files can go to the same folders.
+    The job is called with one stream per name and then the sink. It is resumed from its checkpoint
+    after each delivery to `<sink>/feeds/<name>`. A backfill that was stopped can be run again, and
+    goes on where its deliveries ended.
     """
     spark = sink.base.spark
     feeds = {name: f"{sink.path}/feeds/{name}" for name in names}
-    if any(Folder(spark, feed).matching("*") for feed in feeds.values()):
-        raise ValueError(f"{sink.path} has been fed before; a backfill needs a new folder")
-    parts = {name: ascending_parts(read_landed(spark, landing, name), batches) for name in names}
-    for batch in range(batches):
-        for name, feed in feeds.items():
-            parts[name][batch].write.mode("append").parquet(feed)
+    parts = [
+        ascending_parts(_undelivered(read_landed(spark, landing, name), feed), batches)
+        for name, feed in feeds.items()
+    ]
+    for batch in zip(*parts):
+        concurrently(spark, lambda delivery: deliver(*delivery), zip(batch, feeds.values()))
         streams = [read_feed(spark, feed, name) for name, feed in feeds.items()]
         job(*streams, sink).awaitTermination()
     return sink.current()

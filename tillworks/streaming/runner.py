@@ -29,8 +29,8 @@ Step = Callable[[Dataset, DataFrame], Changes]
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with a landed table's declared schema."""
-    return spark.readStream.schema(landed_schema(name)).parquet(folder)
+    """Stream the Parquet files that arrive under a folder, with a table's declared schema."""
+    return spark.readStream.schema(landed_schema(name)).parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,10 @@ class Sink:
     def commit(self, job: str, step: Step, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch and publish its changes, unless that has happened before."""
         state, checkpoint = self.current(), self._checkpoint(job)
-        if batch_id <= state.manifest.stream_positions.get(checkpoint, -1):
+        committed = state.manifest.stream_positions.get(checkpoint, -1)
+        if batch_id < committed:
+            raise RuntimeError(f"{checkpoint} is behind the tables; was it removed or restored?")
+        if batch_id == committed:
             return
         with scratch_scope(state.spark):
             draft = Draft(state, self.path)
