@@ -39,7 +39,8 @@ def session_with(spark, settings):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", QUICK_START)
+    # Some tests make stages fail on purpose, more often than a real cluster would.
+    session = build_session("local[*]", QUICK_START | {"spark.stage.maxConsecutiveAttempts": "50"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
