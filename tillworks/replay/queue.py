@@ -57,9 +57,10 @@ from tillworks.replay.lifetimes import (
     until_deleted,
     until_owner_dies,
 )
-from tillworks.replay.trade import Trade, settle_trade
+from tillworks.replay.trade import Trade, TradeSolver
 from tillworks.schema import AMOUNT, ENTITIES, REQUEST_SCHEMA, Tables
 from tillworks.session import concurrently
+from tillworks.sources.changes import Changes
 from tillworks.sources.scratch import materialize
 
 UNSUPPORTED = "unsupported"
@@ -91,30 +92,25 @@ class _Replay:
         self.grown: dict[str, DataFrame] = {}
 
     def run(self) -> Applied:
-        self._side_by_side(self._accounts, self._catalog, self._read_lines)
+        _, solver = self._side_by_side(self._accounts, self._catalog)
         calls = select_requests(self.requests, "checkout")
-        trade = settle_trade(self.tables, calls, self.inserts, self.deletes, self.lifetimes)
+        trade = solver.settle(calls, self.lifetimes)
         self.lifetimes.update(shop_orders=trade.orders, products=trade.products)
-        self._side_by_side(
+        levels, new_lines, *_ = self._side_by_side(
+            self._inventory,
+            lambda: self._order_items(trade),
             lambda: self._orders(calls, trade),
             lambda: self._cart_items(trade),
-            lambda: self._inventory(self._order_items(trade)),
             lambda: self._insert("payments"),
             lambda: self._insert("reviews"),
             self._update_products,
             self._settle_deletes,
         )
-        dead = {name: the_dead(self.lifetimes[name]).drop("died") for name in DELETABLE}
-        deletion = propagate_deletes(ChainMap(self.grown, self.tables), dead)
-        shown = [*REQUEST_SCHEMA.names, "outcome", "new_key"]
-        outcomes = union_all(
-            part.select([column for column in shown if column in part.columns])
-            for part in (*self.settled, self._unsupported())
-        )
-        return Applied(materialize(outcomes), {**self.grown, **deletion.changes})
+        self.grown["inventory"] = _deplete_since_set(levels, new_lines, self.as_of)
+        return Applied(*self._side_by_side(self._outcomes, self._after_deletes))
 
-    def _side_by_side(self, *steps: Callable[[], object]) -> None:
-        concurrently(self.requests.sparkSession, lambda step: step(), steps)
+    def _side_by_side(self, *steps: Callable[[], object]) -> list:
+        return concurrently(self.requests.sparkSession, lambda step: step(), steps)
 
     def _with_parents(self, name: str) -> DataFrame:
         """The inserts into a table, with those whose parents don't exist at the time settled."""
@@ -150,15 +146,14 @@ class _Replay:
         carts = until_owner_dies(carts, users).groupBy("cart_id", "born")
         self.lifetimes["carts"] = materialize(carts.agg(F.min("died").alias("died")))
 
-    def _catalog(self) -> None:
+    def _catalog(self) -> TradeSolver:
         categories = births(self.tables, "categories", None)
         categories = until_deleted(categories, deletes_of(self.deletes, "categories"))
         self.lifetimes["categories"] = materialize(categories)
         self.inserts["products"] = self._insert("products")
-
-    def _read_lines(self) -> None:
         for name in ("cart_items", "order_items"):
             self.inserts[name] = materialize(read_inserts(self.requests, name, self.as_of))
+        return TradeSolver(self.tables, self.inserts, self.deletes)
 
     def _orders(self, calls: DataFrame, trade: Trade) -> None:
         outcomes = trade.calls.select("request_id", "outcome", "new_key")
@@ -203,7 +198,8 @@ class _Replay:
         lines = settle(assign_keys(lines, "new_key", order, start, is_open()), INSERTED)
         return accepted(self._record_inserts("order_items", lines))
 
-    def _inventory(self, lines: DataFrame) -> None:
+    def _inventory(self) -> DataFrame:
+        """The inventory after its inserts and updates, with when each row and level was set."""
         stored = self.tables["inventory"]
         inserts = materialize(self._with_parents("inventory"))
         inserts = materialize(settle(reject_repeats(inserts, stored, ["product_id"]), INSERTED))
@@ -215,8 +211,7 @@ class _Replay:
             .withColumn("died", or_never("died"))
         )
         updates = require_row(read_updates(self.requests, "inventory"), rows, MISSING)
-        rows = materialize(self._update("inventory", rows, settle(updates, UPDATED)))
-        self.grown["inventory"] = _deplete_since_set(rows, lines, self.as_of).select(stored.columns)
+        return materialize(self._update("inventory", rows, settle(updates, UPDATED)))
 
     def _settle_deletes(self) -> None:
         for name in DELETABLE:
@@ -233,6 +228,20 @@ class _Replay:
         others = self.requests.where(~any_of([verb == "checkout", *known])).distinct()
         return others.withColumn("outcome", F.lit(UNSUPPORTED))
 
+    def _outcomes(self) -> DataFrame:
+        shown = [*REQUEST_SCHEMA.names, "outcome", "new_key"]
+        parts = [
+            part.selectExpr([column for column in shown if column in part.columns])
+            for part in (*self.settled, self._unsupported())
+        ]
+        return materialize(union_all(parts))
+
+    def _after_deletes(self) -> Changes:
+        dead = {name: the_dead(self.lifetimes[name]).drop("died") for name in DELETABLE}
+        stored = concurrently(self.requests.sparkSession, materialize, dead.values())
+        deletion = propagate_deletes(ChainMap(self.grown, self.tables), dict(zip(dead, stored)))
+        return {**self.grown, **deletion.changes}
+
 
 def _deplete_since_set(rows: DataFrame, lines: DataFrame, as_of: datetime | None) -> DataFrame:
     """Take out of each stock level the lines that came after it was last set."""
@@ -246,8 +255,8 @@ def _deplete_since_set(rows: DataFrame, lines: DataFrame, as_of: datetime | None
         rows = rows.join(demand(later, ["product_id"], ["new_key"]), "product_id", "left")
         rows = rows.withColumn(level, level_after(level)).drop("units", "peak")
     sold = lines.select("product_id", instant(as_of).alias("sold_at")).distinct()
-    stamped = rows.join(sold, "product_id", "left")
-    return stamped.withColumn("last_updated", F.coalesce("sold_at", "last_updated"))
+    last_updated = F.coalesce("sold_at", "last_updated").alias("last_updated")
+    return rows.join(sold, "product_id", "left").select("product_id", *LEVELS, last_updated)
 
 
 def replay(tables: Tables, requests: DataFrame, as_of: datetime | None) -> Applied:

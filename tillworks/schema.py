@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 Tables = Mapping[str, DataFrame]
 
+# The values that the four enum columns allow, in their declared spelling.
 ADDRESS_TYPES = ("Home", "Office")
 ORDER_STATUSES = ("Pending", "Processing", "Shipped", "Delivered", "Cancelled", "Refunded")
 PAYMENT_METHODS = ("UPI", "Card", "NetBanking", "COD")
@@ -23,9 +24,12 @@ PAYMENT_STATUSES = ("INITIATED", "SUCCESS", "FAILED", "REFUNDED")
 # The statuses in which an order counts as a sale.
 COUNTED_STATUSES = ("Processing", "Shipped", "Delivered")
 
+# The types of a price, of an order's or a line's amount, and of a sum in a report.
 PRICE = T.DecimalType(10, 2)
 AMOUNT = T.DecimalType(12, 2)
 TOTAL = T.DecimalType(22, 2)
+
+# The most UTF-8 bytes that a description or a review's body may have.
 LONG_TEXT_BYTES = 65_535
 
 
@@ -115,6 +119,7 @@ def _stamp(name: str, **rules) -> Field:
     return Field(name, T.TimestampType(), defaults_to_now=True, **rules)
 
 
+# The columns, sizes, defaults and unique keys that the shop declares for its tables.
 _PARENTS_FIRST = (
     Entity(
         "shop_users",
@@ -287,6 +292,7 @@ ENTITIES = {entity.name: entity for entity in _PARENTS_FIRST}
 # The logs are delivered at least once: rows with the same key are copies of one event.
 LOGS = ("product_views", "product_search_logs")
 
+# The eighteen foreign keys, with what deleting the parent does.
 FOREIGN_KEYS = (
     ForeignKey("addresses", "shop_users", OnDelete.CASCADE),
     ForeignKey("products", "categories", OnDelete.SET_NULL),

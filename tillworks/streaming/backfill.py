@@ -30,11 +30,11 @@ def ascending_parts(table: DataFrame, count: int) -> list[DataFrame]:
     return [*parts, rest]
 
 
-def deliver(rows: DataFrame, feed: str) -> None:
-    """Add rows to a feed all at once. Streams ignore a folder whose name starts with `_`."""
+def _stage(rows: DataFrame, feed: str) -> str:
+    """Write a delivery and return its name. It stays hidden from streams by a leading `_`."""
     name = f"delivery-{uuid.uuid4().hex}"
     rows.write.parquet(f"{feed}/_{name}")
-    Folder(rows.sparkSession, feed).rename(f"_{name}", name)
+    return name
 
 
 def _undelivered(table: DataFrame, feed: str) -> DataFrame:
@@ -62,12 +62,15 @@ def backfill(
     """
     spark = sink.base.spark
     feeds = {name: f"{sink.path}/feeds/{name}" for name in names}
-    parts = [
-        ascending_parts(_undelivered(read_landed(spark, landing, name), feed), batches)
-        for name, feed in feeds.items()
-    ]
-    for batch in zip(*parts):
-        concurrently(spark, lambda delivery: deliver(*delivery), zip(batch, feeds.values()))
+
+    def stage_all(name: str) -> list[str]:
+        feed = feeds[name]
+        parts = ascending_parts(_undelivered(read_landed(spark, landing, name), feed), batches)
+        return concurrently(spark, lambda part: _stage(part, feed), parts)
+
+    for deliveries in zip(*concurrently(spark, stage_all, names)):
+        for delivery, feed in zip(deliveries, feeds.values()):
+            Folder(spark, feed).rename(f"_{delivery}", delivery)
         streams = [read_feed(spark, feed, name) for name, feed in feeds.items()]
         job(*streams, sink).awaitTermination()
     return sink.current()
