@@ -60,6 +60,7 @@ def test_changes_stored_apart_equal_changes_applied_whole(table, output, monkeyp
         Change(removed=table((2, None), (4, None)), key=["key"]),
         Change(table((2, "back again"))),
         Change(table((3, "replaced")), table((3, None), (1, None)), ["key"]),
+        Change(removed=table((9, None)), key=["key"]),
         Change(table((5, "last"))),
     ]
     tables = {"rows": table((1, "a"), (2, "b"))}
@@ -70,7 +71,7 @@ def test_changes_stored_apart_equal_changes_applied_whole(table, output, monkeyp
         assert sorted(tuples(dataset["rows"])) == sorted(tuples(tables["rows"]))
         folder_counts.append(len(dataset.manifest.tables["rows"].folders))
     assert sorted(tuples(dataset["rows"])) == [(2, "back again"), (3, "replaced"), (5, "last")]
-    assert folder_counts == [2, 3, 3, 4, 5, 1]
+    assert folder_counts == [2, 3, 3, 4, 5, 5, 1]
 
 
 def test_compacting_keeps_the_rows(table, output):

@@ -76,9 +76,9 @@ def claim_carts(tables: Tables, requests: DataFrame) -> DataFrame:
             F.bool_and(F.isnotnull("known") & fits_amount(line_amount())).alias("sound"),
         )
     )
-    calls = requests.select("request_id", "verb", "cart_id", "user_id", "address_id")
+    # Copies of a call don't change which call is first, so they need not be removed.
     calls = require_buyer(
-        select_requests(calls, "checkout"),
+        requests.where("verb = 'checkout'").withColumn("outcome", F.lit(None).cast("string")),
         stored_lifetimes(tables, "shop_users"),
         stored_lifetimes(tables, "addresses"),
     )

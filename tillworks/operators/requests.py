@@ -87,7 +87,7 @@ def select_requests(requests: DataFrame, verb: str, entity: str | None = None) -
 
 def is_open() -> Column:
     """Whether a request has failed no check so far."""
-    return F.col("outcome").isNull()
+    return F.isnull("outcome")
 
 
 def settle(requests: DataFrame, outcome: str, when: Column | None = None) -> DataFrame:
@@ -124,9 +124,9 @@ def require_row(
     """
     key = lifetimes.columns[0]
     joined = splittable_join(requests, lifetimes.select(key, "born", "died"), key, "left")
-    absent = ~F.col("request_id").between(F.col("born"), F.col("died")).eqNullSafe(True)
+    absent = F.expr("(request_id BETWEEN born AND died) IS NOT TRUE")
     if optional:
-        absent &= F.col(key).isNotNull()
+        absent &= F.isnotnull(key)
     return settle(joined, outcome, absent).drop("born", "died")
 
 

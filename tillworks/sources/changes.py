@@ -17,9 +17,9 @@ from tillworks.sources.layout import Layout
 class Change:
     """Rows to add to a table and rows to take out of it.
 
-    With a `key`, every stored row whose key occurs in `added` or in `removed` is taken out. Without
-    one, the change is a plain append. `layout` is used if the table doesn't exist yet, and `result`
-    is the table after the change, where the job has that at hand.
+    Without a `key`, the change is a plain append. With one, it first takes out the stored rows that
+    have the keys in `removed`, which default to those of `added`. `layout` is used if the table
+    doesn't exist yet, and `result` is the table after the change, where the job has that at hand.
     """
 
     added: DataFrame | None = None
@@ -39,11 +39,10 @@ class Change:
             return self.result
         if table is None:
             return self.added
-        changed = table
-        for rows in (self.removed, self.added):
-            if self.key and rows is not None:
-                changed = splittable_join(changed, rows.select(*self.key), self.key, "left_anti")
-        return changed if self.added is None else changed.unionByName(self.added)
+        if self.key:
+            gone = self.added if self.removed is None else self.removed
+            table = splittable_join(table, gone.select(*self.key), self.key, "left_anti")
+        return table if self.added is None else table.unionByName(self.added)
 
 
 # Table name -> its change, or a DataFrame that replaces it whole.

@@ -229,11 +229,13 @@ class Draft:
             added = [self._save(name, rows, stored.layout)]
         if change.removed is not None:
             removed = [self._save(name, change.removed.select(*change.key), None)]
+        elif change.key:
+            removed = added
         self._tables[name] = replace(
             stored,
             folders=[*stored.folders, *added],
             key=change.key or stored.key,
-            removals=[*stored.removals, *removed, *(added if change.key else [])],
+            removals=[*stored.removals, *removed],
         )
 
     def _can_extend(self, name: str, stored: StoredTable, change: Change) -> bool:

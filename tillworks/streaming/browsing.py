@@ -37,23 +37,24 @@ FOLLOW_UPS = "search_followups"
 USER_VIEWS = "signed_in_views"
 
 
-def _spans(events: DataFrame, key: str, time: str, before: int, after: int) -> DataFrame:
-    """Per key, the time from some seconds before its first event to some after its last."""
-    return events.groupBy(key).agg(
-        shifted(F.min(time), -before).alias("_from"), shifted(F.max(time), after).alias("_to")
-    )
-
+def _near(
+    stored: DataFrame, span: tuple[str, str], events: DataFrame, before: int, after: int
+) -> DataFrame:
+    """The stored rows whose span of time is among, or some seconds from, their key's events.
 
-def _overlapping(stored: DataFrame, start: str, end: str, spans: DataFrame) -> DataFrame:
-    """The stored rows that reach into their key's span. The scan skips those outside all spans."""
-    earliest, latest = spans.agg(F.unix_micros(F.min("_from")), F.unix_micros(F.max("_to"))).first()
+    `events` has a key and a time. The scan skips what lies outside the times of all the events.
+    """
+    key, time = events.columns
+    since, until = shifted(F.min(time), -before), shifted(F.max(time), after)
 
-    def reaches(since: Column, until: Column) -> Column:
-        return (F.col(end) >= since) & (F.col(start) <= until)
+    def reaches(start: Column, end: Column) -> Column:
+        return (F.col(span[1]) >= start) & (F.col(span[0]) <= end)
 
-    near = stored.where(reaches(*(F.timestamp_micros(F.lit(it)) for it in (earliest, latest))))
-    joined = splittable_join(near, spans, spans.columns[0])
-    return joined.where(reaches(F.col("_from"), F.col("_to"))).select(stored.columns)
+    extremes = events.agg(F.unix_micros(since), F.unix_micros(until)).first()
+    candidates = stored.where(reaches(*(F.timestamp_micros(F.lit(it)) for it in extremes)))
+    by_key = events.groupBy(key).agg(since.alias("_since"), until.alias("_until"))
+    is_near = reaches(F.col("_since"), F.col("_until"))
+    return splittable_join(candidates, by_key, key, "left_semi", is_near)
 
 
 def _view_counts(tables: Tables, batch: DataFrame) -> Changes:
@@ -85,10 +86,10 @@ def _browse_visits(tables: Tables, batch: DataFrame) -> Changes:
     fresh = unseen(batch, tables, VISITED_VIEWS, "view_id")
     pieces, replaced = views_as_pieces(fresh), None
     if VISITS in tables:
-        spans = _spans(fresh, "session_id", "viewed_at", VISIT_GAP, VISIT_GAP)
-        reopened = _overlapping(tables[VISITS], "started_at", "ended_at", spans)
-        replaced = materialize(reopened.select(VISIT))
-        pieces = pieces.unionByName(tables[VISIT_PIECES].join(replaced, VISIT, "left_semi"))
+        times = fresh.select("session_id", "viewed_at")
+        span = ("started_at", "ended_at")
+        reopened = materialize(_near(tables[VISIT_PIECES], span, times, VISIT_GAP, VISIT_GAP))
+        pieces, replaced = pieces.unionByName(reopened), reopened.select(VISIT).distinct()
     pieces = materialize(merge_into_visits(pieces))
     return {
         VISITED_VIEWS: Change(fresh.select("view_id")),
@@ -111,16 +112,15 @@ def _search_follow_ups(tables: Tables, batch: DataFrame) -> Changes:
 
     logs = [(FOLLOW_UPS, "search_id"), (USER_VIEWS, "view_id", "product_id")]
     searches, fresh_views = concurrently(batch.sparkSession, new_events, logs)
-    views = fresh_views
+    views, replaced = fresh_views, None
     if FOLLOW_UPS in tables:
-        before_views = _spans(fresh_views, "user_id", "time", FOLLOW_UP, 0)
-        reopened = _overlapping(tables[FOLLOW_UPS], "time", "time", before_views)
-        searches = materialize(searches.union(reopened.select(searches.columns)))
-        after_searches = _spans(searches, "user_id", "time", 0, FOLLOW_UP)
-        views = views.union(_overlapping(tables[USER_VIEWS], "time", "time", after_searches))
+        when, instant = ["user_id", "time"], ("time", "time")
+        replaced = materialize(_near(tables[FOLLOW_UPS], instant, views.select(when), FOLLOW_UP, 0))
+        searches = searches.union(replaced.select(searches.columns))
+        views = views.union(_near(tables[USER_VIEWS], instant, searches.select(when), 0, FOLLOW_UP))
     return {
         USER_VIEWS: Change(fresh_views),
-        FOLLOW_UPS: Change(follow_ups(searches, views), key=["search_id"]),
+        FOLLOW_UPS: Change(follow_ups(searches, views), replaced, ["search_id"]),
     }
 
 
