@@ -1,12 +1,14 @@
 """The command line reaches the jobs."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from tests.compare import bag, expected, tuples
 from tests.shops import NOW
 from tillworks import open_dataset
+from tillworks.catalog import ready_made_queries
 from tillworks.cli import main
 
 CLOCK = ["--as-of", NOW.isoformat()]
@@ -19,6 +21,12 @@ def test_listing_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in ready_made_queries().items():
+        assert f"`{name}`" in page and query.__doc__ in page
+
+
 def test_saving_a_report(spark, odd_landing, output):
     main(["run", "most_viewed", "--data", odd_landing, "--save", output, *CLOCK])
     assert bag(tuples(spark.read.parquet(output))) == expected(odd_landing, "most_viewed")

@@ -123,6 +123,7 @@ def update_rows(tables: Tables, name: str, values: DataFrame, as_of: datetime |
     updates = values.withColumns({"request_id": F.lit(0), "given": F.lit(columns)})
     marked = apply_updates(table, name, updates, columns, as_of).select(*table.columns, "updated")
     findings = [checks.value_findings(values, name), checks.check_primary_keys({name: values})]
+    # A table that is keyed by its parent has no other key, and that one is not being changed.
     if entity.generates_key:
         findings += _key_findings(tables, name, values, marked)
     _require_none(*findings)
