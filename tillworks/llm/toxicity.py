@@ -1,10 +1,12 @@
 """Scoring texts for insults with a support vector machine over a subsequence kernel.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult isn't
-lost in a long text. The machine is trained on labelled sentences: every word of a clean one must
-lie below the margin, and one word of a toxic one above it (Andrews et al., "Support Vector Machines
-for Multiple-Instance Learning", 2002). The kernel is approximated through a few landmark words
-(Williams and Seeger, "Using the Nyström Method to Speed Up Kernel Machines", 2000).
+The machine is trained on labelled sentences: every word of a clean one must lie below the margin,
+and one word of a toxic one above it (Andrews et al., "Support Vector Machines for Multiple-Instance
+Learning", 2002). The kernel is approximated through a few landmark words (Williams and Seeger,
+"Using the Nyström Method to Speed Up Kernel Machines", 2000).
+
+A text is judged by its three worst words. One clear insult is thus never lost in a long text, and
+nor do the many faint resemblances in such a text add up to one.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +31,27 @@ from tillworks.llm.string_kernel import SubsequenceKernel
 # The kernel sees a longer word as overlapping parts of this many letters.
 MAX_LETTERS = 18
 
-# A margin of 1 becomes a score of 0.98, and one of -1 a score of 0.02.
+# A text's evidence is its worst word's margin, plus what the next ones have above `_DOUBTFUL`.
+_WORST_WORDS = 3
+_DOUBTFUL = -0.5
+
+# The score is a logistic curve of the evidence, which one word at the margin takes to 0.69.
+_EVEN_ODDS = 0.8
 _STEEPNESS = 4.0
 
 # Each pass of training adds this many of the clean words that the machine gets most wrong.
 _HARD_WORDS = 1000
-_PASSES = 4
+_PASSES = 3
+
+# Insults are also learned with a foreign character in their middle, with this weight per sighting.
+_GAPPED_WEIGHT = 0.1
 
 # A cue is this many times as common in toxic texts as in clean ones, at least.
 _CUE_RATIO = 10
+_STEM_LETTERS = (4, 5, 7)
 
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
-_FIVE_GRAM = re.compile(r"(?=(.\S{3}.))")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 # A larger chunk repeats more of its words, and only the distinct ones are scored.
 _CHUNK_BYTES = 4 << 20
@@ -87,11 +98,6 @@ class _Terms:
         terms = self._readings[ranges(self._bounds[self._indices], counts)]
         return terms, bounds_of(counts)[self._words.bounds]
 
-    def highest(self, values: np.ndarray) -> np.ndarray:
-        """The largest value among each text's terms, or minus infinity if it has none."""
-        by_word = reduce_by(np.maximum, values[self._readings], self._bounds, -np.inf)
-        return reduce_by(np.maximum, by_word[self._indices], self._words.bounds, -np.inf)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -105,42 +111,57 @@ class ToxicityModel:
         return self.kernel.weighted_sums(terms, self.table) + self.bias
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The logistic of the margin of each text's worst word."""
-        terms = _Terms(texts)
-        worst = terms.highest(self.margins(terms.terms))
-        return pa.array((1 + np.tanh(_STEEPNESS / 2 * worst)) / 2)
+        """Each text's score, from the margins of its worst distinct words."""
+        read = _Terms(texts)
+        margins, (terms, bounds) = self.margins(read.terms), read.occurrences()
+        evidence = reduce_by(np.maximum, margins[terms], bounds, -np.inf)
+        doubtful = np.flatnonzero((margins > _DOUBTFUL)[terms])
+        among = np.searchsorted(doubtful, bounds)
+        for text in np.flatnonzero(np.diff(among) > 1):
+            found = np.sort(margins[np.unique(terms[doubtful[among[text] : among[text + 1]]])])
+            evidence[text] += (found[-_WORST_WORDS:-1] - _DOUBTFUL).sum()
+        return pa.array((1 + np.tanh(_STEEPNESS / 2 * (evidence - _EVEN_ODDS))) / 2)
+
+
+def _words(text: str) -> set[str]:
+    return set(_LETTERS.findall(text.lower()))
 
 
-def _grams(text: str) -> set[str]:
-    return set(_FIVE_GRAM.findall(_NOT_LETTERS.sub(" ", f" {text.lower()} ")))
+def _stems(word: str) -> set[str]:
+    """A word as a whole, and its beginnings."""
+    return {f"{word} ", *(word[:size] for size in _STEM_LETTERS if size <= len(word))}
 
 
 class _Cues:
-    """Parts of words that are typical of toxic texts, for a first guess at where the insults are.
+    """Words that are typical of toxic texts, for a first guess at where the insults are.
 
-    A cue's strength is the log-likelihood ratio against its being spread evenly over the labels.
-    Chance alone brings none of them much above `noise`.
+    A word's strength is that of its best stem: the log-likelihood ratio against the stem's being
+    spread evenly over the labels. Chance alone brings none of them much above `noise`.
     """
 
     def __init__(self, toxic: Sequence[str], clean: Sequence[str]):
-        in_toxic, in_clean = Counter(), Counter()
-        for text in toxic:
-            in_toxic.update(_grams(text))
-        for text in clean:
-            in_clean.update(_grams(text))
-        share = (in_toxic.total() + 1) / (in_toxic.total() + in_clean.total() + 2)
-        self.noise, self._strengths = math.log(len(in_toxic) + 1), {}
-        for gram, hits in in_toxic.items():
-            misses = in_clean[gram]
-            if hits / share >= _CUE_RATIO * misses / (1 - share):
-                outcomes = ((hits, share), (misses, 1 - share))
-                self._strengths[gram] = sum(
-                    n * math.log(n / (hits + misses) / expected) for n, expected in outcomes if n
-                )
+        hits, misses = (Counter(chain.from_iterable(map(_words, it))) for it in (toxic, clean))
+        share = (hits.total() + 1) / (hits.total() + misses.total() + 2)
+
+        def evidence(hit: int, missed: int) -> float:
+            if hit / share < _CUE_RATIO * missed / (1 - share):
+                return 0.0
+            outcomes = ((hit, share), (missed, 1 - share))
+            return sum(n * math.log(n / (hit + missed) / expected) for n, expected in outcomes if n)
+
+        typical = {word: _stems(word) for word in hits if evidence(hits[word], misses[word])}
+        counts = {stem: [0, 0] for stems in typical.values() for stem in stems}
+        for side, words in enumerate((hits, misses)):
+            for word, count in words.items():
+                for stem in _stems(word) & counts.keys():
+                    counts[stem][side] += count
+        strengths = {stem: evidence(*it) for stem, it in counts.items()}
+        self._strengths = {word: max(map(strengths.get, it)) for word, it in typical.items()}
+        self.noise = math.log(len(counts) + 1)
 
     def strength(self, text: str) -> float:
-        """That of the text's strongest cue."""
-        return max((self._strengths.get(gram, 0.0) for gram in _grams(text)), default=0.0)
+        """That of the text's strongest word."""
+        return max((self._strengths.get(word, 0.0) for word in _words(text)), default=0.0)
 
 
 def _sentence_labels(texts: Sequence[str], labels: Sequence[bool]) -> dict[str, bool]:
@@ -159,7 +180,7 @@ def _sentence_labels(texts: Sequence[str], labels: Sequence[bool]) -> dict[str,
 
 
 def label_sentences(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 2000, max_chars: int = 10_000
+    docs: DataFrame, labels: DataFrame, sample_size: int = 3000, max_chars: int = 10_000
 ) -> DataFrame:
     """Turn labels of documents, (doc_id, toxic), into labelled sentences, (text, toxic).
 
@@ -231,17 +252,21 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -
     cues = _Cues(texts.filter(is_toxic).to_pylist(), texts.filter(~is_toxic).to_pylist())
     suspicion, suspects = np.zeros(len(terms)), np.unique(np.concatenate(toxic))
     suspicion[suspects] = [cues.strength(it) for it in terms.take(suspects).to_pylist()]
-    hardest, hard = clean[np.argsort(-in_clean[clean], kind="stable")], clean[:0]
-    for _ in range(_PASSES):
+    hardness, hard = in_clean, clean[:0]
+    for turn in range(_PASSES):
+        if turn:
+            hardness = suspicion = model.margins(terms)
         worst = [sentence[suspicion[sentence].argmax()] for sentence in toxic]
         insults, counts = np.unique(worst, return_counts=True)
+        hardest = clean[np.argsort(-hardness[clean], kind="stable")]
         hard = np.union1d(hard, hardest[:_HARD_WORDS])
         commonest = insults[np.argsort(-counts, kind="stable")][: math.ceil(landmarks / 2)]
         chosen = terms.take(np.append(commonest, hardest[: landmarks - len(commonest)]))
-        costs = cost * np.append(np.sqrt(counts), -np.sqrt(in_clean[hard]))
-        model = _fit_machine(kernel, chosen, terms.take(np.append(insults, hard)), costs)
-        suspicion = model.margins(terms)
-        hardest = clean[np.argsort(-suspicion[clean], kind="stable")]
+        spelt = terms.take(insults).to_pylist()
+        gapped = [f"{it[: len(it) // 2]}_{it[len(it) // 2 :]}" for it in spelt]
+        examples = pa.concat_arrays([pa.array(spelt + gapped), terms.take(hard)])
+        costs = [np.sqrt(counts), _GAPPED_WEIGHT * counts, -np.sqrt(in_clean[hard])]
+        model = _fit_machine(kernel, chosen, examples, cost * np.concatenate(costs))
     return model
 
 
