@@ -8,29 +8,32 @@ form a bucket, from which batches are drawn, so none is padded and none holds tw
 from __future__ import annotations
 
 import json
-import re
-import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tillworks.llm.arrays import Memo, text_chunks
+from tillworks.llm.arrays import Bytes, binary_array, bounds_of, ranges, text_chunks
 from tillworks.llm.frames import text_or_empty
 from tillworks.sources.scratch import materialize
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 
 # The pattern by which byte-level tokenizers split a text before they merge pairs.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# That pattern always splits before a space that ends a word, so such parts can be encoded apart.
-_PART_START = re.compile(r" (?<=\S )")
+# The bytes with which a white space character can begin in UTF-8.
+_MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# A larger chunk repeats more of its words, and only the distinct ones are encoded.
+_CHUNK_BYTES = 4 << 20
 
 # Longer parts go to the slower of the two libraries, whose time and stack don't blow up on them.
 _LONG_PART = 256
@@ -54,10 +57,19 @@ def _byte_letters() -> dict[int, int]:
     return {256 + index: byte for index, byte in enumerate(unprintable)}
 
 
+def _before_words(texts: Bytes) -> np.ndarray:
+    """For every position up to the end, whether a space and then surely no white space follow."""
+    found = np.zeros(len(texts.data) + 1, bool)
+    found[:-2] = (texts.data[:-1] == 0x20) & ~_MAYBE_SPACE[texts.data[1:]]
+    found[texts.offsets - 1] = False
+    return found
+
+
 class ByteLevelTokenizer:
     """Gives the ids of a byte-level BPE file of `tokenizers`, several times as fast as it does.
 
-    Each distinct word is encoded once per task, by `tiktoken` with the same vocabulary. Raises
+    Such a tokenizer always splits before the space that precedes a word. So texts are cut there,
+    and each distinct part is encoded once, mostly by `tiktoken` with the same vocabulary. Raises
     ValueError for a tokenizer of another kind.
     """
 
@@ -76,28 +88,42 @@ class ByteLevelTokenizer:
             if token not in self._specials
         }
 
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its ids, as little-endian unsigned 32-bit integers."""
+    def encoder(self) -> Callable[[pa.Array], list[np.ndarray]]:
+        """A function from texts to their ids. Making it loads both libraries' tables."""
+        general = Tokenizer.from_str(self._definition)
         quick = tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
         )
-        special = re.compile("|".join(map(re.escape, self._specials)) or "(?!)")
-        general = None
-
-        def encode_part(part: str) -> bytes:
-            nonlocal general
-            if len(part) > _LONG_PART or special.search(part):
-                general = general or Tokenizer.from_str(self._definition)
-                ids = general.encode(part, add_special_tokens=False).ids
-            else:
-                ids = quick.encode_ordinary(part)
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        after_space = Memo(lambda part: encode_part(" " + part))
-
-        def encode(text: str) -> bytes:
-            first, *others = _PART_START.split(text)
-            return encode_part(first) + b"".join(map(after_space.__getitem__, others))
+        token_sizes = np.zeros(quick.n_vocab, np.int64)
+        token_sizes[list(self._ranks.values())] = list(map(len, self._ranks))
+
+        def encode_parts(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The ids of all parts, and where among them each part has how many."""
+            flat = Bytes(parts)
+            is_quick = _before_words(flat)[flat.offsets[:-1]] & (np.diff(flat.offsets) < _LONG_PART)
+            for special in self._specials:
+                is_quick &= ~pc.match_substring(parts, special).to_numpy(zero_copy_only=False)
+            joined = Bytes(parts.filter(is_quick))
+            ids = quick.encode_to_numpy(joined.data.tobytes().decode())
+            counts = np.diff(np.searchsorted(bounds_of(token_sizes[ids]), joined.offsets))
+            others = [
+                np.array(general.encode(it.decode(), add_special_tokens=False).ids, ID_TYPE)
+                for it in parts.filter(~is_quick).to_pylist()
+            ]
+            counts = np.append(counts, np.fromiter(map(len, others), np.int64))
+            place = np.where(is_quick, is_quick.cumsum(), (~is_quick).cumsum() + is_quick.sum()) - 1
+            return np.concatenate([ids, *others]), bounds_of(counts)[place], counts[place]
+
+        def encode(texts: pa.Array) -> list[np.ndarray]:
+            flat = Bytes(texts)
+            is_cut = _before_words(flat)
+            is_cut[flat.offsets] = True
+            cuts = np.flatnonzero(is_cut)
+            parts = binary_array(flat.data, np.diff(cuts)).dictionary_encode()
+            ids, starts, counts = encode_parts(parts.dictionary)
+            starts, counts = (it[parts.indices.to_numpy()] for it in (starts, counts))
+            between = bounds_of(counts)[np.searchsorted(cuts, flat.offsets[1:-1])]
+            return np.split(ids[ranges(starts, counts)], between)
 
         return encode
 
@@ -117,17 +143,14 @@ def _decompose(
     """The pieces of all documents, each with its `turn` among its task's pieces in that bucket."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = tokenizer.encoder(), struct.pack("<I", end_id)
-        turns = [0] * max_length.bit_length()
-        for rows in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
+        encode, turns = tokenizer.encoder(), [0] * max_length.bit_length()
+        for rows in (it[part] for it in batches for part in text_chunks(it["text"], _CHUNK_BYTES)):
             pieces = []
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-                ids = encode(text) + end
-                tokens = len(ids) // ID_BYTES
-                for start, length in binary_pieces(tokens, max_length):
-                    own = ids[ID_BYTES * start : ID_BYTES * (start + length)]
-                    bucket = length.bit_length() - 1
-                    pieces.append((doc_id, start, length, own, tokens, bucket, turns[bucket]))
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encode(rows["text"])):
+                ids = np.append(ids, end_id).astype(ID_TYPE)
+                for start, length in binary_pieces(len(ids), max_length):
+                    own, bucket = ids[start : start + length].tobytes(), length.bit_length() - 1
+                    pieces.append((doc_id, start, length, own, len(ids), bucket, turns[bucket]))
                     turns[bucket] += 1
             yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
 

@@ -107,7 +107,7 @@ def _concentrate(measured: DataFrame, size: int) -> DataFrame:
 
 
 def fit_covariances(
-    points: DataFrame, size: int, tolerance: float = 1e-3, max_steps: int = 30
+    points: DataFrame, size: int, tolerance: float = 0.02, max_steps: int = 20
 ) -> DataFrame:
     """A `center` and a `whitening` for each `group` of points `x`, which are arrays of `size`.
 

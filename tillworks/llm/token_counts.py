@@ -8,7 +8,7 @@ is the number of symbols at the start minus the number of merges.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
 
@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tillworks.llm.arrays import Memo
 from tillworks.llm.frames import text_or_empty, text_udf
 
 # Normalized text has U+2581 for a space. A word goes with the spaces before it.
@@ -59,6 +58,24 @@ def _count_word(ranks: Mapping[str, float], alphabet: frozenset[str], word: str)
     return symbols - count_merges(word, ranks)
 
 
+class _Memo(dict):
+    """A function's results by argument. Only short arguments are kept, and only so many."""
+
+    MAX_ENTRIES = 400_000
+    MAX_LENGTH = 64
+
+    def __init__(self, function: Callable[[str], object]):
+        self._function = function
+
+    def __missing__(self, key: str) -> object:
+        value = self._function(key)
+        if len(key) <= self.MAX_LENGTH:
+            if len(self) >= self.MAX_ENTRIES:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class TokenCounter:
     """Counts what a SentencePiece byte-pair model with byte fallback would emit.
 
@@ -74,7 +91,7 @@ class TokenCounter:
             if not (model.is_control(piece) or model.is_unknown(piece) or model.is_byte(piece))
         }
         alphabet = frozenset(piece for piece in ranks if len(piece) == 1)
-        self._counts = Memo(partial(_count_word, ranks, alphabet))
+        self._counts = _Memo(partial(_count_word, ranks, alphabet))
 
         probe = "".join(list(ranks)[::16]) + "\U0010fffd"
         are_words = all(_WORD.fullmatch(piece) and alphabet.issuperset(piece) for piece in ranks)
