@@ -43,8 +43,8 @@ _STEEPNESS = 4.0
 _HARD_WORDS = 1000
 _PASSES = 3
 
-# Insults are also learned with a foreign character in their middle, with this weight per sighting.
-_GAPPED_WEIGHT = 0.1
+# An insult that no clean word resembles this much is also learned with a character inserted.
+_CONFUSABLE = 0.65
 
 # A cue is this many times as common in toxic texts as in clean ones, at least.
 _CUE_RATIO = 10
@@ -238,6 +238,12 @@ def _fit_machine(
     return ToxicityModel(kernel, kernel.combine(landmarks, whitening @ weights), bias)
 
 
+def _gapped(terms: pa.Array) -> pa.Array:
+    """Terms with a character in their middle that no word has."""
+    halves = ((it[: len(it) // 2], it[len(it) // 2 :]) for it in terms.to_pylist())
+    return pa.array(map("_".join, halves), pa.string())
+
+
 def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     read = _Terms(texts)
     terms, (occurrences, bounds) = read.terms, read.occurrences()
@@ -262,11 +268,14 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -
         hard = np.union1d(hard, hardest[:_HARD_WORDS])
         commonest = insults[np.argsort(-counts, kind="stable")][: math.ceil(landmarks / 2)]
         chosen = terms.take(np.append(commonest, hardest[: landmarks - len(commonest)]))
-        spelt = terms.take(insults).to_pylist()
-        gapped = [f"{it[: len(it) // 2]}_{it[len(it) // 2 :]}" for it in spelt]
-        examples = pa.concat_arrays([pa.array(spelt + gapped), terms.take(hard)])
-        costs = [np.sqrt(counts), _GAPPED_WEIGHT * counts, -np.sqrt(in_clean[hard])]
-        model = _fit_machine(kernel, chosen, examples, cost * np.concatenate(costs))
+        examples = terms.take(np.append(insults, hard))
+        costs = np.append(np.sqrt(counts), -np.sqrt(in_clean[hard]))
+        if turn == _PASSES - 1:
+            nearest = kernel.matrix(terms.take(hard), terms.take(commonest)).max(axis=0, initial=0)
+            is_clear = np.isin(insults, commonest[nearest < _CONFUSABLE]) & (counts > 1)
+            examples = pa.concat_arrays([examples, _gapped(terms.take(insults[is_clear]))])
+            costs = np.append(costs, np.sqrt(counts[is_clear]))
+        model = _fit_machine(kernel, chosen, examples, cost * costs)
     return model
 
 
