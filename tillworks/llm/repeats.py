@@ -108,15 +108,15 @@ def _list_anchors(matching: Matching, length: int, batches: Batches) -> Batches:
     """Where each anchor is. Of those that recur in a chunk, only one still has to be counted."""
     for docs in _in_chunks(batches):
         tokens = matching.tokens(docs["text"])
-        runs = anchored_runs(tokens, matching.window, length)
-        start, stop, text, anchor = _fuse(runs.start, runs.stop, runs.text, runs.anchor)
+        text, start, stop, _, anchor = anchored_runs(tokens, matching.window, length)
         kinds = pa.array(anchor).dictionary_encode().indices.to_numpy()
+        start, stop, text, anchor, kind = _fuse(start, stop, text, anchor, kinds)
         yield _rows(
             docs,
             text,
             span=_spans(start - tokens.bounds[text], stop - tokens.bounds[text]),
-            anchor=pa.array(anchor, mask=~changes(np.maximum.accumulate(kinds))),
-            recurs=np.bincount(kinds)[kinds] > 1,
+            anchor=pa.array(anchor, mask=~changes(np.maximum.accumulate(kind))),
+            recurs=np.bincount(kinds)[kind] > 1,
         )
 
 
