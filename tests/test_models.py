@@ -171,3 +171,18 @@ def test_a_shop_without_history(spark, make_landing, query):
     rows = tuples(query(spark, first_day))
     assert bool(rows) == (query is not queries.recommend_products)
     assert all(None not in row for row in rows)
+
+
+@pytest.mark.parametrize("history", [10, 100])
+def test_the_forecast_keeps_a_category_that_sells_in_bulk(spark, make_landing, history):
+    noon, orders, lines = datetime.combine(FORECAST_FROM, time(12), timezone.utc), [], []
+    for day in range(-history, 28):
+        orders.append({"order_id": day, "order_date": noon + timedelta(day), "status": "Shipped"})
+        sold = [(1, 1)] * 200 + [(2, 300 + day * 17 % 50)]
+        lines += [(len(lines) + at, day, *line) for at, line in enumerate(sold)]
+    landing = make_landing(
+        categories=[(1,), (2,)], products=[(1, 1), (2, 2)], shop_orders=orders, order_items=lines
+    )
+    rows = table_of(queries.forecast_category_demand(spark, landing))
+    totals = rows.groupby("category_id")[["forecast_units", "actual_units"]].sum()
+    assert list(totals.forecast_units) == pytest.approx(list(totals.actual_units), rel=0.05)

@@ -21,12 +21,13 @@ from tillworks.sources.scratch import materialize
 # A day counts half as much as one that is this many days more recent.
 HALF_LIFE_DAYS = 120
 
-# For learning, a line's quantity is limited to this quantile, since a few mistyped ones would
-# otherwise outweigh weeks of a small category's real sales.
-TYPICAL_QUANTITY = 0.99
-
 WEEK = 7
-MIN_DAYS_FOR_TREND = 8 * WEEK
+
+# The slope is shrunk towards none, by half if there are only this many days to go by.
+HALF_TRUST_DAYS = 8 * WEEK
+
+# Each day ahead adds this share of what the day before it added.
+DAMPING = 0.98
 
 
 def _shop_forecast(units_by_age: dict[int, int], days: int) -> list[float]:
@@ -36,13 +37,15 @@ def _shop_forecast(units_by_age: dict[int, int], days: int) -> list[float]:
     offsets = np.arange(-max(*units_by_age, WEEK), 0)
     units = np.array([units_by_age.get(-offset, 0) for offset in offsets], dtype=float)
     weights = 0.5 ** (-offsets / HALF_LIFE_DAYS)
-    degree = 1 if len(offsets) >= MIN_DAYS_FOR_TREND else 0
-    trend = np.poly1d(np.polyfit(offsets, units, degree, w=np.sqrt(weights)))
+    centered = offsets - np.average(offsets, weights=weights)
+    slope = weights @ (centered * units) / (weights @ centered**2 + HALF_TRUST_DAYS**3 / 12)
+    trend = np.average(units, weights=weights) + slope * centered
     seen = np.bincount(offsets % WEEK, weights * units)
-    expected = np.bincount(offsets % WEEK, weights * trend(offsets))
+    expected = np.bincount(offsets % WEEK, weights * trend)
     rhythm = np.divide(seen, expected, out=np.ones(WEEK), where=expected > 0)
     ahead = np.arange(days)
-    return (trend(ahead).clip(0) * rhythm[ahead % WEEK].clip(0)).tolist()
+    damped = trend[-1] + slope * np.cumsum(DAMPING**ahead)
+    return (damped.clip(0) * rhythm[ahead % WEEK].clip(0)).tolist()
 
 
 def forecast_category_demand(tables: Tables, start: date, days: int = 28) -> DataFrame:
@@ -52,17 +55,14 @@ def forecast_category_demand(tables: Tables, start: date, days: int = 28) -> Dat
     """
     lines = sold_lines(tables).withColumn("day", utc_day("order_date"))
     lines = lines.where(F.col("day") < start + timedelta(days))
-    by_quantity = materialize(
+    daily = materialize(
         with_product(lines, tables, "category_id")
-        .groupBy("category_id", "day", "qty")
-        .count()
+        .groupBy("category_id", "day")
+        .agg(or_zero(F.sum("qty")).alias("units"))
         .join(tables["categories"].select("category_id"), "category_id")
     )
 
-    history = by_quantity.where(F.col("day") < start)
-    typical = F.percentile(F.abs(F.col("qty").cast("long")), TYPICAL_QUANTITY, F.col("count"))
-    limit = history.agg(F.ceil(or_zero(typical))).first()[0]
-    units = F.greatest(F.least("qty", F.lit(limit)), F.lit(-limit)) * F.col("count")
+    history, units = daily.where(F.col("day") < start), F.col("units")
     age = F.datediff(F.lit(start), "day")
     # One row per calendar day, however many orders there are.
     forecast = _shop_forecast(dict(history.groupBy(age).agg(F.sum(units)).collect()), days)
@@ -70,9 +70,7 @@ def forecast_category_demand(tables: Tables, start: date, days: int = 28) -> Dat
     levels = history.groupBy("category_id").agg(recent_units.alias("level"))
     share = or_zero(F.try_divide("level", levels.agg(F.sum("level")).scalar()))
 
-    actual = by_quantity.groupBy("category_id", F.col("day").alias("forecast_day")).agg(
-        F.sum(F.col("qty") * F.col("count")).alias("actual_units")
-    )
+    actual = daily.toDF("category_id", "forecast_day", "actual_units")
     return (
         tables["categories"]
         .join(levels, "category_id", "left")
