@@ -2,6 +2,7 @@
 
 import json
 import random
+import unicodedata
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -103,6 +104,10 @@ def test_folding_ignores_case_and_accents_only(spark):
         ["VIỆT", "viet"],
         ["İz", "iz"],
         ["ΟΔΌΣ", "οδοσ"],
+        ["Łódź", "lodz"],
+        ["Søren", "soren"],
+        ["đèn", "den"],
+        *([text, unicodedata.normalize("NFD", text)] for text in ("バッグ", "أ", "가방")),
         ["जूते"],
         ["जूता"],
     ]
@@ -111,6 +116,13 @@ def test_folding_ignores_case_and_accents_only(spark):
     assert len(set(keys.values())) == len(alike)
 
 
+def test_exponents_of_any_length_are_read(spark):
+    huge = "9" * 400
+    wanted = {"1e0002": 100, f"1e-{huge}": 0, f"0e{huge}": 0, f"1e{huge}": None}
+    wanted[f"0.{'0' * 1200}5e1201"] = 5
+    assert mapped(spark, wanted, lambda text: parse_number(text, PRICE)) == wanted
+
+
 def test_enums_are_spelled_as_declared(spark):
     wanted = {"netbanking": "NetBanking", "UPI ": None, "": None, None: None}
     assert mapped(spark, wanted, lambda text: declared_spelling(text, PAYMENT_METHODS)) == wanted

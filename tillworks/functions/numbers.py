@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillworks.schema import AMOUNT, TOTAL
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?\z"
+_NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def or_zero(value: Column | str) -> Column:
@@ -42,5 +42,12 @@ def parse_number(text: Column, data_type: T.DataType) -> Column:
 
     A plain cast is too lenient: it accepts padding, for one.
     """
-    pattern = _NUMERAL if isinstance(data_type, T.DecimalType) else _INTEGER
-    return F.when(text.rlike(pattern), text).try_cast(data_type)
+    if not isinstance(data_type, T.DecimalType):
+        return F.when(text.rlike(_INTEGER), text).try_cast(data_type)
+    # Spark can't read huge exponents. Beyond `reach`, all of one sign give the same result.
+    reach = (F.length(text) + 2 * data_type.precision).cast("double")
+    exponent = or_zero(F.regexp_extract(text, "[eE](.+)", 1).try_cast("double"))
+    exponent = F.greatest(F.least(exponent, reach), -reach).cast("long")
+    digits = F.regexp_extract(text, "[^eE]*", 0)
+    numeral = F.when(digits.rlike("[1-9]"), F.concat_ws("e", digits, exponent)).otherwise("0")
+    return F.when(text.rlike(_NUMERAL), numeral).try_cast(data_type)

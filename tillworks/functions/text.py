@@ -2,39 +2,26 @@
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections.abc import Sequence
-from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode blocks of combining accents. The vowel signs of Indic scripts are not among them.
-_ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]"
-
-
-@cache
-def _plain_letters() -> tuple[str, str]:
-    """The lower-case letters that have an accent built in, and the same letters without it."""
-    plain = {"ς": "σ"}
-    for letter in map(chr, range(0x80, 0x3000)):
-        parts = unicodedata.normalize("NFD", letter)
-        base = re.sub(_ACCENTS, "", parts)
-        if letter == letter.lower() and len(base) == 1 and base != parts:
-            plain[letter] = base
-    return "".join(plain), "".join(plain.values())
+# Unicode's own comparison of base letters: it ignores case and accents, but not white space.
+COLLATION = "UNICODE_CI_AI"
 
 
 def folded(text: Column | str) -> Column:
-    """A key that is equal for texts that differ only in case and accents, composed or not.
+    """A binary key that is equal exactly for the texts that `COLLATION` holds equal.
 
-    A collation could compare them too, but grouping by one has to sort, and its comparisons take
-    turns on a lock. A plain string key is hashed.
+    Grouping by collated text has to sort, and its comparisons take turns on a lock, while this key
+    is computed once and hashed. Spark joins collated text by it, but has no function for it.
     """
-    lowered = F.lower(text)
-    stripped = F.regexp_replace(F.translate(lowered, *_plain_letters()), _ACCENTS, "")
-    return F.when(F.octet_length(text) == F.char_length(text), lowered).otherwise(stripped)
+    sql = SparkContext._jvm.org.apache.spark.sql
+    expressions = sql.classic.ExpressionUtils
+    collated = expressions.expression(F.collate(text, COLLATION)._jc)
+    return Column(expressions.column(sql.catalyst.expressions.CollationKey(collated)))
 
 
 def tidied(text: Column | str) -> Column:
