@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import folded, tidied
@@ -10,8 +10,8 @@ from tillworks.operators.joins import splittable_join, spread
 from tillworks.operators.ordering import assign_keys
 from tillworks.schema import Tables
 
-# The two halves of a 128-bit digest.
-PATTERN = ["digest_a", "digest_b"]
+# The digests of what comes before a gap in a text, and of what comes after it.
+PATTERN = ["head", "tail"]
 
 
 def search_keywords(tables: Tables) -> DataFrame:
@@ -43,15 +43,26 @@ def _gap_patterns(texts: DataFrame) -> DataFrame:
 
     Two different texts share a pattern exactly if one insertion, deletion or replacement turns one
     into the other. A text of n characters has 2n + 1 patterns of 16 bytes each.
+
+    A head combines its characters with their distances from the start, and a tail with those from
+    the end. Each digest follows from its neighbour, so the work is linear in the length.
     """
-    text, place = F.col("query_text"), F.col("place")
-    head = F.left(text, F.shiftright(place, 1))
-    tail = F.substr(text, F.shiftright(place + 1, 1) + 1)
+    of_text = Window.partitionBy("text_id")
+    so_far = of_text.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    all_tails = F.bit_xor("in_tail").over(of_text)
+    replacing = "head ^ in_head, tail, place, size - place - 1"
+    following = "head, tail, place + 1, size - place - 1"
+    leading = "IF(place = 0, 0L, NULL), tail ^ in_tail, 0, size"
     return (
         spread(texts, "text_id")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select("text_id", F.xxhash64(head, tail), F.xxhash64(tail, head, F.length(head)))
-        .toDF("text_id", *PATTERN)
+        .select("text_id", "size", F.posexplode(F.split("query_text", "")).alias("place", "letter"))
+        .withColumn("in_head", F.xxhash64("letter", "place"))
+        .withColumn("in_tail", F.xxhash64("letter", F.col("place") - F.col("size")))
+        .withColumn("head", F.bit_xor("in_head").over(so_far))
+        .withColumn("tail", all_tails.bitwiseXOR(F.bit_xor("in_tail").over(so_far)))
+        .selectExpr("text_id", f"stack(3, {replacing}, {following}, {leading})")
+        .toDF("text_id", *PATTERN, "head_size", "tail_size")
+        .where("head IS NOT NULL")
     )
 
 
@@ -66,7 +77,7 @@ def search_corrections(tables: Tables) -> DataFrame:
     """The texts that never find anything, each with the most searched working text one edit away.
 
     A text works if more than half of its searches have hits. Texts are matched through shared
-    patterns, each of which first keeps only its best working text, so no two texts are compared.
+    patterns, each of which first keeps only its best working text, and only the match is confirmed.
     """
     texts = (
         tables["product_search_logs"]
@@ -92,7 +103,15 @@ def search_corrections(tables: Tables) -> DataFrame:
     matches = (
         splittable_join(_gap_patterns(_near_in_length(failing, working)), best, PATTERN)
         .groupBy("text_id")
-        .agg(F.min("best_id").alias("best_id"))
+        .agg(F.min(F.struct("best_id", "head_size", "tail_size")).alias("match"))
+        .select("text_id", "match.*")
         .join(working.selectExpr("text_id AS best_id", "query_text AS suggestion"), "best_id")
     )
-    return failing.join(matches, "text_id", "left").select("query_text", "searches", "suggestion")
+    agrees = F.expr(
+        "startswith(suggestion, left(query_text, head_size))"
+        " AND endswith(suggestion, right(query_text, tail_size))"
+        " AND length(suggestion) - head_size - tail_size IN (0, 1)"
+    )
+    confirmed = F.when(agrees, F.col("suggestion"))
+    matched = failing.join(matches, "text_id", "left")
+    return matched.select("query_text", "searches", confirmed.alias("suggestion"))

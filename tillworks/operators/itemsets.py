@@ -5,6 +5,8 @@ the square of its size, nearly all of it for pairs that occur nowhere else. So a
 the pairing in its *home*, the widest of the wide baskets that hold it. Of the baskets that hold a
 pair, at most one is home to either product. Hence a pair held twice is still seen, and one lookup
 completes its count. The widest basket is never paired at all, and the next only where they overlap.
+
+Equal baskets can be merged into one with a `weight`. Such a basket is nobody's home.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ def _sightings(members: DataFrame, wide: DataFrame) -> DataFrame:
 
     `home_id` is the one other basket that may hold the pair; it does if it holds `home_lacks`.
     """
-    homes = wide.groupBy("product_id").agg(F.max(F.struct("size", "order_id")).alias("home"))
+    widest = F.max(F.struct("size", "order_id")).alias("home")
+    homes = wide.where("weight = 1").groupBy("product_id").agg(widest)
     guests = materialize(
         splittable_join(members, homes, "product_id", "left")
         .where(~F.col("order_id").eqNullSafe(F.col("home.order_id")))
@@ -43,6 +46,7 @@ def _sightings(members: DataFrame, wide: DataFrame) -> DataFrame:
     )
     lower = guests.select(
         "order_id",
+        "weight",
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
         F.col("product_id").alias("product_a"),
         F.col("home").alias("home_a"),
@@ -58,6 +62,7 @@ def _sightings(members: DataFrame, wide: DataFrame) -> DataFrame:
         .where("product_a < product_b")
         .selectExpr(
             "order_id",
+            "weight",
             *PAIR,
             "CASE WHEN home_a <= home_b THEN home_a.order_id"
             " WHEN home_b < home_a THEN home_b.order_id END AS home_id",
@@ -73,7 +78,7 @@ def _count_pairs(sightings: DataFrame, wide: DataFrame, min_baskets: int) -> Dat
     held = wide.selectExpr("order_id AS home_id", "product_id AS home_lacks", "1 AS at_home")
     return (
         sightings.groupBy(*PAIR, "home_id", "home_lacks")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(F.col("count") + F.isnotnull("home_id").cast("int") >= min_baskets)
         .join(held, ["home_id", "home_lacks"], "left")
         .selectExpr(
@@ -87,6 +92,7 @@ def _count_pairs(sightings: DataFrame, wide: DataFrame, min_baskets: int) -> Dat
 
 def shared_pairs(members: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKET) -> DataFrame:
     """The pairs (product_a < product_b) that at least `min_baskets` hold, and how many do."""
+    members = members.withColumn("weight", F.lit(1))
     wide = _wide_members(members, wide_basket)
     return _count_pairs(_sightings(members, wide), wide, min_baskets).drop("home_id")
 
@@ -104,16 +110,35 @@ def with_supports(pairs: DataFrame, supports: DataFrame) -> DataFrame:
     return pairs
 
 
+def _merge_equal(rows: DataFrame, item: str, *keys: str) -> DataFrame:
+    """Of the baskets with the same items under some keys, keep one with the weight of them all.
+
+    Sets of items are compared by a digest of 128 bits, so that none has to be gathered.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), item)).alias(half) for half in ("low", "high")]
+    merged = (
+        rows.groupBy("order_id", "weight", *keys)
+        .agg(*digests)
+        .groupBy("low", "high", *keys)
+        .agg(F.min("order_id").alias("order_id"), F.sum("weight").alias("weight"))
+        .drop("low", "high")
+    )
+    return materialize(splittable_join(rows.drop("weight"), merged, ["order_id", *keys]))
+
+
 def _frequent_pair_holders(members: DataFrame, min_baskets: int, wide_basket: int) -> DataFrame:
     """Each basket's frequent pairs, as `prefix`, a list of the rarer product, and `last`."""
     supports = materialize(product_supports(members).where(F.col("support") >= min_baskets))
     members = materialize(members.join(supports, "product_id", "left_semi"))
+    members = _merge_equal(members.withColumn("weight", F.lit(1)), "product_id")
     wide = _wide_members(members, wide_basket)
     sightings = _sightings(members, wide)
     pairs = materialize(with_supports(_count_pairs(sightings, wide, min_baskets), supports))
     at_home = pairs.where("home_id IS NOT NULL").withColumnRenamed("home_id", "order_id")
-    return union_all([sightings.select("order_id", *PAIR).join(pairs, PAIR), at_home]).selectExpr(
+    away = sightings.select("order_id", "weight", *PAIR).join(pairs, PAIR)
+    return union_all([away, at_home]).selectExpr(
         "order_id",
+        "coalesce(weight, 1) AS weight",
         "array(IF(support_a <= support_b, product_a, product_b)) AS prefix",
         "IF(support_a <= support_b, product_b, product_a) AS last",
         "baskets",
@@ -127,17 +152,19 @@ def frequent_sets(
 
     Sets grow one product at a time, by merging two frequent sets of a basket that differ only in
     their last product. A set starts with its rarest product, which has few frequent partners, so
-    the work per basket depends on the frequent sets and not on the basket's width.
+    the work per basket depends on the frequent sets and not on the basket's width. Baskets that
+    could extend a set in the same ways are merged, so a bundle costs the same however often it sells.
     """
     levels = [materialize(_frequent_pair_holders(members, min_baskets, wide_basket))]
     while not levels[-1].isEmpty():
-        holders = levels[-1].drop("baskets")
+        holders = _merge_equal(levels[-1].drop("baskets"), "last", "prefix")
         longer = (
-            holders.join(holders.withColumnRenamed("last", "next"), ["order_id", "prefix"])
+            holders.join(holders.withColumnRenamed("last", "next"), ["order_id", "weight", "prefix"])
             .where("last < next")
-            .selectExpr("order_id", "array_append(prefix, last) AS prefix", "next AS last")
+            .withColumns({"prefix": F.array_append("prefix", F.col("last")), "last": F.col("next")})
+            .drop("next")
         )
-        counts = longer.groupBy("prefix", "last").agg(F.count("*").alias("baskets"))
+        counts = longer.groupBy("prefix", "last").agg(F.sum("weight").alias("baskets"))
         frequent = counts.where(F.col("baskets") >= min_baskets)
         levels.append(materialize(splittable_join(longer, frequent, ["prefix", "last"])))
     sets = union_all(levels).select("prefix", "last", "baskets").distinct()
