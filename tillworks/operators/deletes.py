@@ -117,32 +117,36 @@ def _effect(name: str, effect: str, cause: str) -> Column:
     return F.expr(f"({row}, '{effect}' AS effect, {cause} AS cause_key)")
 
 
-def _effects(rows: DataFrame, name: str, causes: Keys, blanked: Keys) -> DataFrame:
+def _effects(hit: DataFrame, name: str, causes: Keys, blanked: Keys) -> DataFrame:
     is_deleted = any_of(map(_is_hit, causes))
     effects = [F.when(_is_hit(column), _effect(name, DELETED, column)) for column in causes]
     effects += [
         F.when(_is_hit(column) & ~is_deleted, _effect(name, f"{column}_nulled", column))
         for column in blanked
     ]
-    reasons = {**causes, **blanked}
-    marked = _mark(rows, reasons).where(any_of(map(_is_hit, reasons)))
-    return marked.select(F.inline(F.array(*effects))).where("row_key IS NOT NULL")
+    return hit.select(F.inline(F.array(*effects))).where("row_key IS NOT NULL")
 
 
 def propagate_deletes(tables: Tables, named: Keys) -> Deletion:
-    """Delete the rows with these distinct keys and cascade, without asking what holds them."""
+    """Delete the rows with these distinct keys and cascade, without asking what holds them.
+
+    A table in which no row is hit is left out of the changes, so that it isn't rewritten.
+    """
     doomed = delete_cascade(tables, named)
-    changes, effects = {}, []
+    changes, hits, effects = {}, [], []
     for name, entity in ENTITIES.items():
         causes = _causes(entity, named, doomed)
         blanked = _links(entity, doomed, OnDelete.SET_NULL)
-        if causes or blanked:
+        if reasons := {**causes, **blanked}:
             kept = rows = tables[name]
             for column, keys in causes.items():
                 kept = kept.join(keys, column, "left_anti")
             changes[name] = delete_set_null(kept.select(rows.columns), name, doomed)
-            effects.append(_effects(rows, name, causes, blanked))
-    return Deletion(changes, union_all(effects))
+            hits.append(_mark(rows, reasons).where(any_of(map(_is_hit, reasons))))
+            effects.append(_effects(hits[-1], name, causes, blanked))
+    untouched = concurrently(hits[0].sparkSession, lambda hit: hit.isEmpty(), hits)
+    changed = {name: changes[name] for name, is_same in zip(changes, untouched) if not is_same}
+    return Deletion(changed, union_all(effects))
 
 
 def _judge_deletes(tables: Tables, requests: DataFrame, name: str) -> DataFrame:

@@ -31,7 +31,8 @@ from tillworks.operators.sales import (
 )
 from tillworks.operators.stock import LOW_STOCK
 from tillworks.schema import Tables
-from tillworks.sources.scratch import materialize
+
+MAX_LISTED_ORDERS = 1000
 
 
 def _recent_views(tables: Tables, as_of: datetime | None, days: int) -> DataFrame:
@@ -135,12 +136,17 @@ def monthly_revenue(tables: Tables, as_of: datetime | None, months: int = 6) ->
 def order_history(tables: Tables, user_id: int) -> DataFrame:
     """One user's orders in any status with their lines, newest first.
 
-    Storing each step tells Spark how few rows are left, so that the large tables are only scanned.
+    The ids of an ordinary user's orders become a filter of the scan, so that it skips the files and
+    rows of other orders. A user with more than `MAX_LISTED_ORDERS` gets the same rows by the join.
     """
     of_order = ["order_id", "order_date", "status", "total_amount"]
     of_line = ["order_item_id", "product_id", "product_name", "qty", "unit_price", "total_price"]
-    orders = materialize(tables["shop_orders"].where(F.col("user_id") == user_id).select(of_order))
-    lines = materialize(tables["order_items"].join(orders, "order_id"))
+    orders = tables["shop_orders"].where(F.col("user_id") == user_id).select(of_order)
+    ids = [str(key) for key, in orders.select("order_id").dropna().take(MAX_LISTED_ORDERS + 1)]
+    lines = tables["order_items"]
+    if len(ids) <= MAX_LISTED_ORDERS:
+        lines = lines.where(f"order_id IN ({', '.join(ids) or 'NULL'})")
+    lines = lines.join(orders, "order_id")
     return (
         with_product(lines, tables, "product_name")
         .select(*of_order, *of_line)
