@@ -7,7 +7,7 @@ import pytest
 from tests.shops import odd_shop, write_landing
 from tillworks import build_session
 
-# The tests' tables are tiny, so compiling and sizing for throughput would only cost time.
+# Most tables here are tiny, so compiling and sizing for throughput would only cost time.
 QUICK_START = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -19,6 +19,9 @@ QUICK_START = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The way Spark runs by default, for the pass of every query over a landing copy.
+COMPILED = {"spark.sql.codegen.wholeStage": "true"}
+
 # What large tables on a cluster bring about: several ranges per ordering, and shuffled joins. The
 # time zone has a half-hour offset and daylight saving, which no result may depend on.
 LIKE_A_CLUSTER = {
@@ -53,7 +56,10 @@ def cluster(spark):
 @pytest.fixture(scope="session")
 def landed():
     """The folder of the landing copy at a scale factor."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return lambda scale: os.path.join(folder, f"sf{scale}")
 
 
 @pytest.fixture(scope="session")

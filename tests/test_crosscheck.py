@@ -1,11 +1,16 @@
-"""Every query that has a DuckDB statement returns that statement's columns, types and rows."""
+"""Every query that has a DuckDB statement returns that statement's columns, types and rows.
 
+The same runs show the plans of every query, and of every table that it writes on the way.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import bag, duckdb_query, tuples
-from tests.conftest import LIKE_A_CLUSTER, session_with
+from tests.conftest import COMPILED, LIKE_A_CLUSTER, session_with
 from tillworks.catalog import ready_made_queries
 from tillworks.crosscheck import crosscheck_sql
 from tillworks.reports import queries as ordered_reports
@@ -13,6 +18,10 @@ from tillworks.reports import queries as ordered_reports
 STATEMENTS = crosscheck_sql()
 QUERIES = ready_made_queries()
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+SETTINGS = {"landed": COMPILED, "odd": LIKE_A_CLUSTER, "empty": {}}
+
+# These walk chains of competing sign-ups in Python. All other queries stay in the JVM.
+WALKING_CHAINS = {"append_users", "replay_write_requests"}
 
 
 @pytest.fixture(scope="module")
@@ -23,25 +32,48 @@ def shops(landed, odd_landing, make_landing):
 @pytest.fixture(scope="module")
 def results(request, spark, shops):
     """Start the queries of all selected cases, a few at a time, as each leaves most cores idle."""
+    plans = {}
+
+    def record_plan(rows):
+        case = rows.sparkSession.conf.get("tests.case", None)
+        plans.get(case, []).append(rows._jdf.queryExecution().sparkPlan().toString())
+
+    def recording_writer(rows, writer=DataFrame.write.fget):
+        if rows.sparkSession.conf.get("tests.case", "").startswith("odd"):
+            record_plan(rows)
+        return writer(rows)
 
     def run(shop, name):
-        session = session_with(spark, LIKE_A_CLUSTER if shop == "odd" else {})
+        own_plans = plans[f"{shop} {name}"] = []
+        session = session_with(spark, SETTINGS[shop] | {"tests.case": f"{shop} {name}"})
         result = QUERIES[name](session, shops[shop])
-        return result.dtypes, tuples(result)
+        record_plan(result)
+        return result.dtypes, tuples(result), "".join(own_plans)
 
     cases = [it.callspec.params for it in request.session.items if "results" in it.fixturenames]
     pool = ThreadPoolExecutor(5)
-    yield {(case["shop"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording_writer))
+        distinct = dict.fromkeys((case["shop"], case["name"]) for case in cases)
+        yield {case: pool.submit(run, *case) for case in distinct}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("shop", ["landed", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_statement(results, shops, shop, name):
     columns, types, wanted = duckdb_query(shops[shop], STATEMENTS[name])
-    schema, rows = results[shop, name].result()
+    schema, rows, _ = results[shop, name].result()
     assert schema == [(it, SPARK_TYPES.get(kind, kind.lower())) for it, kind in zip(columns, types)]
     assert bag(rows) == bag(wanted)
     assert wanted or shop == "empty"
     if hasattr(ordered_reports, name):
         assert rows == wanted
+
+
+@pytest.mark.parametrize("shop", ["odd"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_query_pairs_all_rows_or_leaves_the_jvm(results, shop, name):
+    *_, plans = results[shop, name].result()
+    found = set(re.findall(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plans))
+    assert plans and found <= ({"InPandas"} if name in WALKING_CHAINS else set())

@@ -10,6 +10,7 @@ from tests.shops import NOW
 from tillworks import open_dataset, publish
 from tillworks.analytics.fulfilment import payment_method_outcomes
 from tillworks.analytics.products import product_catalog
+from tillworks.catalog import ready_made_queries
 from tillworks.plans import loading
 from tillworks.quality.checks import check_all
 from tillworks.quality.reconcile import reconcile_payments, reconcile_shipments
@@ -108,3 +109,18 @@ def test_later_changes_keep_the_layout(clustered):
     assert doubled.count() == 2 * views.count()
     assert all("/slice_name=" in file for file in doubled.inputFiles())
     assert_files_are_sorted(doubled, LOOKUP_LAYOUTS["product_views"].order_by)
+
+
+@pytest.mark.parametrize("name", ["shop_orders", "products"])
+def test_a_layout_keeps_the_lists_in_its_files(spark, clustered, odd_landing, name):
+    stored = spark.read.parquet(*clustered[name].inputFiles())
+    assert bag(map(str, row) for row in tuples(stored)) == bag(
+        map(str, row) for row in tuples(spark.read.parquet(f"{odd_landing}/{name}.parquet"))
+    )
+
+
+def test_loaded_lines_are_never_taken_out_of_stock_again(spark, odd_landing, output):
+    loading.load_dataset(spark, odd_landing, output, NOW)
+    for name in ("oversold_products", "deplete_inventory"):
+        found = ready_made_queries()[name](spark, output)
+        assert bag(tuples(found)) == expected(odd_landing, name)

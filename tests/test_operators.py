@@ -68,7 +68,8 @@ def test_quantiles_are_exact(event_rows, events):
     assert set(tuples(exact_quantiles(event_rows, ["key"], "value", shares))) == wanted
 
 
-def test_stock_is_floored_after_every_line(cluster):
+def test_stock_is_floored_after_every_line(cluster, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.stock.STRETCH", 64)
     dice = random.Random(4)
     histories = [it for size in range(4) for it in itertools.product((-2, 0, 1, 5), repeat=size)]
     cases = list(itertools.product((None, -3, 0, 1, 6), histories))
@@ -89,14 +90,25 @@ def test_stock_is_floored_after_every_line(cluster):
     assert set(tuples(stock_movements(inventory, lines))) == movements
 
 
-def test_sign_ups_that_block_each_other_in_a_long_chain(cluster):
+def test_a_level_beyond_its_type_saturates(spark):
+    inventory = frame(spark, [(1, 5, 0, NOW)], ENTITIES["inventory"].schema)
+    lines = frame(spark, [(1, 1, 1 - 2**31)], "order_item_id long, product_id long, qty int")
+    assert tuples(deplete_inventory(inventory, lines, NOW)) == [(1, 2**31 - 1, 2**31 - 1, NOW)]
+    assert tuples(stock_movements(inventory, lines)) == [(1, 1, 5, 2**31 - 1)]
+
+
+@pytest.mark.parametrize("chains", [1, 30])
+def test_sign_ups_that_block_each_other_in_long_chains(cluster, chains):
     # Made-up contacts: each request shares its email with one neighbour, its phone with the other.
-    chain = [(turn, f"e{turn // 2}", f"p{(turn + 1) // 2}", None) for turn in range(400)]
-    requests = frame(cluster, chain, "request_id long, email string, phone string, outcome string")
+    rows = [
+        (turn * chains + chain, f"e{chain}-{turn // 2}", f"p{chain}-{(turn + 1) // 2}", None)
+        for turn, chain in itertools.product(range(400), range(chains))
+    ]
+    requests = frame(cluster, rows, "request_id long, email string, phone string, outcome string")
     accounts = frame(cluster, [], "email string, phone string, died long")
     claims = label_claims(requests, accounts).withColumn("died", F.lit(AFTER_ALL))
-    judged = reject_taken_contacts(requests, claims, chain_step=251)
-    wanted = {turn: "duplicate_email" if turn % 2 else None for turn in range(400)}
+    judged = reject_taken_contacts(requests, claims)
+    wanted = {key: "duplicate_email" if key // chains % 2 else None for key, *_ in rows}
     assert dict(tuples(judged.select("request_id", "outcome"))) == wanted
 
 

@@ -1,6 +1,9 @@
 """Streams give the batch result whatever the arrival order, repeats, stops and replays."""
 
 import itertools
+import re
+from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,14 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import bag, expected, tuples
-from tests.shops import NOW, ago, as_arrow
-from tillworks import open_dataset
+from tests.shops import NOW, ago, as_arrow, queue
+from tillworks import open_dataset, publish
 from tillworks.operators.requests import QUARANTINE_TABLE
+from tillworks.operators.statements import delete_rows
 from tillworks.operators.updates import STATUS_VERSIONS
 from tillworks.sources.dataset import Draft
-from tillworks.streaming import browsing, orders, stock
+from tillworks.streaming import browsing, orders, queries, stock
 from tillworks.streaming.backfill import backfill
-from tillworks.streaming.runner import Sink, read_feed
+from tillworks.streaming.runner import Sink, read_feed, without_stored
 
 
 class Feeder:
@@ -99,8 +103,7 @@ def test_the_latest_status_wins_in_any_order_of_arrival(feeder):
 
 
 def test_an_order_split_over_batches_counts_once(feeder):
-    lines = feeder.table("order_items")
-    for part in (lines[:150], lines[150:300], lines[300:]):
+    for part in overlapping_thirds(feeder.table("order_items")):
         state = feeder.run(orders.stream_category_sales, order_items=part)
     feeder.assert_matches(state[orders.CATEGORY_SALES], "stream_category_sales")
 
@@ -160,3 +163,49 @@ def test_a_checkpoint_behind_the_tables_stops_the_stream(feeder):
     feeder.sink.commit("job", lambda tables, batch: {}, None, batch_id=5)
     with pytest.raises(RuntimeError, match="behind the tables"):
         feeder.sink.commit("job", lambda tables, batch: {}, None, batch_id=0)
+
+
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_stream(feeder):
+    lines = feeder.table("order_items")
+    feeder.run(stock.stream_inventory, order_items=lines[:30])
+    (feeder.folder / "state" / "_streams").rename(feeder.folder / "mislaid")
+    with pytest.raises(StreamingQueryException, match="behind the tables"):
+        feeder.run(stock.stream_inventory, order_items=lines[30:])
+
+
+def test_a_backfill_takes_late_rows_with_lower_ids(spark, make_landing, output):
+    for ids in ([1, 3], [1, 2, 3, 4]):
+        landing = make_landing(product_views=[(key, 5, None, "s", NOW) for key in ids])
+        counts = queries.stream_view_counts(spark, landing, output)
+    assert tuples(counts) == [(NOW.date(), 5, 4, 4)]
+
+
+def test_lines_that_are_sent_again_change_nothing(feeder):
+    lines = feeder.table("order_items").sort_by("order_item_id")
+    for part in (lines[:200], lines):
+        state = feeder.run(partial(stock.stream_stock_alerts, as_of=NOW), order_items=part)
+    feeder.assert_matches(state["inventory"], "stream_inventory")
+    feeder.assert_matches(state[stock.ALERTS], "stream_stock_alerts")
+
+
+def test_checkout_never_gives_out_the_key_of_a_deleted_order(spark, make_landing, tmp_path):
+    landing = make_landing(
+        shop_users=[{"user_id": key, "cart_id": key} for key in (1, 2)],
+        products=[(1,)],
+        cart_items=[(key, key, 1, 1, Decimal(5)) for key in (1, 2)],
+    )
+    calls = queue(*(("checkout", "carts", {"cart_id": key, "user_id": key}) for key in (1, 2)))
+    feeder, calls = Feeder(spark, landing, tmp_path), as_arrow("write_requests", calls)
+    state = feeder.run(orders.stream_checkout, write_requests=calls[:1])
+    publish(state, state.path, delete_rows(state, "shop_orders", state["shop_orders"]))
+    state = feeder.run(orders.stream_checkout, write_requests=calls[1:])
+    assert tuples(state["order_items"].select("order_item_id", "order_id")) == [(2, 2)]
+
+
+def test_an_old_repeat_shuffles_only_itself_of_the_stored_log(spark, output, capsys):
+    spark.range(3_000_000).write.parquet(output)
+    batch = spark.range(3, 3_000_004, 3_000_000)
+    fresh = without_stored(batch, spark.read.parquet(output), "id")
+    fresh.explain()
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+    assert tuples(fresh) == [(3_000_003,)]

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import fits_amount, or_zero
 from tillworks.operators.joins import splittable_join
-from tillworks.operators.ordering import assign_keys, next_key
+from tillworks.operators.keys import next_key
+from tillworks.operators.ordering import assign_keys
 from tillworks.operators.requests import (
     EMPTY,
     ORDERED,
@@ -26,7 +27,7 @@ from tillworks.operators.requests import (
     stored_lifetimes,
 )
 from tillworks.operators.rows import apply_defaults
-from tillworks.operators.stock import inventory_change
+from tillworks.operators.stock import take_from_stock
 from tillworks.schema import AMOUNT, ENTITIES, Tables
 from tillworks.sources.changes import Change
 
@@ -105,7 +106,7 @@ def _claimed(carts: DataFrame) -> DataFrame:
 
 def number_orders(tables: Tables, carts: DataFrame) -> DataFrame:
     """Give each claimed cart the key of its order, continuing those of the stored orders."""
-    start = next_key(tables["shop_orders"], "order_id")
+    start = next_key(tables, "shop_orders")
     is_claimed = F.isnotnull("request_id")
     return assign_keys(carts, "order_id", ["request_id", "cart_id"], start, is_claimed)
 
@@ -132,7 +133,7 @@ def checkout_items(tables: Tables, carts: DataFrame) -> DataFrame:
         F.col("unit_price").cast(AMOUNT),
         line_amount().cast(AMOUNT).alias("total_price"),
     )
-    start = next_key(tables["order_items"], "order_item_id")
+    start = next_key(tables, "order_items")
     numbered = assign_keys(lines, "order_item_id", LINE_ORDER, start)
     return numbered.select(ENTITIES["order_items"].columns)
 
@@ -171,7 +172,7 @@ def checkout(tables: Tables, requests: DataFrame, as_of: datetime | None) -> App
         {
             "shop_orders": Change(checkout_orders(carts, as_of)),
             "order_items": Change(lines),
-            "inventory": inventory_change(tables["inventory"], lines, as_of),
+            **take_from_stock(tables, lines, as_of),
             "cart_items": clear_carts(carts),
         },
     )

@@ -2,7 +2,9 @@
 
 A request that loses either value reserves neither, which may free its other value for a later one.
 So the winners can't be read off with one `min` per value. They are found in passes: a request that
-is the earliest one left for both of its values wins, and those that it blocks drop out.
+is the earliest one left for both of its values wins, and those that it blocks drop out. Two such
+passes settle a value that many want. What is left are chains of requests that block each other;
+each chain is walked in order, and different chains in parallel.
 """
 
 from __future__ import annotations
@@ -14,17 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import folded
+from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import splittable_join, union_all
-from tillworks.operators.ordering import assign_keys
 from tillworks.operators.requests import DUPLICATE, is_open, settle
 from tillworks.sources.scratch import materialize
 
 CONTACTS = ("email", "phone")
 
-# When requests block each other in long chains, a pass settles few. The earliest of those left,
-# this many at most, are then settled one by one inside a task; nothing later can affect them.
-CHAIN_STEP = 500_000
-
 
 def label_claims(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """The open requests, with their contacts replaced by numbers that are equal where those are.
@@ -70,22 +68,29 @@ def _earliest_for_both(pending: DataFrame) -> DataFrame:
     return pending.join(firsts, "request_id", "left_semi")
 
 
-def _winners_at_front(pending: DataFrame, size: int) -> DataFrame:
+def _winners_in_chains(pending: DataFrame) -> DataFrame:
     def one_by_one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held_until = {}
+        chain, held_until = None, {}
         for batch in batches:
             wins = []
             for claim in batch.itertuples():
+                if claim.chain != chain:
+                    chain, held_until = claim.chain, {}
                 values = (("email", claim.email), ("phone", claim.phone))
                 turn = claim.request_id
                 wins.append(all(held_until.get(value, turn - 1) < turn for value in values))
                 if wins[-1]:
                     held_until.update(dict.fromkeys(values, claim.died))
-            yield batch[wins]
-
-    front = assign_keys(pending, "place", ["request_id"]).where(F.col("place") <= size)
-    in_turn = front.drop("place").repartition(1).sortWithinPartitions("request_id")
-    return in_turn.mapInPandas(one_by_one, pending.schema)
+            yield batch[wins].drop(columns="chain")
+
+    chains = connected_components(pending.select(*CONTACTS)).toDF("email", "chain")
+    return (
+        splittable_join(pending, chains, "email", "left")
+        .withColumn("chain", F.coalesce("chain", "email"))
+        .repartition("chain")
+        .sortWithinPartitions("chain", "request_id")
+        .mapInPandas(one_by_one, pending.schema)
+    )
 
 
 def _covered(claims: DataFrame, winners: DataFrame, kind: str) -> DataFrame:
@@ -95,32 +100,26 @@ def _covered(claims: DataFrame, winners: DataFrame, kind: str) -> DataFrame:
     return joined.where("request_id BETWEEN since AND until").select("request_id")
 
 
-def _winners(pending: DataFrame, chain_step: int) -> DataFrame:
+def _winners(pending: DataFrame) -> DataFrame:
     # A value's label is the first request for it, which gives the first pass without a join.
-    found, before = [pending.where("email = request_id AND phone = request_id")], None
-    while True:
+    found = [pending.where("email = request_id AND phone = request_id")]
+    for find_more in (_earliest_for_both, _winners_in_chains):
         settled = union_all(_covered(pending, found[-1], kind) for kind in CONTACTS)
         pending = materialize(pending.join(settled, "request_id", "left_anti"))
-        left = pending.count()
-        if not left:
-            return union_all(found)
-        winners = _earliest_for_both(pending)
-        if before and 2 * left > before:
-            winners = winners.unionByName(_winners_at_front(pending, chain_step)).distinct()
-        found.append(materialize(winners))
-        before = left
-
-
-def reject_taken_contacts(
-    requests: DataFrame, claims: DataFrame, chain_step: int = CHAIN_STEP
-) -> DataFrame:
+        if pending.isEmpty():
+            break
+        found.append(materialize(find_more(pending)))
+    return union_all(found)
+
+
+def reject_taken_contacts(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """Settle the open requests whose email or phone is taken when their turn comes.
 
     `claims` is the result of `label_claims` plus `died`, the position in the queue up to which each
     new account would hold on to its contacts.
     """
     free = claims.where("NOT email_taken AND NOT phone_taken")
-    winners = _winners(free.select("request_id", "died", *CONTACTS), chain_step)
+    winners = _winners(free.select("request_id", "died", *CONTACTS))
     marks = union_all(
         [
             claims.selectExpr("request_id", "email_taken AS email_held"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.claims import label_claims, reject_taken_contacts
 from tillworks.operators.joins import splittable_join, union_all
-from tillworks.operators.ordering import assign_keys, next_key
+from tillworks.operators.keys import next_key
+from tillworks.operators.ordering import assign_keys
 from tillworks.operators.requests import (
     AFTER_ALL,
     BEFORE_ALL,
@@ -25,11 +26,10 @@ from tillworks.operators.requests import (
     settle,
     stored_lifetimes,
 )
-from tillworks.operators.stock import inventory_change
+from tillworks.operators.stock import take_from_stock
 from tillworks.schema import ENTITIES, REQUEST_SCHEMA, Tables
 from tillworks.session import concurrently
 from tillworks.sources.changes import Change
-from tillworks.sources.dataset import columns_of
 from tillworks.sources.scratch import materialize
 
 # The entities whose inserts never compete with each other for a unique value.
@@ -68,8 +68,7 @@ def judge_inserts(
 
 def accept_inserts(tables: Tables, judged: DataFrame, name: str) -> DataFrame:
     """Settle the open requests as inserted, with `new_key` continuing the table's keys."""
-    key = ENTITIES[name].key
-    start = next_key(columns_of(tables, name, key), key)
+    start = next_key(tables, name)
     return settle(assign_keys(judged, "new_key", ["request_id"], start, is_open()), INSERTED)
 
 
@@ -85,7 +84,7 @@ def insert_into(tables: Tables, requests: DataFrame, name: str, as_of: datetime
     rows = inserted_rows(settled, name)
     changes = {name: Change(rows)}
     if name == "order_items":
-        changes["inventory"] = inventory_change(tables["inventory"], rows, as_of)
+        changes |= take_from_stock(tables, rows, as_of)
     return Applied(settled, changes)
 
 

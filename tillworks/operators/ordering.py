@@ -41,14 +41,6 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add the column `RANGE`, which rises with `order`. Ranges hold about equally many rows.
-
-    The cuts come from a sample, so a plan that reads the result twice must materialize it first.
-    """
-    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
-
-
 def _store_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Store sorted rows with their `RANGE` and `_position` in it, and count the files written."""
     stored = materialize(
@@ -144,12 +136,6 @@ def in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     return Ordered(ranged.drop("_source"), keys, first_keys, range_count)
 
 
-def next_key(table: DataFrame, key: str) -> int:
-    """One above a table's largest key, or 1 if it has none."""
-    largest = table.agg(F.max(key)).first()[0]
-    return 1 if largest is None else largest + 1
-
-
 def assign_keys(
     rows: DataFrame,
     key: str,

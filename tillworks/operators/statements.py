@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.rules import as_declared
 from tillworks.operators.deletes import delete_restrict, existing_keys, propagate_deletes
 from tillworks.operators.joins import union_all
-from tillworks.operators.ordering import assign_keys, next_key
+from tillworks.operators.keys import next_key
+from tillworks.operators.ordering import assign_keys
 from tillworks.operators.rows import apply_defaults, apply_updates
-from tillworks.operators.stock import inventory_change
+from tillworks.operators.stock import take_from_stock
 from tillworks.quality import checks
 from tillworks.schema import ENTITIES, Tables
 from tillworks.sources.changes import Change, Changes
@@ -89,7 +90,7 @@ def append_rows(
     if brings_key:
         rows = materialize(rows)
     else:
-        rows = assign_keys(rows, entity.key, order_by or rows.columns, next_key(table, entity.key))
+        rows = assign_keys(rows, entity.key, order_by or rows.columns, next_key(tables, name))
     rows = rows.drop(*(column for column in order_by or () if column not in entity.columns))
     rows = _in_declared_types(apply_defaults(rows, name, as_of), name)
     findings = [checks.value_findings(rows, name, inserting=True)]
@@ -100,7 +101,7 @@ def append_rows(
     _require_none(*findings)
     changes = {name: Change(rows)}
     if name == "order_items":
-        changes["inventory"] = inventory_change(tables["inventory"], rows, as_of)
+        changes |= take_from_stock(tables, rows, as_of)
     return changes
 
 

@@ -4,6 +4,8 @@ Each line subtracts its quantity and the result is floored at 0. Quantities may
 order of the lines matters: stock 1 ends at 2 after lines of 5 and -2. No loop is needed all the
 same. If the running total of a product's lines reaches `peak` at most and ends at `units`, a level
 ends at `max(level, peak) - units`, since the floor forgives exactly the shortfall at the peak.
+
+The ids of the lines that have been taken out are kept in `APPLIED_LINES`, so that none goes twice.
 """
 
 from __future__ import annotations
@@ -16,11 +18,19 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import instant
 from tillworks.functions.numbers import or_zero
-from tillworks.operators.ordering import RANGE, cut_into_ranges, in_order
-from tillworks.sources.changes import Change
+from tillworks.operators.ordering import in_order
+from tillworks.schema import Tables
+from tillworks.sources.changes import Change, Changes
 
 LEVELS = ("stock", "reserved")
 LOW_STOCK = 10
+MAX_LEVEL = 2**31 - 1
+
+APPLIED_LINES = "applied_order_items"
+OPENING_STOCK = "opening_stock"
+
+# The lines of one product are summarized in stretches of this many ids.
+STRETCH = 1 << 20
 
 
 def available() -> Column:
@@ -31,15 +41,17 @@ def available() -> Column:
 def demand(lines: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Summarize the lines of each key, in order, as `units` and `peak`.
 
-    The lines of a best seller are summarized range by range, and only the summaries meet in a task.
+    The first column of `order_by` is an id. The lines of a best seller are summarized stretch by
+    stretch of that id, so they are shuffled once and only the summaries meet in a task.
     """
-    in_range = Window.partitionBy(*keys, RANGE).orderBy(*order_by)
-    running = F.sum("qty").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    units_before = F.sum("units").over(Window.partitionBy(*keys).orderBy(RANGE)) - F.col("units")
+    in_stretch = Window.partitionBy(*keys, "stretch").orderBy(*order_by)
+    running = F.sum("qty").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0))
+    stretches = Window.partitionBy(*keys).orderBy("stretch")
+    units_before = F.sum("units").over(stretches) - F.col("units")
     return (
-        cut_into_ranges(lines.select(*keys, *order_by, "qty"), *keys, *order_by)
+        lines.selectExpr(*keys, *order_by, "qty", f"{order_by[0]} div {STRETCH} AS stretch")
         .withColumn("running", running)
-        .groupBy(*keys, RANGE)
+        .groupBy(*keys, "stretch")
         .agg(F.sum("qty").alias("units"), F.max("running").alias("peak"))
         .withColumn("peak", units_before + F.col("peak"))
         .groupBy(*keys)
@@ -48,8 +60,12 @@ def demand(lines: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Da
 
 
 def level_after(level: str, units: Column | str = "units", peak: Column | str = "peak") -> Column:
-    """A stock level after a demand. A null level stays null, and a null demand changes nothing."""
-    return F.when(F.isnotnull(level), F.greatest(level, peak) - or_zero(units)).cast("int")
+    """A stock level after a demand. A null level stays null, and a null demand changes nothing.
+
+    A level that negative quantities take beyond what its column can hold ends at `MAX_LEVEL`.
+    """
+    exact = F.greatest(level, peak).cast("long") - or_zero(units)
+    return F.when(F.isnotnull(level), F.least(exact, F.lit(MAX_LEVEL))).cast("int")
 
 
 def inventory_change(
@@ -82,6 +98,31 @@ def deplete_inventory(
     return inventory_change(inventory, lines, as_of, order_by).applied_to(inventory)
 
 
+def mark_applied(lines: DataFrame) -> Changes:
+    """Record that order lines have been taken out of stock."""
+    return {APPLIED_LINES: Change(lines.select("order_item_id"))}
+
+
+def take_from_stock(tables: Tables, lines: DataFrame, as_of: datetime | None) -> Changes:
+    """Take order lines out of the inventory, and record that they have been."""
+    return {"inventory": inventory_change(tables["inventory"], lines, as_of), **mark_applied(lines)}
+
+
+def unapplied_lines(tables: Tables) -> DataFrame:
+    """The stored order lines that no job has taken out of stock yet."""
+    if APPLIED_LINES not in tables:
+        return tables["order_items"]
+    return tables["order_items"].join(tables[APPLIED_LINES], "order_item_id", "left_anti")
+
+
+def catch_up_stock(tables: Tables, as_of: datetime | None) -> Changes:
+    """Take out the `unapplied_lines`. If that is all lines, the stock before them is kept too."""
+    changes = take_from_stock(tables, unapplied_lines(tables), as_of)
+    if APPLIED_LINES not in tables:
+        changes[OPENING_STOCK] = Change(tables["inventory"].select("product_id", "stock"))
+    return changes
+
+
 def stock_movements(inventory: DataFrame, lines: DataFrame) -> DataFrame:
     """Each order line with its product's stock before and after it, where the stock is known."""
     stocked = inventory.where("stock IS NOT NULL").select("product_id", "stock")

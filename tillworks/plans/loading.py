@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import union_all
-from tillworks.operators.stock import deplete_inventory
+from tillworks.operators.stock import catch_up_stock
 from tillworks.quality.checks import check_all
 from tillworks.quality.quarantine import ACCEPTED, VERDICTS, judge_rows
 from tillworks.reports.views import register_views
 from tillworks.schema import ENTITIES, LOGS, Entity, generations
 from tillworks.session import concurrently
-from tillworks.sources.dataset import Dataset, Draft, empty_dataset, no_rows, open_landing, publish
+from tillworks.sources.dataset import (
+    Dataset,
+    Draft,
+    empty_dataset,
+    is_landed,
+    no_rows,
+    open_landing,
+    publish,
+)
+from tillworks.sources.landing import LANDED_TABLES, read_landed
 from tillworks.sources.layout import LOOKUP_LAYOUTS, SLICE, Layout
 
 BROKEN_RULES = "broken_rules"
@@ -40,9 +49,8 @@ def load_dataset(spark: SparkSession, source: str, output: str, as_of: datetime
     """
     landed = open_landing(spark, source)
     tables = {name: landed[name].distinct() if name in LOGS else landed[name] for name in ENTITIES}
-    tables["inventory"] = deplete_inventory(landed["inventory"], landed["order_items"], as_of)
     draft = Draft(empty_dataset(spark), output)
-    draft.apply(tables)
+    draft.apply(tables | catch_up_stock(landed, as_of))
     draft.write(BROKEN_RULES, check_all(draft.preview()))
     dataset = draft.publish()
     register_views(dataset, as_of)
@@ -72,9 +80,19 @@ def load_with_quarantine(spark: SparkSession, source: str, output: str) -> Datas
 def write_clustered(
     dataset: Dataset, output: str, layouts: Mapping[str, Layout] = LOOKUP_LAYOUTS
 ) -> Dataset:
-    """Rewrite tables sliced and sorted for lookups. Later changes to them keep the layout."""
+    """Rewrite tables sliced and sorted for lookups. Later changes to them keep the layout.
+
+    The files hold landed rows whole, with the lists that they arrived with.
+    """
     draft = Draft(dataset, output)
-    concurrently(dataset.spark, lambda it: draft.write(it, dataset[it], layouts[it]), layouts)
+
+    def write(name: str) -> None:
+        rows = whole = dataset[name]
+        if name in LANDED_TABLES and is_landed(dataset, name):
+            whole = read_landed(dataset.spark, dataset.manifest.landing, name)
+        draft.write(name, whole, layouts[name], shown=rows.columns)
+
+    concurrently(dataset.spark, write, layouts)
     return draft.publish()
 
 

@@ -200,10 +200,10 @@ def checkout_inventory(
 def deplete_inventory(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = LANDING_TIME
 ) -> DataFrame:
-    """Take all order lines out of stock and reservations, and give the new inventory."""
+    """Take all order lines out of stock and reservations, once, and give the new inventory."""
     dataset = open_dataset(spark, data_dir)
-    change = stock.inventory_change(dataset["inventory"], dataset["order_items"], as_of)
-    return publish(dataset, or_new_folder(spark, output), {"inventory": change})["inventory"]
+    changes = stock.catch_up_stock(dataset, as_of)
+    return publish(dataset, or_new_folder(spark, output), changes)["inventory"]
 
 
 def merge_inventory(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import splittable_join
-from tillworks.operators.stock import demand
+from tillworks.operators.stock import OPENING_STOCK, demand, unapplied_lines
 from tillworks.schema import Tables
 from tillworks.sources.dataset import columns_of
 
@@ -14,11 +14,15 @@ from tillworks.sources.dataset import columns_of
 def oversold_products(tables: Tables) -> DataFrame:
     """The products whose order lines at some point exceed their stock, and by how many units.
 
-    Taking lines out of stock stops at 0, which hides exactly this `shortfall`.
+    Taking lines out of stock stops at 0, which hides exactly this `shortfall`. So a dataset whose
+    lines have been taken out is judged by its opening stock, or without one by the lines left.
     """
+    if OPENING_STOCK in tables:
+        stock, lines = tables[OPENING_STOCK], tables["order_items"]
+    else:
+        stock, lines = tables["inventory"], unapplied_lines(tables)
     return (
-        tables["inventory"]
-        .join(demand(tables["order_items"], ["product_id"], ["order_item_id"]), "product_id")
+        stock.join(demand(lines, ["product_id"], ["order_item_id"]), "product_id")
         .where("peak > stock")
         .selectExpr("product_id", "stock", "units AS units_ordered", "peak - stock AS shortfall")
     )

@@ -25,7 +25,8 @@ from tillworks.operators.checkout import checkout_orders, line_amount
 from tillworks.operators.deletes import propagate_deletes
 from tillworks.operators.inserts import accept_inserts, inserted_rows, reject_repeats
 from tillworks.operators.joins import union_all
-from tillworks.operators.ordering import assign_keys, next_key
+from tillworks.operators.keys import next_key
+from tillworks.operators.ordering import assign_keys
 from tillworks.operators.requests import (
     AFTER_ALL,
     BEFORE_ALL,
@@ -46,7 +47,7 @@ from tillworks.operators.requests import (
     settle,
 )
 from tillworks.operators.rows import apply_updates
-from tillworks.operators.stock import LEVELS, demand, level_after
+from tillworks.operators.stock import LEVELS, demand, level_after, mark_applied
 from tillworks.operators.updates import judge_product_updates
 from tillworks.replay.lifetimes import (
     births,
@@ -107,7 +108,8 @@ class _Replay:
             self._settle_deletes,
         )
         self.grown["inventory"] = _deplete_since_set(levels, new_lines, self.as_of)
-        return Applied(*self._side_by_side(self._outcomes, self._after_deletes))
+        outcomes, changes = self._side_by_side(self._outcomes, self._after_deletes)
+        return Applied(outcomes, changes | mark_applied(inserted_rows(new_lines, "order_items")))
 
     def _side_by_side(self, *steps: Callable[[], object]) -> list:
         return concurrently(self.requests.sparkSession, lambda step: step(), steps)
@@ -194,7 +196,7 @@ class _Replay:
         )
         lines = union_all([self._with_parents("order_items"), copied])
         order = ["request_id", "put_in_cart_at", "cart_item_id"]
-        start = next_key(self.tables["order_items"], "order_item_id")
+        start = next_key(self.tables, "order_items")
         lines = settle(assign_keys(lines, "new_key", order, start, is_open()), INSERTED)
         return accepted(self._record_inserts("order_items", lines))
 

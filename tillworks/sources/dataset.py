@@ -65,6 +65,10 @@ class StoredTable:
         return rows.select(*schema.names, *([SLICE] if self.layout else []))
 
 
+def _manifest_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One version of a dataset. Entities that it doesn't list are read from `landing`."""
@@ -123,6 +127,10 @@ class Dataset(Mapping[str, DataFrame]):
             )
         return self._scans[name]
 
+    def is_newest(self) -> bool:
+        """Whether no later version has been published. This looks for one file and lists none."""
+        return not Folder(self.spark, self.path).matching(_manifest_file(self.manifest.version + 1))
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped jobs, for a retention job to remove."""
         used = {
@@ -197,12 +205,18 @@ class Draft:
         rows.write.parquet(f"{self._root(name)}/{folder}", partitionBy=list(split_by) or None)
         return folder
 
-    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace a table whole. It keeps the layout that it had, unless one is given."""
+    def write(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, shown: Sequence[str] = ()
+    ) -> None:
+        """Replace a table whole. It keeps the layout that it had, unless one is given.
+
+        The files have all columns of `rows`, and the table those that are `shown`, by default all.
+        """
         if layout is None and name in self._tables:
             layout = self._tables[name].layout
         folders = [self._save(name, rows, layout)]
-        self._tables[name] = StoredTable(self._root(name), rows.schema.jsonValue(), folders, layout)
+        schema = T.StructType([rows.schema[column] for column in shown or rows.columns])
+        self._tables[name] = StoredTable(self._root(name), schema.jsonValue(), folders, layout)
 
     def write_routed(self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass, sending each row to the one that column `by` names.
@@ -268,7 +282,7 @@ class Draft:
         """Make everything written visible at once, with the stream batches that it covers."""
         dataset = self.preview(stream_positions)
         text = json.dumps(asdict(dataset.manifest))
-        self._folder.write_new(f"_versions/{self._version:012d}.json", text)
+        self._folder.write_new(_manifest_file(self._version), text)
         return dataset
 
 

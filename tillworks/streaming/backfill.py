@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.operators.joins import splittable_join
 from tillworks.session import concurrently
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.files import Folder
@@ -38,13 +39,13 @@ def _stage(rows: DataFrame, feed: str) -> str:
 
 
 def _undelivered(table: DataFrame, feed: str) -> DataFrame:
-    """The rows whose first column is above all that the feed has been given."""
+    """The rows whose first column has a value that the feed has not been given."""
     spark, key = table.sparkSession, table.columns[0]
     deliveries = Folder(spark, feed).matching("delivery-*")
     if not deliveries:
         return table
-    last = spark.read.schema(table.schema).parquet(*deliveries).agg(F.max(key)).first()[0]
-    return table if last is None else table.where(F.col(key) > last)
+    delivered = spark.read.schema(table.schema).parquet(*deliveries).select(key).distinct()
+    return splittable_join(table, delivered, key, "left_anti")
 
 
 def backfill(
@@ -57,8 +58,8 @@ def backfill(
     """Feed whole landed tables to a job in batches, and return the job's tables.
 
     The job is called with one stream per name and then the sink. It is resumed from its checkpoint
-    after each delivery to `<sink>/feeds/<name>`. A backfill that was stopped can be run again, and
-    goes on where its deliveries ended.
+    after each delivery to `<sink>/feeds/<name>`. A backfill can be run again, after a stop or
+    when late rows have landed, and then delivers just the ids that are missing.
     """
     spark = sink.base.spark
     feeds = {name: f"{sink.path}/feeds/{name}" for name in names}

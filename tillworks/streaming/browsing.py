@@ -24,7 +24,8 @@ from tillworks.operators.visits import (
 from tillworks.schema import Tables
 from tillworks.session import concurrently
 from tillworks.sources.changes import Change, Changes
-from tillworks.sources.layout import LOOKUP_LAYOUTS
+from tillworks.sources.dataset import Dataset
+from tillworks.sources.layout import LOOKUP_LAYOUTS, SLICE
 from tillworks.sources.scratch import materialize
 from tillworks.streaming.runner import Sink, in_range_of, unseen
 
@@ -57,8 +58,16 @@ def _near(
     return splittable_join(candidates, by_key, key, "left_semi", is_near)
 
 
-def _view_counts(tables: Tables, batch: DataFrame) -> Changes:
-    fresh = unseen(batch, tables, VIEW_LOG, "view_id")
+def _logged_on_days_of(batch: DataFrame, tables: Dataset) -> Tables:
+    """The log cut down to the days that a batch has. A copy of a view is on the same day."""
+    if VIEW_LOG not in tables:
+        return {}
+    days = batch.select(LOOKUP_LAYOUTS["product_views"].slice_name()).distinct().collect()
+    return {VIEW_LOG: tables.with_slices(VIEW_LOG).where(F.col(SLICE).isin([it[0] for it in days]))}
+
+
+def _view_counts(tables: Dataset, batch: DataFrame) -> Changes:
+    fresh = unseen(batch, _logged_on_days_of(batch, tables), VIEW_LOG, "view_id")
     dated = fresh.where("viewed_at IS NOT NULL").withColumn("view_day", utc_day("viewed_at"))
     key = ["view_day", "product_id"]
     counts = dated.groupBy(key).agg(

@@ -13,6 +13,7 @@ from tillworks.functions.clock import now, utc_day
 from tillworks.functions.numbers import money_sum
 from tillworks.operators.checkout import checkout
 from tillworks.operators.joins import splittable_join
+from tillworks.operators.keys import remember_keys
 from tillworks.operators.requests import (
     OUTCOMES_TABLE,
     QUARANTINE_TABLE,
@@ -21,15 +22,16 @@ from tillworks.operators.requests import (
     rejected,
 )
 from tillworks.operators.sales import dated_orders, with_product
-from tillworks.operators.updates import restate_orders, status_changes
+from tillworks.operators.updates import STATUS_VERSIONS, restate_orders, status_changes
 from tillworks.schema import ENTITIES, Tables
 from tillworks.sources.changes import Change, Changes
 from tillworks.sources.scratch import materialize
-from tillworks.streaming.runner import Sink, in_range_of, unseen
+from tillworks.streaming.runner import Sink, in_range_of, unseen, without_stored
 
 CHECKOUTS = "checkouts"
 CATEGORY_SALES = "daily_category_sales"
 COUNTED_ORDERS = "category_orders_counted"
+COUNTED_LINES = "category_lines_counted"
 
 
 def _named_by(calls: DataFrame, tables: Tables) -> Tables:
@@ -51,7 +53,8 @@ def stream_checkout(
 ) -> StreamingQuery:
     """Serve checkout calls that arrive in ascending request_id, listing the orders in `checkouts`.
 
-    A call that arrives again in a later batch is found in the ledger and ignored.
+    A call that arrives again in a later batch is found in the ledger and ignored. Each batch
+    leaves its next keys for the one after it, which need not search all orders for them.
     """
 
     def step(tables: Tables, batch: DataFrame) -> Changes:
@@ -60,7 +63,8 @@ def stream_checkout(
         orders = accepted(applied.requests).selectExpr(
             "request_id", "new_key AS order_id", "cart_id", "user_id", "line_count", "total_amount"
         )
-        return {**applied.with_ledger(), CHECKOUTS: Change(orders)}
+        used = {name: applied.changes[name].added for name in ("shop_orders", "order_items")}
+        return {**applied.with_ledger(), **remember_keys(tables, used), CHECKOUTS: Change(orders)}
 
     return sink.start("checkout", step, requests.where("verb = 'checkout'"))
 
@@ -69,9 +73,13 @@ def _order_statuses(tables: Tables, batch: DataFrame) -> Changes:
     updates = materialize(read_updates(batch, "shop_orders"))
     invalid = rejected(updates)
     if QUARANTINE_TABLE in tables:
-        known = in_range_of(tables[QUARANTINE_TABLE], invalid, "request_id")
-        invalid = invalid.join(known, "request_id", "left_anti")
-    return {**status_changes(restate_orders(tables, updates)), QUARANTINE_TABLE: Change(invalid)}
+        invalid = without_stored(invalid, tables[QUARANTINE_TABLE], "request_id")
+    reached = {
+        name: in_range_of(tables[name], updates, "order_id").join(updates, "order_id", "left_semi")
+        for name in ("shop_orders", STATUS_VERSIONS)
+        if name in tables
+    }
+    return {**status_changes(restate_orders(reached, updates)), QUARANTINE_TABLE: Change(invalid)}
 
 
 def stream_order_status(requests: DataFrame, sink: Sink) -> StreamingQuery:
@@ -81,6 +89,7 @@ def stream_order_status(requests: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def _category_sales(tables: Tables, batch: DataFrame) -> Changes:
+    batch = unseen(batch, tables, COUNTED_LINES, "order_item_id")
     orders = in_range_of(dated_orders(tables), batch, "order_id")
     sales = (
         with_product(batch.join(orders, "order_id"), tables, "category_id")
@@ -97,6 +106,7 @@ def _category_sales(tables: Tables, batch: DataFrame) -> Changes:
     if CATEGORY_SALES in tables:
         totals = totals.unionByName(tables[CATEGORY_SALES])
     return {
+        COUNTED_LINES: Change(batch.select("order_item_id")),
         COUNTED_ORDERS: Change(sales.where("orders_count = 1").select("order_id", "category_id")),
         CATEGORY_SALES: totals.groupBy("order_day", "category_id").agg(
             F.sum("units").alias("units"),
@@ -109,7 +119,7 @@ def _category_sales(tables: Tables, batch: DataFrame) -> Changes:
 def stream_category_sales(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep `daily_category_sales` current as order lines arrive in any order.
 
-    A side table remembers which orders have been counted for which category, so that an order whose
-    lines come in several batches counts once.
+    Side tables remember which lines have been counted, and which orders for which category, so that
+    a line that comes again and an order whose lines come in several batches each count once.
     """
     return sink.start("category_sales", _category_sales, lines)

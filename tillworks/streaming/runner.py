@@ -1,7 +1,8 @@
 """Running a stream so that each of its batches changes a dataset exactly once.
 
 Spark may hand a batch over again after a stop. The number of the last batch is therefore published
-in the same manifest as that batch's changes, and a batch that is already covered is skipped.
+in the same manifest as that batch's changes, and a batch that is already covered is skipped. The
+number goes with the id of the stream, because one with a new checkpoint counts from 0 again.
 
 The state of a job is its tables and not Spark's state store. That needs no watermark, so no row is
 ever dropped for being late, and a hot key is split like in any batch job.
@@ -9,14 +10,16 @@ ever dropped for being late, and a hot key is split like in any batch job.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.operators.joins import splittable_join
 from tillworks.schema import Tables
 from tillworks.sources.changes import Changes
 from tillworks.sources.dataset import Dataset, Draft, find_dataset
@@ -33,7 +36,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(landed_schema(name)).parquet(folder, recursiveFileLookup=True)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Sink:
     """The dataset at `path` that a stream keeps current. Before the first batch, it is `base`.
 
@@ -44,24 +47,29 @@ class Sink:
     base: Dataset
     path: str
     interval: str | None = None
+    _published: Dataset | None = field(default=None, init=False, repr=False)
 
     def current(self) -> Dataset:
         """The tables as of the last committed batch."""
-        published = find_dataset(self.base.spark, self.path)
-        return self.base if published is None else published
+        if self._published is None or not self._published.is_newest():
+            self._published = find_dataset(self.base.spark, self.path)
+        return self.base if self._published is None else self._published
 
     def commit(self, job: str, step: Step, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch and publish its changes, unless that has happened before."""
         state, checkpoint = self.current(), self._checkpoint(job)
-        committed = state.manifest.stream_positions.get(checkpoint, -1)
-        if batch_id < committed:
+        metadata = json.loads(Folder(state.spark, checkpoint).read_last("metadata") or "{}")
+        stream, positions = f"{checkpoint}#{metadata.get('id')}", state.manifest.stream_positions
+        was_replaced = any(it.startswith(f"{checkpoint}#") for it in positions.keys() - {stream})
+        committed = positions.get(stream, -1)
+        if was_replaced or batch_id < committed:
             raise RuntimeError(f"{checkpoint} is behind the tables; was it removed or restored?")
         if batch_id == committed:
             return
         with scratch_scope(state.spark):
             draft = Draft(state, self.path)
             draft.apply(step(state, batch))
-            draft.publish({checkpoint: batch_id})
+            self._published = draft.publish({stream: batch_id})
 
     def start(self, job: str, step: Step, stream: DataFrame) -> StreamingQuery:
         """Start or resume the job of this name."""
@@ -83,9 +91,17 @@ def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(lowest, highest))
 
 
+def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key a stored table doesn't have.
+
+    The stored keys are first matched with the batch, which Spark can broadcast. So however old a
+    repeated row is, the table's keys are only scanned and never shuffled.
+    """
+    repeated = in_range_of(stored, rows, key).select(key).join(rows.select(key), key, "left_semi")
+    return splittable_join(rows, repeated, key, "left_anti")
+
+
 def unseen(rows: DataFrame, tables: Tables, name: str, key: str) -> DataFrame:
     """The distinct rows of a batch whose key the named table, if it exists, doesn't have yet."""
-    fresh = rows.distinct()
-    if name in tables:
-        fresh = fresh.join(in_range_of(tables[name], rows, key), key, "left_anti")
-    return materialize(fresh.select(rows.columns))
+    fresh = without_stored(rows, tables[name], key) if name in tables else rows
+    return materialize(fresh.distinct())

@@ -1,4 +1,7 @@
-"""Keeping stock current as order lines arrive, in batches of ascending order_item_id."""
+"""Keeping stock current as order lines arrive, in batches of ascending order_item_id.
+
+A line that comes again is skipped. One that comes late is applied when it arrives.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.operators.stock import LOW_STOCK, inventory_change, stock_alerts
+from tillworks.operators.stock import APPLIED_LINES, LOW_STOCK, stock_alerts, take_from_stock
 from tillworks.schema import Tables
 from tillworks.sources.changes import Change, Changes
-from tillworks.streaming.runner import Sink
+from tillworks.streaming.runner import Sink, unseen
 
 ALERTS = "stock_alerts"
 
 
+def _new_lines(tables: Tables, batch: DataFrame) -> DataFrame:
+    lines = batch.select("order_item_id", "product_id", "qty")
+    return unseen(lines, tables, APPLIED_LINES, "order_item_id")
+
+
 def stream_inventory(lines: DataFrame, sink: Sink, as_of: datetime | None = None) -> StreamingQuery:
     """Take each arriving order line out of the sink's `inventory`."""
 
     def step(tables: Tables, batch: DataFrame) -> Changes:
-        return {"inventory": inventory_change(tables["inventory"], batch, as_of)}
+        return take_from_stock(tables, _new_lines(tables, batch), as_of)
 
     return sink.start("inventory", step, lines)
 
@@ -30,9 +38,8 @@ def stream_stock_alerts(
     """Like `stream_inventory`, and add to `stock_alerts` when a product runs low or sells out."""
 
     def step(tables: Tables, batch: DataFrame) -> Changes:
-        return {
-            ALERTS: Change(stock_alerts(tables["inventory"], batch, threshold)),
-            "inventory": inventory_change(tables["inventory"], batch, as_of),
-        }
+        fresh = _new_lines(tables, batch)
+        alerts = stock_alerts(tables["inventory"], fresh, threshold)
+        return {ALERTS: Change(alerts), **take_from_stock(tables, fresh, as_of)}
 
     return sink.start("stock_alerts", step, lines)
