@@ -1,11 +1,14 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 They outlive any executor, cut the lineage of iterative jobs, and have a known size, from which
-Spark decides whether a join may broadcast them.
+Spark decides whether a join may broadcast them. A local session without that setting gets a
+temporary folder, which goes when the process ends.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,7 +29,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+    own_folder = tempfile.mkdtemp(prefix="tillworks-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
