@@ -28,10 +28,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "a",
     "  two  spaces \n\n and\ttabs\r\n",
-    "no break em　wide\u0085next line   \x1c \x00",
+    "no\u00a0break\u2003em\u3000wide\u0085next\u2028line \u00a0 \x1c \x00",
     "<s> </s> <unk> <0x41> <|endoftext|> a<|endoftext|>b ▁mark ▁▁",
     "it's they'll 12345 3.14 #*$%&|<> ---",
-    "😀😀 👩‍👩‍👧 漢字かな交じり文 é \U0010fffd",
+    "😀😀 👩\u200d👩\u200d👧 漢字かな交じり文 e\u0301 \U0010fffd",
     "x" * 700,
     " " * 300 + "indented",
     "ab " * 150,

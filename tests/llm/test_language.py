@@ -49,8 +49,9 @@ def test_an_unknown_script_is_rejected_but_still_named(spark, model):
 
 
 def test_odd_rows_are_undetermined_exactly_without_a_letter(spark, model):
-    results = dicts(identify_languages(documents(spark, [*odd_rows(), (1, "12 ́ ...")]), model))
-    assert len(results) == len(odd_rows()) + 1
+    rows = [*odd_rows(), (1, "12 \u0301 ...")]
+    results = dicts(identify_languages(documents(spark, rows), model))
+    assert len(results) == len(rows)
     for row in results:
         if any(map(str.isalpha, row["text"] or "")):
             assert row["lang_pred"] in SYLLABLES and 0 < row["score"] <= 1

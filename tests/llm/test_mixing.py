@@ -15,7 +15,7 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_go_by_code_point_with_null_last(cluster):
-    sources = ["", "Z", "a10", "a2", "￿", "😀", None]
+    sources = ["", "Z", "a10", "a2", "\uffff", "😀", None]
     docs = documents(cluster, [(1, "", None, source) for source in sources[::-1] * 2])
     assert dict(tuples(cycled_weights(docs))) == dict(zip(sources, [1, 2, 3, 1, 2, 3, 1]))
 

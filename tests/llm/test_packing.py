@@ -44,7 +44,7 @@ def test_pieces_are_the_binary_digits_of_what_full_ones_leave():
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text() | st.text(" \n  'sé1."), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text(" \n\u00a0\u2003'sé1."), min_size=1, max_size=5))
 def test_any_texts_get_the_librarys_ids(encode, ids_of, texts):
     assert [ids.tolist() for ids in encode(pa.array(texts))] == list(map(ids_of, texts))
 

@@ -1,4 +1,6 @@
-"""The text queries run from the command line, and survive the loss of shuffle output."""
+"""The text queries run from the command line, survive lost shuffle output, and sample evenly."""
+
+from collections import Counter
 
 import pytest
 
@@ -6,6 +8,7 @@ from tests.compare import bag, tuples
 from tests.test_lost_executors import losing_shuffle_output
 from tillworks.llm import queries
 from tillworks.llm.__main__ import main
+from tillworks.llm.frames import balanced_sample
 
 
 @pytest.mark.parametrize("name", ["repeated_bytes_removed", "near_duplicate_classes"])
@@ -14,3 +17,11 @@ def test_recomputed_stages_give_what_the_command_saves(spark, cluster, landed, o
     with losing_shuffle_output(cluster):
         rows = tuples(getattr(queries, name)(cluster, landed(0.01)))
     assert bag(rows) == bag(tuples(spark.read.parquet(output)))
+
+
+def test_a_sample_is_bounded_balanced_and_not_flooded_by_copies(spark):
+    rows = spark.range(3000).selectExpr("IF(id < 2990, 'common', 'rare') AS label", "id AS value")
+    labels = Counter(label for label, _ in tuples(balanced_sample(rows, "label", 200)))
+    assert labels["rare"] == 10 and 60 <= labels["common"] <= 140
+    copies = rows.selectExpr("label", "value % 30 AS value")
+    assert set(bag(tuples(balanced_sample(copies, "label", 2000))).values()) == {1}

@@ -53,7 +53,7 @@ def test_odd_rows_are_counted(spark, path, emitted):
 def test_bytes_that_are_no_text_count_as_replacement_characters(spark, path, emitted):
     # A made-up text that is deliberately not valid UTF-8.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert tuples(count_tokens(broken, path).select("n_tokens")) == [(emitted("a�b"),)]
+    assert tuples(count_tokens(broken, path).select("n_tokens")) == [(emitted("a\ufffdb"),)]
 
 
 def test_the_query_counts_the_corpus(spark, landed, emitted):

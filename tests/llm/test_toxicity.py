@@ -74,7 +74,7 @@ def test_disguised_insults_are_found(spark, model):
         "BLOCKWHIG!!",
         "b.l.o.c.k.w.h.i.g",
         "f u z z g r u b",
-        "fuzz​gr4ub",
+        "fuzz\u200bgr4ub",
         "blocxkwhig",
         "fuzzzgruub",
         "chumiwobble",

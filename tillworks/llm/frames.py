@@ -118,12 +118,12 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 
 def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most `size` rows, chosen by their hashes, with an equal allowance for each label."""
+    """At most `size` distinct rows, chosen by their hashes, with an equal allowance per label."""
     counts = materialize(rows.groupBy(label).count())
     allowance = size / max(counts.count(), 1)
     draw = uniform(*rows.columns)
     ranked = with_facts(
         rows, counts, {label: F.col(label)}, lambda it: F.struct((draw * it["count"]).alias("turn"))
     )
-    chosen = ranked.where(F.col("turn") < allowance).orderBy("turn", *rows.columns)
+    chosen = ranked.where(F.col("turn") < allowance).distinct().orderBy("turn", *rows.columns)
     return chosen.limit(size).drop("turn")

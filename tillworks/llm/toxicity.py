@@ -193,9 +193,9 @@ def label_sentences(
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(balanced_sample(verdicts, "toxic", sample_size))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    texts = texts.where(F.length("text") <= max_chars).select(text_or_empty(), "toxic")
-    sample = texts.toDF("text", "toxic").orderBy(F.xxhash64("text")).limit(sample_size).toArrow()
+    short = docs.where(F.length("text") <= max_chars).select("doc_id", "text")
+    texts = short.join(chosen, "doc_id").select(text_or_empty().alias("text"), "toxic").distinct()
+    sample = texts.orderBy(F.xxhash64("text"), "toxic").limit(sample_size).toArrow()
     found = _sentence_labels(sample["text"].to_pylist(), sample["toxic"].to_pylist())
     sentences = pa.table([list(found), list(found.values())], schema=sample.schema)
     return docs.sparkSession.createDataFrame(sentences)
