@@ -8,8 +8,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.conftest import LIKE_A_CLUSTER, session_with
 from tillworks.catalog import ready_made_queries
+from tillworks.operators.deletes import delete_set_null
 from tillworks.operators.joins import splittable_join
 from tillworks.operators.ordering import assign_keys
+from tillworks.operators.sales import with_product
+from tillworks.quality.quarantine import judge_rows
 
 QUERIES = ready_made_queries()
 REPORTS = [name for name, query in QUERIES.items() if ".reports." in query.__module__]
@@ -45,7 +48,7 @@ def query_plan(cluster, odd_landing, plan_of, monkeypatch):
     "name", [*REPORTS, "customer_summary", "checkout_inventory", "check_unique", "search_keywords"]
 )
 def test_nothing_is_paired_gathered_or_forced_to_broadcast(query_plan, name):
-    unwanted = "CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython|collect_list"
+    unwanted = "CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython|InPandas|collect_list"
     assert not re.findall(unwanted, query_plan(name))
 
 
@@ -90,14 +93,18 @@ def test_key_offsets_are_one_constant(cluster, plan_of):
     assert not re.findall("Exchange|Window|from_json", plan)
 
 
-def test_a_hot_key_is_split_in_joins_with_its_own_aggregate(spark, plan_of):
+@pytest.fixture
+def session(spark):
     eager_to_split = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.shuffle.partitions": "40",
     }
-    session = session_with(spark, LIKE_A_CLUSTER | eager_to_split)
+    return session_with(spark, LIKE_A_CLUSTER | eager_to_split)
+
+
+def test_a_hot_key_is_split_in_joins_with_its_own_aggregate(session, plan_of):
     rows = session.range(0, 90_000, 1, 8)
     rows = rows.selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS v")
     lowest = splittable_join(rows, rows.groupBy("key").agg(F.min("v")), "key")
@@ -105,3 +112,26 @@ def test_a_hot_key_is_split_in_joins_with_its_own_aggregate(spark, plan_of):
     assert len(joined.collect()) == 90_000
     tree = plan_of(joined).split("== Initial Plan ==")[0]
     assert tree.count("skew=true") == 2
+
+
+@pytest.mark.parametrize(
+    ("join", "splits"),
+    [
+        (with_product, 1),
+        (lambda views, parents: delete_set_null(views, "product_views", parents), 1),
+        (lambda views, parents: judge_rows(views, "product_views", parents), 2),
+    ],
+    ids=["browsing", "deletes", "quarantine"],
+)
+def test_a_best_seller_and_anonymous_users_are_split_in_joins(session, plan_of, join, splits):
+    views = session.range(0, 60_000, 1, 8).selectExpr(
+        "id AS view_id",
+        "IF(id % 3 = 0, 1, id) AS product_id",
+        "IF(id % 3 = 1, NULL, id) AS user_id",
+        "'s' AS session_id",
+        "timestamp_seconds(0) AS viewed_at",
+    )
+    keys = session.range(0, 30_000)
+    joined = join(views, {"products": keys.toDF("product_id"), "shop_users": keys.toDF("user_id")})
+    joined.collect()
+    assert plan_of(joined).split("== Initial Plan ==")[0].count("skew=true") == splits

@@ -153,13 +153,15 @@ def frequent_sets(
     Sets grow one product at a time, by merging two frequent sets of a basket that differ only in
     their last product. A set starts with its rarest product, which has few frequent partners, so
     the work per basket depends on the frequent sets and not on the basket's width. Baskets that
-    could extend a set in the same ways are merged, so a bundle costs the same however often it sells.
+    could extend a set in the same ways are merged, so a bundle costs the same however well it
+    sells.
     """
     levels = [materialize(_frequent_pair_holders(members, min_baskets, wide_basket))]
     while not levels[-1].isEmpty():
         holders = _merge_equal(levels[-1].drop("baskets"), "last", "prefix")
+        partners = holders.withColumnRenamed("last", "next")
         longer = (
-            holders.join(holders.withColumnRenamed("last", "next"), ["order_id", "weight", "prefix"])
+            holders.join(partners, ["order_id", "weight", "prefix"])
             .where("last < next")
             .withColumns({"prefix": F.array_append("prefix", F.col("last")), "last": F.col("next")})
             .drop("next")
