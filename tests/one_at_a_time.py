@@ -63,6 +63,9 @@ def read_value(field, text):
         lowest, highest = field.bounds or (-(2**31), 2**31 - 1)
         require(re.fullmatch(r"[+-]?\d+", text) and lowest <= int(text) <= highest, "invalid")
         return int(text)
+    if isinstance(field.type, T.BooleanType):
+        require(text in (True, False, "true", "false", "1", "0"), "invalid")
+        return text in (True, "true", "1")
     if field.choices:
         spellings = {choice.lower(): choice for choice in field.choices}
         require(text.lower() in spellings, "invalid")

@@ -92,7 +92,7 @@ def test_registering_again_and_again_is_settled_in_one_pass(spark, make_landing,
         story += [("insert", "shop_users", {}, account), ("delete", "shop_users", {"user_id": key})]
     landing = make_landing(write_requests=queue(*story))
     requests = read_requests(spark, landing)
-    deletes = select_requests(requests, "delete")
-    _, users = lifetimes.settle_accounts(open_dataset(spark, landing), requests, deletes, NOW)
+    shop, deletes = open_dataset(spark, landing), select_requests(requests, "delete")
+    _, users = lifetimes.settle_unique_inserts(shop, "shop_users", requests, deletes, NOW)
     assert sorted(tuples(users)) == [(key, 2 * key - 1, 2 * key) for key in range(1, 21)]
     assert passes == [True]

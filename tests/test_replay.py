@@ -78,6 +78,43 @@ def test_each_request_sees_what_earlier_ones_did(spark, make_landing, output):
     assert run_both_ways(spark, landing, output) == [outcome for _, outcome in story]
 
 
+def test_a_shop_can_be_built_from_nothing(spark, make_landing, output):
+    # The account and its hash are made up.
+    account = {"full_name": "Kim", "email": "kim@shop.example", "password_hash": "made-up"}
+    user, product = {"user_id": 1}, {"product_id": 1}
+    order = ("insert", "shop_orders", user | {"address_id": 1}, {"total_amount": 5})
+
+    def image(is_primary):
+        return "insert", "product_images", product, {"image_url": "a", "is_primary": is_primary}
+
+    story = [
+        (("insert", "categories", {}, {"category_name": "Thé"}), "inserted"),
+        (("insert", "categories", {}, {"category_name": "THE"}), "duplicate"),
+        (("insert", "products", {"category_id": 1}, {"product_name": "A", "price": 1}), "inserted"),
+        (("delete", "categories", {"category_id": 1}), "deleted"),
+        (("insert", "categories", {}, {"category_name": "the"}), "inserted"),
+        (image(True), "inserted"),
+        (image("perhaps"), "invalid"),
+        (("insert", "carts", user, {}), "orphan"),
+        (("insert", "shop_users", {}, account), "inserted"),
+        (("insert", "carts", user, {}), "inserted"),
+        (("insert", "carts", user, {}), "duplicate"),
+        (order, "orphan"),
+        (("insert", "addresses", user, {}), "inserted"),
+        (order, "inserted"),
+        (("insert", "cart_items", product | {"cart_id": 1}, {"unit_price": 2}), "inserted"),
+        (("checkout", "carts", user | {"cart_id": 1}), "ordered"),
+        (("insert", "shipments", {"order_id": 3}, {}), "orphan"),
+        (order, "inserted"),
+        (("insert", "shipments", {"order_id": 1}, {}), "inserted"),
+        (("insert", "shipments", {"order_id": 3}, {"carrier": "Swift"}), "inserted"),
+        (("update", "shop_orders", {"order_id": 3}, {"status": "shipped"}), "updated"),
+        (("delete", "shop_orders", {"order_id": 1}), "deleted"),
+    ]
+    landing = make_landing(write_requests=queue(*(request for request, _ in story)))
+    assert run_both_ways(spark, landing, output) == [outcome for _, outcome in story]
+
+
 def test_requests_of_unknown_kinds_are_recorded(spark, make_landing, output):
     landing = make_landing(write_requests=queue(("merge", "carts", {}), ("delete", "reviews", {})))
     dataset, requests = open_dataset(spark, landing), read_requests(spark, landing)

@@ -151,6 +151,9 @@ def _read_payload(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if isinstance(field.type, T.NumericType):
             values[field.name] = parse_number(text, field.type)
             mistyped.append(text.isNotNull() & values[field.name].isNull())
+        elif isinstance(field.type, T.BooleanType):
+            values[field.name] = text.isin("true", "1")
+            mistyped.append(~text.isin("true", "false", "1", "0"))
         elif field.choices:
             values[field.name] = as_declared(field, text)
     return settle(rows, INVALID, any_of(mistyped)).withColumns(values)

@@ -53,7 +53,7 @@ from tillworks.replay.lifetimes import (
     births,
     deletes_of,
     or_never,
-    settle_accounts,
+    settle_unique_inserts,
     the_dead,
     until_deleted,
     until_owner_dies,
@@ -67,16 +67,6 @@ from tillworks.sources.scratch import materialize
 UNSUPPORTED = "unsupported"
 
 DELETABLE = ("shop_users", "addresses", "categories", "products", "shop_orders")
-INSERTABLE = (
-    "shop_users",
-    "addresses",
-    "products",
-    "inventory",
-    "cart_items",
-    "order_items",
-    "payments",
-    "reviews",
-)
 
 
 class _Replay:
@@ -87,6 +77,8 @@ class _Replay:
         self.requests = requests
         self.as_of = as_of
         self.deletes = materialize(select_requests(requests, "delete"))
+        named = requests.where((F.col("verb") == "insert") & F.col("entity").isin(*ENTITIES))
+        self.inserted_into = {name for name, in named.select("entity").distinct().collect()}
         self.inserts: dict[str, DataFrame] = {}
         self.lifetimes: dict[str, DataFrame] = {}
         self.settled: list[DataFrame] = []
@@ -95,15 +87,17 @@ class _Replay:
     def run(self) -> Applied:
         _, solver = self._side_by_side(self._accounts, self._catalog)
         calls = select_requests(self.requests, "checkout")
-        trade = solver.settle(calls, self.lifetimes)
+        trade = solver.settle(calls, self._with_parents("shop_orders"), self.lifetimes)
         self.lifetimes.update(shop_orders=trade.orders, products=trade.products)
         levels, new_lines, *_ = self._side_by_side(
             self._inventory,
             lambda: self._order_items(trade),
             lambda: self._orders(calls, trade),
             lambda: self._cart_items(trade),
-            lambda: self._insert("payments"),
-            lambda: self._insert("reviews"),
+            lambda: self._insert_if_any("payments"),
+            lambda: self._insert_if_any("reviews"),
+            lambda: self._insert_if_any("shipments"),
+            lambda: self._insert_if_any("product_images"),
             self._update_products,
             self._settle_deletes,
         )
@@ -127,8 +121,24 @@ class _Replay:
         return settled
 
     def _insert(self, name: str) -> DataFrame:
-        settled = accept_inserts(self.tables, self._with_parents(name), name)
-        return self._record_inserts(name, settled)
+        judged = self._with_parents(name)
+        for unique in ENTITIES[name].unique:
+            judged = reject_repeats(materialize(judged), self.tables[name], unique)
+        return self._record_inserts(name, accept_inserts(self.tables, judged, name))
+
+    def _insert_if_any(self, name: str) -> DataFrame | None:
+        return self._insert(name) if name in self.inserted_into else None
+
+    def _insert_unique(self, name: str) -> DataFrame:
+        """Settle the inserts into a table whose deletes free unique texts; give its lifetimes."""
+        if name not in self.inserted_into:
+            born = births(self.tables, name, None)
+            return materialize(until_deleted(born, deletes_of(self.deletes, name)))
+        settled, lifetimes = settle_unique_inserts(
+            self.tables, name, self.requests, self.deletes, self.as_of
+        )
+        self._record_inserts(name, settled)
+        return lifetimes
 
     def _update(self, name: str, table: DataFrame, settled: DataFrame) -> DataFrame:
         settled = materialize(settled)
@@ -138,20 +148,17 @@ class _Replay:
         return updated
 
     def _accounts(self) -> None:
-        inserts, users = settle_accounts(self.tables, self.requests, self.deletes, self.as_of)
-        self._record_inserts("shop_users", inserts)
-        self.lifetimes["shop_users"] = users
+        users = self.lifetimes["shop_users"] = self._insert_unique("shop_users")
         addresses = births(self.tables, "addresses", self._insert("addresses"), "user_id")
         addresses = until_deleted(addresses, deletes_of(self.deletes, "addresses"))
         self.lifetimes["addresses"] = materialize(until_owner_dies(addresses, users))
-        carts = births(self.tables, "carts", None, "user_id").withColumn("died", F.lit(AFTER_ALL))
+        carts = births(self.tables, "carts", self._insert_if_any("carts"), "user_id")
+        carts = carts.withColumn("died", F.lit(AFTER_ALL))
         carts = until_owner_dies(carts, users).groupBy("cart_id", "born")
         self.lifetimes["carts"] = materialize(carts.agg(F.min("died").alias("died")))
 
     def _catalog(self) -> TradeSolver:
-        categories = births(self.tables, "categories", None)
-        categories = until_deleted(categories, deletes_of(self.deletes, "categories"))
-        self.lifetimes["categories"] = materialize(categories)
+        self.lifetimes["categories"] = self._insert_unique("categories")
         self.inserts["products"] = self._insert("products")
         for name in ("cart_items", "order_items"):
             self.inserts[name] = materialize(read_inserts(self.requests, name, self.as_of))
@@ -161,7 +168,9 @@ class _Replay:
         outcomes = trade.calls.select("request_id", "outcome", "new_key")
         self.settled.append(calls.drop("outcome").join(outcomes, "request_id"))
         ordered = accepted(trade.calls).withColumnRenamed("new_key", "order_id")
-        orders = self.tables["shop_orders"].unionByName(checkout_orders(ordered, self.as_of))
+        inserts = self._with_parents("shop_orders").join(trade.inserted, "request_id", "left")
+        self._record_inserts("shop_orders", materialize(settle(inserts, INSERTED)))
+        orders = self.grown["shop_orders"].unionByName(checkout_orders(ordered, self.as_of))
         updates = require_row(read_updates(self.requests, "shop_orders"), trade.orders, MISSING)
         self._update("shop_orders", orders, settle(updates, UPDATED))
 
@@ -225,7 +234,7 @@ class _Replay:
 
     def _unsupported(self) -> DataFrame:
         verb, entity = F.col("verb"), F.col("entity")
-        targets = {"insert": INSERTABLE, "update": UPDATABLE, "delete": DELETABLE}
+        targets = {"insert": ENTITIES, "update": UPDATABLE, "delete": DELETABLE}
         known = [(verb == action) & entity.isin(*names) for action, names in targets.items()]
         others = self.requests.where(~any_of([verb == "checkout", *known])).distinct()
         return others.withColumn("outcome", F.lit(UNSUPPORTED))
