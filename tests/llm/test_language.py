@@ -48,6 +48,17 @@ def test_an_unknown_script_is_rejected_but_still_named(spark, model):
     assert rejected and lang in SYLLABLES
 
 
+def test_wrong_labels_do_not_make_the_model_reject_most_texts(spark):
+    dice = random.Random(4)
+    languages = dice.choices(list(SYLLABLES), k=600)
+    labels = [lang if dice.random() < 0.85 else dice.choice(languages) for lang in languages]
+    rows = [(None, prose(dice, 50, lang), label) for lang, label in zip(languages, labels)]
+    noisy = fit_languages(documents(spark, rows), steps=4000)
+    found = identify(spark, noisy, *(prose(dice, 100, lang) for lang in languages[:100]))
+    assert [lang for lang, _, _ in found] == languages[:100]
+    assert sum(rejected for _, _, rejected in found) <= 10
+
+
 def test_odd_rows_are_undetermined_exactly_without_a_letter(spark, model):
     rows = [*odd_rows(), (1, "12 \u0301 ...")]
     results = dicts(identify_languages(documents(spark, rows), model))

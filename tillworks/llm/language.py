@@ -32,6 +32,9 @@ _SPAN_WORDS = 64
 _CALIBRATION_SPANS = 4000
 _LEARNING_RATE = 1.0
 
+# Noisy labels can put a precision out of reach. At most this share of examples is then rejected.
+_MOST_REJECTED = 0.05
+
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # A larger chunk repeats more of its words, and only the distinct ones are embedded.
@@ -167,10 +170,12 @@ def _calibrate(
     scalings = product(np.geomspace(1 / 8, 2, 17), np.linspace(0, 0.5, 6))
     model = min((replace(model, sharpness=a, growth=b) for a, b in scalings), key=loss)
     probabilities = model.probabilities(logits, spans)
-    surest_first = np.argsort(-probabilities.max(axis=1))
+    scores = probabilities.max(axis=1)
+    surest_first = np.argsort(-scores)
     hits = np.cumsum((probabilities.argmax(axis=1) == truth)[surest_first])
     precise = surest_first[hits >= precision * np.arange(1, len(hits) + 1)]
-    return replace(model, threshold=probabilities[precise].max(axis=1).min(initial=precision))
+    highest = min(precision, np.quantile(scores, _MOST_REJECTED))
+    return replace(model, threshold=scores[precise].min(initial=highest))
 
 
 def fit_languages(
@@ -185,7 +190,7 @@ def fit_languages(
 
     Training collects at most `sample_size` documents, evenly from all languages, and of each at
     most `excerpt_chars` characters from a place that its hash picks. A fifth is set aside, on which
-    the predictions that aren't rejected reach `precision`.
+    the predictions that aren't rejected reach `precision`, if rejecting one in twenty is enough.
 
     Rows with a null language or no letter are ignored. Without any others, the model calls every
     text `UNDETERMINED`.
