@@ -171,10 +171,13 @@ def _cut_runs(matching: Matching, length: int, batches: Batches) -> Batches:
             )
 
 
-def _earliest_runs(rows: DataFrame, cut: Callable[[Batches], Batches]) -> DataFrame:
-    schema = "id long, digest long, start long, anchor long, lead long, text binary"
+def _earliest_runs(excerpts: DataFrame, matching: Matching, length: int) -> DataFrame:
+    runs = excerpts.mapInArrow(
+        partial(_cut_runs, matching, length),
+        "id long, digest long, start long, anchor long, lead long, text binary",
+    )
     earliest = F.min(F.struct(*IDENTITY, "start")).alias("earliest")
-    distinct = rows.mapInArrow(cut, schema).groupBy("anchor", "lead", "text").agg(earliest)
+    distinct = runs.groupBy("anchor", "lead", "text").agg(earliest)
     return distinct.select("anchor", "lead", "text", "earliest.*")
 
 
@@ -189,8 +192,7 @@ def _bounded_groups(
         if crowded.isEmpty():
             break
         yield splittable_join(runs, crowded, "anchor", "left_anti")
-        to_divide = splittable_join(runs, crowded, "anchor", "left_semi")
-        runs = _earliest_runs(to_divide, partial(_cut_runs, matching, length))
+        runs = _earliest_runs(splittable_join(runs, crowded, "anchor"), matching, length)
     yield runs
 
 
@@ -226,10 +228,10 @@ def _repeated_windows(texts: DataFrame, matching: Matching, group_size: int) ->
     """
     length, *longer = sorted({math.ceil(share * matching.window) for share in _ANCHOR_SHARES})
     suspects = materialize(_suspects(texts, matching, length))
-    runs = _earliest_runs(
-        splittable_join(texts, suspects, IDENTITY),
-        lambda batches: _cut_runs(matching, length, _cut_suspects(matching, batches)),
+    excerpts = splittable_join(texts, suspects, IDENTITY).mapInArrow(
+        partial(_cut_suspects, matching), "id long, digest long, start long, text binary"
     )
+    runs = _earliest_runs(materialize(excerpts), matching, length)
     firsts = (
         union_all(_bounded_groups(runs, matching, longer, group_size))
         .repartition("anchor")
