@@ -77,8 +77,11 @@ def squared_distance(point: Column, center: Column, whitening: Column, size: int
 
 
 def _starts(points: DataFrame, size: int) -> DataFrame:
-    """Two first estimates per group: the classical one, and a ball around the medians."""
-    medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(size)))
+    """Two first estimates per group: the classical one, and a ball around the medians.
+
+    Rounded coordinates take few values, so their medians come from small tables of counts.
+    """
+    medians = F.array(*(F.median(F.round(F.col("x")[i])) for i in range(size)))
     sums = materialize(points.groupBy("group").agg(medians.alias("medians"), *_sums(size)))
     ball = sums.select(
         "group",
