@@ -8,7 +8,7 @@ is the number of symbols at the start minus the number of merges.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
 
@@ -18,8 +18,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tillworks.llm.frames import text_or_empty, text_udf
 
-# Normalized text has U+2581 for a space. A word goes with the spaces before it.
-_WORD = re.compile("▁*[^▁]+|▁+")
+# What normalized text has for a space.
+_SPACE = "▁"
 
 
 def count_merges(word: str, ranks: Mapping[str, float]) -> int:
@@ -58,6 +58,22 @@ def _count_word(ranks: Mapping[str, float], alphabet: frozenset[str], word: str)
     return symbols - count_merges(word, ranks)
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches the stretches of a text that no merge can reach out of.
+
+    Characters are of one kind if pieces connect them, like the letters of a script. A word is a
+    run of one kind with the spaces before it.
+    """
+    kinds = []
+    for letters in {frozenset(it.lstrip(_SPACE)) for it in pieces if len(it.lstrip(_SPACE)) > 1}:
+        if not any(letters <= kind for kind in kinds):
+            joined = letters.union(*(kind for kind in kinds if kind & letters))
+            kinds = [joined, *(kind for kind in kinds if not kind & letters)]
+    kinds.sort(key=len, reverse=True)
+    runs = "".join(f"[{re.escape(''.join(kind - {_SPACE}))}]+|" for kind in kinds)
+    return re.compile(f"{_SPACE}*(?:{runs}[^{_SPACE}])|{_SPACE}+")
+
+
 class _Memo(dict):
     """A function's results by argument. Only short arguments are kept, and only so many."""
 
@@ -91,16 +107,17 @@ class TokenCounter:
             if not (model.is_control(piece) or model.is_unknown(piece) or model.is_byte(piece))
         }
         alphabet = frozenset(piece for piece in ranks if len(piece) == 1)
+        word = self._word = _word_pattern(ranks)
         self._counts = _Memo(partial(_count_word, ranks, alphabet))
 
         probe = "".join(list(ranks)[::16]) + "\U0010fffd"
-        are_words = all(_WORD.fullmatch(piece) and alphabet.issuperset(piece) for piece in ranks)
+        are_words = all(word.fullmatch(piece) and alphabet.issuperset(piece) for piece in ranks)
         if not are_words or self.count(probe) != len(model.encode(probe)):
             raise ValueError(f"{model_path} is no byte-pair model of words with byte fallback")
 
     def count(self, text: str) -> int:
         """The number of tokens in a text. Each distinct word is merged only once."""
-        return sum(map(self._counts.__getitem__, _WORD.findall(self._model.normalize(text))))
+        return sum(map(self._counts.__getitem__, self._word.findall(self._model.normalize(text))))
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
