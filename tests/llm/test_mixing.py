@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import bag, dicts, frame, tuples
 from tests.llm.corpora import assert_passes_through, documents, duckdb_rows, odd_rows, words_of
@@ -50,6 +51,25 @@ def test_copies_follow_the_rates_however_rows_are_partitioned(spark, cluster):
     assert taken == pytest.approx({"hot": 1, "mid": 1, "rare": 1}, rel=0.05)
 
 
+def test_small_sources_come_near_their_targets_and_keep_their_odds(spark):
+    dice = random.Random(2)
+    rows = [(key, "w " * dice.randint(1, 200), None, f"s{key % 60}") for key in range(2400)]
+    docs = documents(spark, rows)
+    weights = cycled_weights(docs)
+
+    def worst_miss(planned):
+        sources = planned.groupBy("source").agg(F.expr("sum(size * copies / target)"))
+        return max(abs(reached - 1) for _, reached in tuples(sources))
+
+    planned = plan_mix(docs, weights)
+    assert worst_miss(planned) < 0.04 < 0.15 < worst_miss(plan_mix(docs, weights, trials=1))
+    by_length = planned.groupBy(F.col("size") > 100)
+    excess = tuples(by_length.agg(F.expr("avg(copies - target / source_size)")))
+    assert dict(excess) == pytest.approx({False: 0, True: 0}, abs=0.03)
+    with pytest.raises(ValueError, match="trial"):
+        plan_mix(docs, weights, trials=0)
+
+
 def test_odd_rows_are_planned(cluster):
     docs = documents(cluster, odd_rows())
     results = dicts(plan_mix(docs, cycled_weights(docs)))

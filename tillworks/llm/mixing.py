@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import text_or_empty, uniform, unused_name, with_facts, words
+from tillworks.llm.frames import text_or_empty, uniform, unused_name, with_facts, words, workspace
 from tillworks.operators.ordering import assign_keys
 from tillworks.sources.scratch import materialize
 
@@ -39,6 +39,36 @@ def _targets(sources: DataFrame, share: float, max_repeats: float) -> DataFrame:
         level, full_before = left / open_weight, full
 
 
+def _source_totals(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    both = sizes.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
+    return both.groupBy("source").agg(
+        F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"),
+        F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight"),
+    )
+
+
+def _copies(source: Column, ticket: str, trial: Column) -> Column:
+    """The whole part of a source's rate, and one more with the fraction as probability."""
+    rate = F.coalesce(F.try_divide(source["target"], source["source_size"]), F.lit(0.0))
+    return F.floor(rate) + (uniform(ticket, trial) < rate % 1).cast("long")
+
+
+def _best_trials(sizes: DataFrame, targets: DataFrame, trials: int) -> DataFrame:
+    """Give each source the `trial` whose copies come nearest to its target, the first on a tie."""
+    by_source = {"source": F.col("source")}
+    rated = with_facts(sizes, targets, by_source, lambda it: F.struct(it.alias("facts")))
+    taken = F.sum(F.col("size") * _copies(F.col("facts"), "ticket", F.col("trial")))
+    miss = F.abs(F.col("taken") - F.col("facts.target"))
+    return (
+        rated.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+        .groupBy("facts", "trial")
+        .agg(taken.alias("taken"))
+        .groupBy("facts")
+        .agg(F.min_by("trial", F.struct(miss, "trial")).alias("trial"))
+        .select("facts.*", "trial")
+    )
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -46,6 +76,7 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: float = 3,
     seed: int = 0,
+    trials: int = 32,
 ) -> DataFrame:
     """Add each document's `size`, its source's `source_size` and `target`, and its `copies`.
 
@@ -54,34 +85,34 @@ def plan_mix(
     target over its size. A document gets the whole part of that rate in copies, and one more with
     the fraction as probability. The draw is a hash of `seed`, id and text, so reruns agree.
 
+    Chance alone would leave a small source far from its target. So each source's draws are seeded
+    in `trials` ways, and the way that comes nearest counts. That shifts the odds only of documents
+    that are a large part of their source. With one trial, all draws are independent.
+
     `size` defaults to the number of words; null is 0. The null source is one like any other. A
     source without a positive weight or size gets no copies, and several weights for one add up.
     Repeated rows all count, and draw alike. Only sums per source are shuffled, unless there are too
     many sources for Spark to broadcast.
     """
+    if trials < 1:
+        raise ValueError("there must be at least one trial")
     size = F.size(words(text_or_empty())) if size is None else size
     sized = docs.withColumn("size", F.coalesce(size.cast("long"), F.lit(0)))
-    sources = (
-        sized.select("source", "size")
-        .unionByName(weights.select("source", "weight"), allowMissingColumns=True)
-        .groupBy("source")
-        .agg(
-            F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"),
-            F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight"),
-        )
-    )
-    targets, draw = _targets(materialize(sources), share, max_repeats), unused_name(sized)
+    ticket = unused_name(sized)
+    sized = sized.withColumn(ticket, F.xxhash64(F.lit(seed), "doc_id", "text"))
+    with workspace(docs.sparkSession) as keep:
+        sizes = materialize(sized.select("source", "size", F.col(ticket).alias("ticket")))
+        targets = _targets(materialize(_source_totals(sizes, weights)), share, max_repeats)
+        sources = keep(_best_trials(sizes, targets, trials))
 
     def deal(source: Column) -> Column:
-        rate = F.coalesce(F.try_divide(source["target"], source["source_size"]), F.lit(0.0))
         return F.struct(
             source["source_size"].alias("source_size"),
             source["target"].alias("target"),
-            (F.floor(rate) + (F.col(draw) < rate % 1).cast("long")).alias("copies"),
+            _copies(source, ticket, source["trial"]).alias("copies"),
         )
 
-    drawn = sized.withColumn(draw, uniform(F.lit(seed), "doc_id", "text"))
-    return with_facts(drawn, targets, {"source": F.col("source")}, deal).drop(draw)
+    return with_facts(sized, sources, {"source": F.col("source")}, deal).drop(ticket)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
