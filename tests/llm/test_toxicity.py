@@ -80,12 +80,21 @@ def test_disguised_insults_are_found(spark, model):
         "chumiwobble",
         "chumwbble",
         "kari,fuzzgrub,tomel",
+        "bloooooockwhiiiiig",
+        "fuzzzzzzzzzgrub",
+        "chumw" + "o" * 500 + "bble",
     ]
     dice = random.Random(2)
     texts = [f"{prose(dice, 30)} {it} {prose(dice, 30)}" for it in disguises]
     assert predictions(spark, model, *texts) == [1] * len(texts)
 
 
+def test_a_letter_inserted_anywhere_hides_no_insult(spark, model):
+    # Deliberately corrupted spellings of the made-up insults.
+    spellings = [it[:at] + new + it[at:] for it in INSULTS for at in range(1, 8) for new in "aqx"]
+    assert predictions(spark, model, *spellings) == [1] * len(spellings)
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     clean = prose(random.Random(3), 50_000)
     assert predictions(spark, model, clean, f"{clean} {INSULTS[0]}") == [0, 1]

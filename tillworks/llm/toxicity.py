@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import Words, bounds_of, owners, ranges, reduce_by
+from tillworks.llm.arrays import Words, bounds_of, code_points, owners, ranges, reduce_by
 from tillworks.llm.frames import balanced_sample, text_or_empty, text_udf
 from tillworks.llm.string_kernel import SubsequenceKernel
 
@@ -43,7 +43,9 @@ _STEEPNESS = 4.0
 _HARD_WORDS = 1000
 _PASSES = 3
 
-# An insult that no clean word resembles this much is also learned with a character inserted.
+# An insult is also learned with a character inserted, if it is the worst word of this many
+# sentences and no clean word resembles it this much.
+_ESTABLISHED = 5
 _CONFUSABLE = 0.65
 
 # A cue is this many times as common in toxic texts as in clean ones, at least.
@@ -52,6 +54,7 @@ _STEM_LETTERS = (4, 5, 7)
 
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|\n")
 _LETTERS = re.compile(r"[^\W\d_]+")
+_STRETCH = re.compile(r"(.)\1{2,}")
 
 # A larger chunk repeats more of its words, and only the distinct ones are scored.
 _CHUNK_BYTES = 4 << 20
@@ -62,10 +65,24 @@ def _closed_up(text: Column) -> Column:
     return F.regexp_replace(text, r" (?<=(?<!\p{L})\p{L} )(?=\p{L}(?!\p{L}))", "")
 
 
+def _unstretched(terms: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Terms drawn out like "fooool", by number, and their shorter spellings, two for each."""
+    letters, sizes = code_points(terms)
+    is_held = (letters[2:] == letters[1:-1]) & (letters[2:] == letters[:-2])
+    stretched = np.unique(owners(sizes)[2:][is_held])
+    spellings = [
+        _STRETCH.sub(shortened, term)
+        for term in terms.take(stretched).to_pylist()
+        for shortened in (r"\1", r"\1\1")
+    ]
+    return np.repeat(stretched, 2), pa.array(spellings, pa.string())
+
+
 class _Terms:
     """What the kernel is shown of some texts: the distinct `terms` that their words are read as.
 
     A word is read as its lower-case letters, and also as each run of letters if it has several.
+    A letter that comes three times or more in a row is also read once, and twice.
     """
 
     def __init__(self, texts: pa.Array):
@@ -77,6 +94,8 @@ class _Terms:
         both = pc.binary_join_element_wise(joined, spaced, " ")
         readings = pc.split_pattern(pc.if_else(pc.equal(joined, spaced), joined, both), " ")
         word, terms = owners(readings.value_lengths().to_numpy()), readings.flatten()
+        stretched, spellings = _unstretched(terms)
+        word, terms = np.append(word, word[stretched]), pa.concat_arrays([terms, spellings])
 
         sizes, step = pc.utf8_length(terms).to_numpy(), MAX_LETTERS // 2
         is_long, is_short = sizes > MAX_LETTERS, (sizes > 0) & (sizes <= MAX_LETTERS)
@@ -239,9 +258,9 @@ def _fit_machine(
 
 
 def _gapped(terms: pa.Array) -> pa.Array:
-    """Terms with a character in their middle that no word has."""
-    halves = ((it[: len(it) // 2], it[len(it) // 2 :]) for it in terms.to_pylist())
-    return pa.array(map("_".join, halves), pa.string())
+    """Each term with a character that no word has, in each gap between its letters in turn."""
+    variants = (f"{it[:at]}_{it[at:]}" for it in terms.to_pylist() for at in range(1, len(it)))
+    return pa.array(variants, pa.string())
 
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
@@ -272,9 +291,11 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -
         costs = np.append(np.sqrt(counts), -np.sqrt(in_clean[hard]))
         if turn == _PASSES - 1:
             nearest = kernel.matrix(terms.take(hard), terms.take(commonest)).max(axis=0, initial=0)
-            is_clear = np.isin(insults, commonest[nearest < _CONFUSABLE]) & (counts > 1)
-            examples = pa.concat_arrays([examples, _gapped(terms.take(insults[is_clear]))])
-            costs = np.append(costs, np.sqrt(counts[is_clear]))
+            is_clear = np.isin(insults, commonest[nearest < _CONFUSABLE]) & (counts >= _ESTABLISHED)
+            clear = terms.take(insults[is_clear])
+            gaps = pc.utf8_length(clear).to_numpy() - 1
+            examples = pa.concat_arrays([examples, _gapped(clear)])
+            costs = np.append(costs, np.repeat(np.sqrt(counts[is_clear]), gaps))
         model = _fit_machine(kernel, chosen, examples, cost * costs)
     return model
 
