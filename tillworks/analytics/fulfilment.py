@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import month_label, seconds_between, utc_month
-from tillworks.functions.numbers import money_sum
+from tillworks.functions.clock import month_label, seconds_between, utc_day, utc_month
+from tillworks.functions.numbers import money, money_sum
 from tillworks.functions.text import declared_spelling, is_one_of
-from tillworks.operators.children import with_parent
+from tillworks.operators.children import (
+    count_where,
+    highest,
+    lowest,
+    summarize_children,
+    with_parent,
+)
 from tillworks.operators.quantiles import exact_quantiles
+from tillworks.operators.sales import is_counted
 from tillworks.schema import PAYMENT_METHODS, Tables
 from tillworks.sources.dataset import columns_of
 
@@ -59,3 +66,67 @@ def carrier_delivery_times(tables: Tables) -> DataFrame:
         F.col("value_count").alias("delivered"),
         *shares,
     )
+
+
+def order_stages(tables: Tables) -> DataFrame:
+    """The days on which each dated, counted order was `placed`, `shipped` and `delivered`.
+
+    It ships with its first parcel, and is delivered once all have arrived. No stage comes before
+    the previous one. If the parcels don't bear out the status, the order's only day is `untracked`.
+    """
+    orders = summarize_children(
+        tables,
+        "shipments",
+        ["shipped_at", "delivered_at"],
+        first_out=lowest(lambda parcel: parcel["shipped_at"]),
+        last_in=highest(lambda parcel: parcel["delivered_at"]),
+        still_out=count_where(lambda parcel: parcel.isNotNull() & parcel["delivered_at"].isNull()),
+    ).where(is_counted() & F.isnotnull("order_date"))
+    placed, has_left = utc_day("order_date"), F.isnotnull("first_out")
+    has_arrived = has_left & (F.col("still_out") == 0)
+    shipped = F.when(has_left, F.greatest(placed, utc_day("first_out")))
+    delivered = F.when(has_arrived, F.greatest(shipped, utc_day("last_in")))
+    is_tracked = (
+        F.when(is_one_of("status", ["Shipped"]), has_left)
+        .when(is_one_of("status", ["Delivered"]), has_arrived)
+        .otherwise(True)
+    )
+    return orders.select(
+        "order_id",
+        "total_amount",
+        F.when(is_tracked, placed).alias("placed"),
+        F.when(is_tracked, shipped).alias("shipped"),
+        F.when(is_tracked, delivered).alias("delivered"),
+        F.when(~is_tracked, placed).alias("untracked"),
+    )
+
+
+def fulfilment_backlog(tables: Tables) -> DataFrame:
+    """The orders that reach each stage per day, and those left waiting or in transit at its end.
+
+    A backlog is the running total of what enters and leaves it, so the window runs over one row per
+    calendar day, however many orders there are and however long they stay open.
+    """
+    stages = ["placed", "shipped", "delivered", "untracked"]
+    value_change = "CASE stage WHEN 'placed' THEN total_amount WHEN 'shipped' THEN -total_amount END"
+    to_date = Window.orderBy("backlog_day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        order_stages(tables)
+        .unpivot("total_amount", stages, "stage", "backlog_day")
+        .where("backlog_day IS NOT NULL")
+        .groupBy("backlog_day")
+        .agg(
+            *(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages),
+            F.sum(F.expr(value_change)).alias("value_change"),
+        )
+        .select(
+            "backlog_day",
+            "placed",
+            "shipped",
+            "delivered",
+            F.sum(F.expr("placed - shipped")).over(to_date).alias("awaiting"),
+            money(F.sum("value_change").over(to_date)).alias("awaiting_value"),
+            F.sum(F.expr("shipped - delivered")).over(to_date).alias("in_transit"),
+            "untracked",
+        )
+    )

@@ -107,6 +107,11 @@ def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.carrier_delivery_times(open_dataset(spark, data_dir))
 
 
+def fulfilment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed, shipped and delivered per day, and those left waiting or in transit."""
+    return fulfilment.fulfilment_backlog(open_dataset(spark, data_dir))
+
+
 def view_to_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sold line with the buyer's last view of the product in the week before."""
     return browsing.view_to_order_attribution(open_dataset(spark, data_dir))

@@ -47,6 +47,22 @@ def money_total(amount: OfChild) -> Summary:
     )
 
 
+def lowest(value: OfChild) -> Summary:
+    """The least of the children's non-null values."""
+    return Summary(
+        lambda children: F.array_min(F.transform(children, value)),
+        lambda child: F.min(value(child)),
+    )
+
+
+def highest(value: OfChild) -> Summary:
+    """The greatest of the children's non-null values."""
+    return Summary(
+        lambda children: F.array_max(F.transform(children, value)),
+        lambda child: F.max(value(child)),
+    )
+
+
 def first_where(test: OfChild) -> Summary:
     """The first child that passes a test: in the order of the list, or else of the keys."""
     return Summary(
