@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import LANDING_TIME, instant
-from tillworks.models import demand, order_loss, ratings, recommendations, segments
+from tillworks.models import demand, order_loss, ratings, recommendations, segments, sentiment
 from tillworks.sources.dataset import open_dataset, save_tables
 from tillworks.sources.scratch import materialize, or_new_folder
 
@@ -45,6 +45,21 @@ def predict_ratings(
     return ratings.predict_ratings(model, reviews.where(~trains).drop("created_at"))
 
 
+def review_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    train_until: datetime = TRAIN_UNTIL,
+) -> DataFrame:
+    """How likely each review that wasn't learned from is to be favourable, by its wording."""
+    reviews = sentiment.labelled_reviews(open_dataset(spark, data_dir))
+    is_early = (F.col("created_at") < instant(train_until)).eqNullSafe(True)
+    trains = is_early & F.isnotnull("favourable")
+    fitted = sentiment.fit_sentiment(reviews.where(trains))
+    model = save_tables(or_new_folder(spark, output), **fitted)
+    return sentiment.score_sentiment(model, reviews.where(~trains))
+
+
 def predict_order_loss(
     spark: SparkSession,
     data_dir: str,
