@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import LANDING_TIME
-from tillworks.operators import checkout, deletes, rekeying, stock, updates
+from tillworks.operators import accounts, checkout, deletes, rekeying, stock, updates
 from tillworks.operators.joins import union_all
 from tillworks.operators.requests import (
     INSERTED,
@@ -23,7 +23,7 @@ from tillworks.operators.requests import (
     accepted,
     read_inserts,
 )
-from tillworks.plans import loading, summaries, writes
+from tillworks.plans import loading, mart, summaries, writes
 from tillworks.schema import ENTITIES
 from tillworks.sources.dataset import open_dataset, publish, save_tables
 from tillworks.sources.landing import read_requests
@@ -248,6 +248,22 @@ def refresh_category_revenue(
     return earlier.join(later, "category_id")
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a star schema of sales, and give its facts with shipping shared out to the cent."""
+    built = mart.build_sales_mart(open_dataset(spark, data_dir), or_new_folder(spark, output))
+    return built[mart.FACTS]
+
+
+def merge_duplicate_accounts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge accounts that share an email or phone, and count what each removed one handed over."""
+    dataset = open_dataset(spark, data_dir)
+    merge = accounts.merge_accounts(dataset)
+    publish(dataset, or_new_folder(spark, output), merge.changes)
+    return merge.report
+
+
 def assign_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh gapless keys for all orders, by date, and for their lines."""
     return rekeying.assign_order_keys(open_dataset(spark, data_dir))
