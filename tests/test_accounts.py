@@ -4,10 +4,10 @@ import pytest
 
 from tests.compare import bag, tuples
 from tillworks import open_dataset, publish
-from tillworks.operators.accounts import MERGES_TABLE
+from tillworks.operators.accounts import MERGES_TABLE, duplicate_accounts
 from tillworks.plans.queries import merge_duplicate_accounts
 
-# 1, 2 and 3 form a chain, and 3 has the cart of 4. White space and empty values keep the rest apart.
+# 1, 2 and 3 form a chain, and 3 has the cart of 4. The others only look linked.
 USERS = [
     (1, "rené@shop.example", None, 10),
     (2, "RENÉ@shop.example", "+9991", 20),
@@ -62,3 +62,11 @@ def test_merging_again_changes_nothing_until_there_is_a_new_link(spark, landing,
     assert sorted(tuples(shop[MERGES_TABLE])) == [(1, 0), (2, 0), (3, 0)]
     assert bag(tuples(shop["product_views"].select("user_id"))) == bag([(0,), (0,), (None,)])
     assert tuples(shop["cart_items"].select("cart_item_id")) == [(4,)]
+
+
+def test_a_phone_that_a_third_of_all_accounts_share(cluster):
+    users = cluster.range(0, 90_000, 1, 4).selectExpr(
+        "id AS user_id", "concat(id, '@shop.example') AS email", "IF(id % 3 = 0, '0', '') AS phone"
+    )
+    groups = duplicate_accounts(users).groupBy("merged_into").count()
+    assert tuples(groups) == [(0, 29_999)]

@@ -5,7 +5,7 @@ from decimal import Decimal
 from tests.compare import bag, tuples
 from tests.shops import DEAREST, NOW
 from tillworks import open_dataset
-from tillworks.plans.mart import FACTS
+from tillworks.plans.mart import FACTS, share_shipping
 from tillworks.plans.queries import build_sales_mart
 
 DIMENSION_KEYS = {
@@ -49,3 +49,12 @@ def test_references_resolve_and_a_rerun_replaces_the_mart(spark, odd_landing, ma
         assert set(facts[key].to_pylist()) - {None} <= set(keys)
     build_sales_mart(spark, make_landing(), output)
     assert all(table.isEmpty() for table in open_dataset(spark, output).values())
+
+
+def test_an_order_with_most_of_the_lines_is_shared_out_across_tasks(cluster):
+    lines = cluster.range(0, 9000, 1, 4).selectExpr(
+        "id AS order_item_id", "IF(id % 3 = 0, id, 1) AS order_id", "2.50 AS total_price"
+    )
+    orders = cluster.range(9000).selectExpr("id AS order_id", "30.00 AS shipping_amount")
+    shared = share_shipping(lines, orders).where("order_id = 1").orderBy("order_item_id")
+    assert tuples(shared.select("shipping_share")) == [(Decimal("0.01"),), (0,)] * 3000

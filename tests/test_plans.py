@@ -73,6 +73,7 @@ def test_filters_reach_the_scan(query_plan, name, pushed):
         ("reconcile_payments", "gateway_response|shipments"),
         ("payment_method_outcomes", "gateway_response|shipments"),
         ("carrier_delivery_times", "tracking_number|payments"),
+        ("fulfilment_backlog", "carrier|tracking_number|payments"),
         ("reconcile_shipments", "tracking_number|payments"),
         ("check_primary_keys", "gateway_response|tracking_number|image_url"),
         ("check_enums", "gateway_response|shipments"),

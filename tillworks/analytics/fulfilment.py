@@ -108,7 +108,7 @@ def fulfilment_backlog(tables: Tables) -> DataFrame:
     calendar day, however many orders there are and however long they stay open.
     """
     stages = ["placed", "shipped", "delivered", "untracked"]
-    value_change = "CASE stage WHEN 'placed' THEN total_amount WHEN 'shipped' THEN -total_amount END"
+    value_change = "total_amount * CASE stage WHEN 'placed' THEN 1 WHEN 'shipped' THEN -1 END"
     to_date = Window.orderBy("backlog_day").rowsBetween(Window.unboundedPreceding, 0)
     return (
         order_stages(tables)

@@ -14,7 +14,7 @@ from tillworks.operators.joins import splittable_join
 from tillworks.schema import Tables
 from tillworks.sources.scratch import materialize
 
-# Pictographs, and the characters of scripts that are written without spaces, are words on their own.
+# Pictographs, and the characters of scripts written without spaces, are words on their own.
 _SINGLE = r"\p{So}\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 _WORD = rf"[{_SINGLE}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_SINGLE}]]+"
 
