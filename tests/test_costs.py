@@ -3,6 +3,7 @@
 import random
 import re
 import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -96,3 +97,29 @@ def test_registering_again_and_again_is_settled_in_one_pass(spark, make_landing,
     _, users = lifetimes.settle_unique_inserts(shop, "shop_users", requests, deletes, NOW)
     assert sorted(tuples(users)) == [(key, 2 * key - 1, 2 * key) for key in range(1, 21)]
     assert passes == [True]
+
+
+def test_a_replay_broadcasts_no_whole_table_of_keys(spark, make_landing, output, written, capsys):
+    keys, price = range(1, 21), Decimal(5)
+    story = [
+        ("insert", "cart_items", {"cart_id": 1, "product_id": 2}, {"unit_price": 5}),
+        ("checkout", "carts", {"cart_id": 1, "user_id": 1, "address_id": 1}),
+        ("update", "inventory", {"product_id": 1}, {"stock": 9}),
+        ("delete", "shop_users", {"user_id": 2}),
+    ]
+    landing = make_landing(
+        shop_users=[{"user_id": key, "cart_id": key} for key in keys],
+        addresses=[(key, key) for key in keys],
+        products=[(key, None, "Item", None, price) for key in keys],
+        inventory=[(key, 10, 0) for key in keys],
+        cart_items=[(key, key, key, 1, price) for key in keys],
+        write_requests=queue(*story),
+    )
+    shop, requests = open_dataset(spark, landing), read_requests(spark, landing)
+    run = writes.replay_queue(shop, requests, NOW, output)
+    outcomes = dict(tuples(run.requests.select("request_id", "outcome")))
+    assert outcomes == {1: "inserted", 2: "ordered", 3: "updated", 4: "deleted"}
+    for rows in written:
+        rows.explain("formatted")
+    broadcasts = re.findall(r"BroadcastExchange\nInput .*", capsys.readouterr().out)
+    assert broadcasts and not [it for it in broadcasts if re.search("born#.*died#|taken_at#", it)]
