@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import tuples
-from tests.shops import NOW, queue
+from tests.shops import NOW, ago, queue
 from tillworks import open_dataset
-from tillworks.analytics.queries import search_corrections
+from tillworks.analytics.queries import product_browse_rank, search_corrections
 from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.requests import select_requests
 from tillworks.operators.stock import deplete_inventory
@@ -123,3 +123,13 @@ def test_a_replay_broadcasts_no_whole_table_of_keys(spark, make_landing, output,
         rows.explain("formatted")
     broadcasts = re.findall(r"BroadcastExchange\nInput .*", capsys.readouterr().out)
     assert broadcasts and not [it for it in broadcasts if re.search("born#.*died#|taken_at#", it)]
+
+
+def test_browse_rank_stores_no_views_and_each_step_once(spark, make_landing, written):
+    path = [1, 2, 3, 1, 3, 4]
+    views = [(at, product, None, "s", ago(minutes=-at)) for at, product in enumerate(path)]
+    landing = make_landing(products=[(key,) for key in range(1, 6)], product_views=views)
+    scores = dict(tuples(product_browse_rank(spark, landing)))
+    assert sum(scores.values()) == pytest.approx(1) and max(scores, key=scores.get) == 3
+    assert {kind for rows in written for _, kind in rows.dtypes} == {"bigint", "int", "double"}
+    assert max(len(rows.columns) for rows in written) <= 5

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_query, frame, tuples
 from tests.shops import NOW, ago
+from tillworks import open_dataset
+from tillworks.analytics.browsing import browse_links
 from tillworks.analytics.queries import product_browse_rank
 from tillworks.operators.claims import label_claims, reject_taken_contacts
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.itemsets import frequent_sets, shared_pairs
-from tillworks.operators.ordering import RANGE, assign_keys, in_order
+from tillworks.operators.ordering import RANGE, assign_keys, in_order, split_hot_keys
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.operators.requests import AFTER_ALL
 from tillworks.operators.stock import deplete_inventory, stock_movements
@@ -139,6 +141,14 @@ def test_page_rank_with_a_cycle_dead_ends_and_loners(cluster, links, monkeypatch
     assert dict(tuples(scores)) == pytest.approx(solved_page_rank(range(6), links), rel=1e-7)
 
 
+def test_page_rank_keeps_repeated_and_null_vertices(spark):
+    vertices = frame(spark, [(0,), (1,), (2,), (2,), (None,)], "vertex long")
+    scores = page_rank(vertices, frame(spark, [(0, 1, 1)], "source long, target long, weight long"))
+    wanted = solved_page_rank(range(5), [(0, 1, 1)])
+    found = tuples(scores.orderBy(F.asc_nulls_last("vertex")))
+    assert [score for _, score in found] == pytest.approx(list(wanted.values()), rel=1e-7)
+
+
 BROWSE_LINKS = """
     SELECT source, product_id, count(*)
     FROM (
@@ -163,6 +173,17 @@ def test_browse_rank_solves_the_walk_over_the_links(spark, cluster, landed, odd_
         assert scores == pytest.approx(wanted, rel=1e-7)
 
 
+def test_links_are_the_same_when_some_sessions_are_hot(cluster, odd_landing, monkeypatch):
+    shop = open_dataset(cluster, odd_landing)
+    views = shop["product_views"].where("session_id IS NOT NULL AND viewed_at IS NOT NULL")
+    assert split_hot_keys(views, "session_id")[1] is None
+    [(longest, length)] = Counter(tuples(views.select("session_id"))).most_common(1)
+    monkeypatch.setattr("tillworks.operators.ordering.HOT_ROWS", length - 1)
+    ordinary, hot = split_hot_keys(views, "session_id")
+    assert longest in tuples(hot.select("session_id")) and not ordinary.isEmpty()
+    assert sorted(tuples(browse_links(shop))) == sorted(duckdb_query(odd_landing, BROWSE_LINKS)[2])
+
+
 def members_of(spark, baskets):
     rows = [(order, product) for order, basket in enumerate(baskets) for product in basket]
     return frame(spark, rows, "order_id long, product_id long")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import HOUR, seconds_between, shifted
 from tillworks.functions.numbers import or_zero
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.joins import splittable_join, union_all
-from tillworks.operators.ordering import in_order
+from tillworks.operators.ordering import in_order, split_hot_keys
 from tillworks.operators.sales import purchases, sold_lines, with_product
 from tillworks.operators.visits import VISIT_GAP
 from tillworks.schema import Tables
@@ -90,18 +90,27 @@ def category_conversion(tables: Tables) -> DataFrame:
 
 
 def browse_links(tables: Tables) -> DataFrame:
-    """How often a visit went straight from one known product, `source`, to another, `target`."""
+    """How often a visit went straight from one known product, `source`, to another, `target`.
+
+    Sessions are shuffled once and not stored. Only those too long for a task are cut into ranges.
+    """
     views = (
         tables["product_views"]
         .where("session_id IS NOT NULL AND viewed_at IS NOT NULL")
         .select("session_id", "viewed_at", "view_id", "product_id")
     )
-    ordered = in_order(with_product(views, tables), ["session_id"], ["viewed_at", "view_id"])
+    view = ["viewed_at", "view_id", "product_id"]
+    in_session = Window.partitionBy("session_id").orderBy("viewed_at", "view_id")
+    previous = F.struct(*(F.lag(column).over(in_session).alias(column) for column in view))
+    ordinary, hot = split_hot_keys(views, "session_id")
+    paths = with_product(ordinary, tables).withColumn("previous", previous)
+    if hot is not None:
+        ordered = in_order(with_product(hot, tables), ["session_id"], ["viewed_at", "view_id"])
+        paths = paths.unionByName(ordered.preceding(maxima={"previous": F.struct(*view)}).rows)
     follows = F.col("viewed_at") <= shifted("previous.viewed_at", VISIT_GAP)
     # The copies of a view follow one another and show the same product, so they add no link.
     return (
-        ordered.preceding(maxima={"previous": F.struct("viewed_at", "view_id", "product_id")})
-        .rows.where(follows & (F.col("product_id") != F.col("previous.product_id")))
+        paths.where(follows & (F.col("product_id") != F.col("previous.product_id")))
         .groupBy(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
