@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from collections import Counter
 from decimal import Decimal
 from functools import partial
 
@@ -10,16 +11,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import bag, expected, tuples
+from tests.compare import bag, expected, frame, tuples
 from tests.shops import NOW, ago, as_arrow, queue
 from tillworks import open_dataset, publish
 from tillworks.operators.requests import QUARANTINE_TABLE
 from tillworks.operators.statements import delete_rows
 from tillworks.operators.updates import STATUS_VERSIONS
+from tillworks.operators.visits import merge_into_visits, summarize_visits, views_as_pieces
 from tillworks.sources.dataset import Draft
-from tillworks.streaming import browsing, orders, queries, stock
+from tillworks.streaming import browsing, orders, queries, runner, stock
 from tillworks.streaming.backfill import backfill
-from tillworks.streaming.runner import Sink, read_feed, without_stored
+from tillworks.streaming.runner import Sink, read_feed, unseen, without_stored
 
 
 class Feeder:
@@ -122,6 +124,29 @@ def test_visits_in_any_order_of_arrival(feeder):
     feeder.assert_matches(state[browsing.VISITS], "stream_browse_visits")
 
 
+def test_visits_are_the_same_when_some_sessions_are_hot(cluster, odd_landing, monkeypatch):
+    views = open_dataset(cluster, odd_landing)["product_views"].distinct()
+    views = views.where("session_id IS NOT NULL AND viewed_at IS NOT NULL")
+    longest = max(Counter(tuples(views.select("session_id"))).values())
+    monkeypatch.setattr("tillworks.operators.ordering.HOT_ROWS", longest - 1)
+    visits = summarize_visits(merge_into_visits(views_as_pieces(views)))
+    assert bag(tuples(visits)) == expected(odd_landing, "stream_browse_visits")
+
+
+def test_ordinary_sessions_are_shuffled_once_to_find_their_visits(cluster, odd_landing, capsys):
+    views = open_dataset(cluster, odd_landing)["product_views"]
+    merge_into_visits(views_as_pieces(views)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_view_beyond_all_stored_visits_reopens_none(spark):
+    visits = [("s", ago(hours=hours), ago(hours=hours)) for hours in (9, 6, 3)]
+    stored = frame(spark, visits, "session_id string, started_at timestamp, ended_at timestamp")
+    views = frame(spark, [("s", ago(hours=9.5)), ("s", NOW)], "session_id string, time timestamp")
+    near = browsing._near(stored, ("started_at", "ended_at"), views, 1800, 1800)
+    assert tuples(near) == visits[:1]
+
+
 def test_a_late_view_joins_two_visits(feeder):
     apart = as_arrow("product_views", [(1, 5, None, "s", ago(minutes=60)), (2, 5, 9, "s", NOW)])
     state = feeder.run(browsing.stream_browse_visits, product_views=apart)
@@ -209,3 +234,15 @@ def test_an_old_repeat_shuffles_only_itself_of_the_stored_log(spark, output, cap
     fresh.explain()
     assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
     assert tuples(fresh) == [(3_000_003,)]
+
+
+def test_a_large_batch_is_not_shuffled_to_drop_a_few_repeats(spark, capsys, monkeypatch):
+    def explaining(rows, materialize=runner.materialize):
+        capsys.readouterr()
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(runner, "materialize", explaining)
+    fresh = unseen(spark.range(1_999_990, 4_000_000), {"log": spark.range(2_000_000)}, "log", "id")
+    assert re.search("BroadcastHashJoin .* LeftAnti", capsys.readouterr().out)
+    assert tuples(fresh.selectExpr("min(id)", "count(*)")) == [(2_000_000, 2_000_000)]

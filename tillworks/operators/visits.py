@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.clock import MINUTE, shifted, time_slot
 from tillworks.functions.numbers import or_zero
 from tillworks.operators.joins import splittable_join, union_all
-from tillworks.operators.ordering import in_order
+from tillworks.operators.ordering import in_order, split_hot_keys
 
 # Views of one session that are at most this many seconds apart belong to the same visit.
 VISIT_GAP = 30 * MINUTE
@@ -31,30 +31,46 @@ def views_as_pieces(views: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_visits(pieces: DataFrame) -> DataFrame:
-    """Merge pieces that lie within the gap of each other, into one piece per visit and product.
-
-    Pieces that start in the same slot of the gap's length are in one visit anyway. So the window
-    runs over a session's slots, of which even a crawler has only 48 a day, and not over its views.
-    """
-    slot = ["session_id", "slot"]
-    pieces = pieces.withColumn("slot", time_slot("started_at", VISIT_GAP))
-    in_time = Window.partitionBy("session_id").orderBy("slot")
+def _widened(spans: DataFrame) -> DataFrame:
+    """Replace each row's `started_at` and `ended_at` with those of the visit that it belongs to."""
+    in_time = Window.partitionBy("session_id").orderBy("first")
     reach = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.isnull("reach") | (F.col("first") > shifted("reach", VISIT_GAP))
-    visits = (
-        pieces.groupBy(slot)
-        .agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+    return (
+        spans.withColumnsRenamed({"started_at": "first", "ended_at": "last"})
         .withColumn("reach", reach)
         .withColumn("started_at", F.max(F.when(opens, F.col("first"))).over(in_time))
         .withColumn("ended_at", F.max("last").over(Window.partitionBy(VISIT)))
-        .select(*slot, "started_at", "ended_at")
+        .drop("first", "last", "reach")
     )
-    return (
-        splittable_join(pieces.drop("started_at", "ended_at"), visits, slot)
-        .groupBy(*VISIT, "ended_at", "product_id")
-        .agg(F.sum("views").alias("views"), F.min("user_id").alias("user_id"))
+
+
+def _widened_by_slot(pieces: DataFrame) -> DataFrame:
+    """Like `_widened`, for sessions that are too long for one task.
+
+    Pieces that start in the same slot of the gap's length are in one visit anyway. So the window
+    runs over a session's slots, of which even a crawler has only 48 a day, and not over its views.
+    """
+    slot = ["session_id", "slot"]
+    pieces = pieces.withColumn("slot", time_slot("started_at", VISIT_GAP))
+    spans = pieces.groupBy(slot).agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     )
+    untimed = pieces.drop("started_at", "ended_at")
+    return splittable_join(untimed, _widened(spans), slot).drop("slot")
+
+
+def merge_into_visits(pieces: DataFrame) -> DataFrame:
+    """Merge pieces that lie within the gap of each other, into one piece per visit and product.
+
+    An ordinary session is shuffled once, and its pieces come out side by side.
+    """
+    ordinary, hot = split_hot_keys(pieces, "session_id")
+    parts = [_widened(ordinary)]
+    if hot is not None:
+        parts.append(_widened_by_slot(hot))
+    totals = [F.sum("views").alias("views"), F.min("user_id").alias("user_id")]
+    return union_all(part.groupBy(*VISIT, "ended_at", "product_id").agg(*totals) for part in parts)
 
 
 def summarize_visits(pieces: DataFrame) -> DataFrame:

@@ -38,12 +38,18 @@ FOLLOW_UPS = "search_followups"
 USER_VIEWS = "signed_in_views"
 
 
+def _evaluated(rows: DataFrame, *times: Column) -> list[Column]:
+    """Aggregates of times as constants, which a scan can filter by."""
+    return [F.timestamp_micros(F.lit(it)) for it in rows.agg(*map(F.unix_micros, times)).first()]
+
+
 def _near(
     stored: DataFrame, span: tuple[str, str], events: DataFrame, before: int, after: int
 ) -> DataFrame:
     """The stored rows whose span of time is among, or some seconds from, their key's events.
 
     `events` has a key and a time. The scan skips what lies outside the times of all the events.
+    Events that are too early or too late for every stored row don't count, and aren't shuffled.
     """
     key, time = events.columns
     since, until = shifted(F.min(time), -before), shifted(F.max(time), after)
@@ -51,8 +57,9 @@ def _near(
     def reaches(start: Column, end: Column) -> Column:
         return (F.col(span[1]) >= start) & (F.col(span[0]) <= end)
 
-    extremes = events.agg(F.unix_micros(since), F.unix_micros(until)).first()
-    candidates = stored.where(reaches(*(F.timestamp_micros(F.lit(it)) for it in extremes)))
+    candidates = stored.where(reaches(*_evaluated(events, since, until)))
+    first, last = shifted(F.min(span[0]), -after), shifted(F.max(span[1]), before)
+    events = events.where(F.col(time).between(*_evaluated(candidates, first, last)))
     by_key = events.groupBy(key).agg(since.alias("_since"), until.alias("_until"))
     is_near = reaches(F.col("_since"), F.col("_until"))
     return splittable_join(candidates, by_key, key, "left_semi", is_near)

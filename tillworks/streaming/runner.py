@@ -91,17 +91,26 @@ def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(lowest, highest))
 
 
+def _repeated_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    return in_range_of(stored, rows, key).select(key).join(rows.select(key), key, "left_semi")
+
+
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key a stored table doesn't have.
 
     The stored keys are first matched with the batch, which Spark can broadcast. So however old a
     repeated row is, the table's keys are only scanned and never shuffled.
     """
-    repeated = in_range_of(stored, rows, key).select(key).join(rows.select(key), key, "left_semi")
-    return splittable_join(rows, repeated, key, "left_anti")
+    return splittable_join(rows, _repeated_keys(rows, stored, key), key, "left_anti")
 
 
 def unseen(rows: DataFrame, tables: Tables, name: str, key: str) -> DataFrame:
-    """The distinct rows of a batch whose key the named table, if it exists, doesn't have yet."""
-    fresh = without_stored(rows, tables[name], key) if name in tables else rows
-    return materialize(fresh.distinct())
+    """The distinct rows of a batch whose key the named table, if it exists, doesn't have yet.
+
+    The repeated keys are stored first, so that Spark knows their size and, when they are few,
+    drops their rows without shuffling the batch.
+    """
+    if name in tables:
+        repeated = materialize(_repeated_keys(rows, tables[name], key))
+        rows = splittable_join(rows, repeated, key, "left_anti")
+    return materialize(rows.distinct())
