@@ -36,6 +36,16 @@ def bag(rows):
     )
 
 
+def rows_read(spark, work):
+    """The number of rows that Spark's tasks read from files while `work` is called."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def duckdb_query(landing, statement):
     """Run a statement over a landing copy, and return its column names, types and rows."""
     with duckdb.connect() as connection:

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import bag, expected, frame, tuples
+from tests.compare import bag, expected, frame, rows_read, tuples
+from tests.conftest import session_with
 from tests.shops import NOW, ago, as_arrow, queue
 from tillworks import open_dataset, publish
 from tillworks.operators.requests import QUARANTINE_TABLE
@@ -156,6 +157,38 @@ def test_a_late_view_joins_two_visits(feeder):
     assert tuples(state[browsing.VISITS]) == [("s", ago(minutes=60), NOW, 3, 2, 8)]
 
 
+def views_of_day(day, count=1000):
+    """Views in visits of ten products each, whose ids and times follow those of the day before."""
+    time = ago(days=30 - day)
+    views = [(day * count + at, at % 10, None, f"s{at // 10}", time) for at in range(count)]
+    return as_arrow("product_views", views)
+
+
+def test_a_batch_of_visits_is_read_few_times_and_old_visits_never(spark, odd_landing, tmp_path):
+    encoding = "spark.sql.parquet.outputTimestampType"
+    session = session_with(spark, {encoding: "INT96"})
+    deliver = partial(Feeder(session, odd_landing, tmp_path).run, browsing.stream_browse_visits)
+    read = [rows_read(spark, partial(deliver, product_views=views_of_day(it))) for it in range(3)]
+    assert 1000 <= read[0] <= 5000 and read[1] == read[2] <= 7000
+    assert session.conf.get(encoding) == "INT96"
+
+
+@pytest.mark.parametrize("pending_removals", [0, 32])
+def test_visits_of_empty_repeated_and_incomplete_views(feeder, monkeypatch, pending_removals):
+    monkeypatch.setattr("tillworks.sources.dataset.MAX_PENDING_REMOVALS", pending_removals)
+    first = [(1, None, None, "s", ago(minutes=60)), (4, 5, 9, "s", NOW), (4, 6, 9, "s", NOW)]
+    unusable = [(7, 5, 1, None, NOW), (8, 5, 1, "s", None)]
+    without_id = [(None, 5, None, "", NOW)] * 2
+    late = [(2, None, 8, "s", ago(minutes=30)), (4, 7, 1, "t", NOW)]
+    for views in ([], first + without_id, first, unusable, late + without_id):
+        batch = as_arrow("product_views", views)
+        state = feeder.run(browsing.stream_browse_visits, product_views=batch)
+    visits = [("s", ago(minutes=60), NOW, 4, 3, 8), ("", NOW, NOW, 2, 1, None)]
+    assert bag(tuples(state[browsing.VISITS])) == bag(visits)
+    assert state[browsing.VISIT_PIECES].count() == 4
+    assert state[browsing.VISITED_VIEWS].count() == 6
+
+
 def test_searches_meet_their_views_whichever_stream_is_ahead(feeder):
     searches, views = feeder.table("product_search_logs"), feeder.table("product_views")
     deliveries = [

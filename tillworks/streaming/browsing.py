@@ -5,7 +5,9 @@ Each batch reworks only the stored results that its new rows can affect.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +29,7 @@ from tillworks.sources.changes import Change, Changes
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.layout import LOOKUP_LAYOUTS, SLICE
 from tillworks.sources.scratch import materialize
-from tillworks.streaming.runner import Sink, in_range_of, unseen
+from tillworks.streaming.runner import Sink, StoreFirst, in_range_of, unseen
 
 VIEW_LOG = "view_log"
 VIEW_COUNTS = "daily_view_counts"
@@ -43,26 +45,45 @@ def _evaluated(rows: DataFrame, *times: Column) -> list[Column]:
     return [F.timestamp_micros(F.lit(it)) for it in rows.agg(*map(F.unix_micros, times)).first()]
 
 
+def _stored_with_period(events: DataFrame, time: str) -> tuple[DataFrame, list[Column]]:
+    """Materialize events, and note their first and last time as constants in the same pass."""
+    seen, micros = Observation(), F.unix_micros(time)
+    ends = [F.min(micros).alias("first"), F.max(micros).alias("last")]
+    stored = materialize(events.observe(seen, *ends))
+    return stored, [F.timestamp_micros(F.lit(seen.get[end])) for end in ("first", "last")]
+
+
 def _near(
-    stored: DataFrame, span: tuple[str, str], events: DataFrame, before: int, after: int
+    stored: DataFrame,
+    span: tuple[str, str],
+    events: DataFrame,
+    before: int,
+    after: int,
+    period: Sequence[Column] = (),
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows whose span of time is among, or some seconds from, their key's events.
 
     `events` has a key and a time. The scan skips what lies outside the times of all the events.
     Events that are too early or too late for every stored row don't count, and aren't shuffled.
+
+    `period` is the events' first and last time, if known. `summary` is a smaller table with the
+    same spans as `stored`, if there is one. Each spares a scan.
     """
     key, time = events.columns
+    earliest, latest = period or _evaluated(events, F.min(time), F.max(time))
     since, until = shifted(F.min(time), -before), shifted(F.max(time), after)
 
     def reaches(start: Column, end: Column) -> Column:
         return (F.col(span[1]) >= start) & (F.col(span[0]) <= end)
 
-    candidates = stored.where(reaches(*_evaluated(events, since, until)))
+    is_candidate = reaches(shifted(earliest, -before), shifted(latest, after))
+    spans = (stored if summary is None else summary).where(is_candidate)
     first, last = shifted(F.min(span[0]), -after), shifted(F.max(span[1]), before)
-    events = events.where(F.col(time).between(*_evaluated(candidates, first, last)))
+    events = events.where(F.col(time).between(*_evaluated(spans, first, last)))
     by_key = events.groupBy(key).agg(since.alias("_since"), until.alias("_until"))
     is_near = reaches(F.col("_since"), F.col("_until"))
-    return splittable_join(candidates, by_key, key, "left_semi", is_near)
+    return splittable_join(stored.where(is_candidate), by_key, key, "left_semi", is_near)
 
 
 def _logged_on_days_of(batch: DataFrame, tables: Dataset) -> Tables:
@@ -98,20 +119,27 @@ def stream_view_counts(views: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("view_counts", _view_counts, views)
 
 
-def _browse_visits(tables: Tables, batch: DataFrame) -> Changes:
-    fresh = unseen(batch, tables, VISITED_VIEWS, "view_id")
+def _browse_visits(tables: Tables, batch: DataFrame) -> StoreFirst:
+    # Old visits are skipped by the statistics of their times, which the default encoding lacks.
+    # A stream has a session of its own, so the caller's keeps its setting.
+    batch.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    fresh = unseen(batch, tables, VISITED_VIEWS, "view_id", store=False)
+    fresh, period = _stored_with_period(fresh, "viewed_at")
     pieces, replaced = views_as_pieces(fresh), None
     if VISITS in tables:
+        stored, span = tables[VISIT_PIECES], ("started_at", "ended_at")
         times = fresh.select("session_id", "viewed_at")
-        span = ("started_at", "ended_at")
-        reopened = materialize(_near(tables[VISIT_PIECES], span, times, VISIT_GAP, VISIT_GAP))
+        near = _near(stored, span, times, VISIT_GAP, VISIT_GAP, period, summary=tables[VISITS])
+        reopened = materialize(near)
         pieces, replaced = pieces.unionByName(reopened), reopened.select(VISIT).distinct()
-    pieces = materialize(merge_into_visits(pieces))
-    return {
-        VISITED_VIEWS: Change(fresh.select("view_id")),
-        VISIT_PIECES: Change(pieces, replaced, VISIT),
-        VISITS: Change(summarize_visits(pieces), replaced, VISIT),
-    }
+
+    def summarized(merged: Change) -> Changes:
+        return {
+            VISITED_VIEWS: Change(fresh.select("view_id")),
+            VISITS: Change(summarize_visits(merged.added), merged.removed, VISIT),
+        }
+
+    return StoreFirst(VISIT_PIECES, Change(merge_into_visits(pieces), replaced, VISIT), summarized)
 
 
 def stream_browse_visits(views: DataFrame, sink: Sink) -> StreamingQuery:

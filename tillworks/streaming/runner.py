@@ -21,14 +21,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.joins import splittable_join
 from tillworks.schema import Tables
-from tillworks.sources.changes import Changes
+from tillworks.sources.changes import Change, Changes
 from tillworks.sources.dataset import Dataset, Draft, find_dataset
 from tillworks.sources.files import Folder
 from tillworks.sources.landing import landed_schema
 from tillworks.sources.scratch import materialize, scratch_scope
 
+
+@dataclass(frozen=True)
+class StoreFirst:
+    """A change to one table, from whose stored rows `then` works out how the others change."""
+
+    name: str
+    change: Change
+    then: Callable[[Change], Changes]
+
+
 # Given the current tables and a batch, say how the tables change.
-Step = Callable[[Dataset, DataFrame], Changes]
+Step = Callable[[Dataset, DataFrame], Changes | StoreFirst]
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,7 +78,10 @@ class Sink:
             return
         with scratch_scope(state.spark):
             draft = Draft(state, self.path)
-            draft.apply(step(state, batch))
+            changes = step(state, batch)
+            if isinstance(changes, StoreFirst):
+                changes = changes.then(draft.change_and_read(changes.name, changes.change))
+            draft.apply(changes)
             self._published = draft.publish({stream: batch_id})
 
     def start(self, job: str, step: Step, stream: DataFrame) -> StreamingQuery:
@@ -92,7 +105,7 @@ def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    return in_range_of(stored, rows, key).select(key).join(rows.select(key), key, "left_semi")
+    return stored.select(key).join(rows.select(key), key, "left_semi")
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -101,16 +114,20 @@ def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     The stored keys are first matched with the batch, which Spark can broadcast. So however old a
     repeated row is, the table's keys are only scanned and never shuffled.
     """
-    return splittable_join(rows, _repeated_keys(rows, stored, key), key, "left_anti")
+    repeated = _repeated_keys(rows, in_range_of(stored, rows, key), key)
+    return splittable_join(rows, repeated, key, "left_anti")
 
 
-def unseen(rows: DataFrame, tables: Tables, name: str, key: str) -> DataFrame:
+def unseen(rows: DataFrame, tables: Tables, name: str, key: str, store: bool = True) -> DataFrame:
     """The distinct rows of a batch whose key the named table, if it exists, doesn't have yet.
 
     The repeated keys are stored first, so that Spark knows their size and, when they are few,
-    drops their rows without shuffling the batch.
+    drops their rows without shuffling the batch. A batch whose range holds no stored key isn't
+    searched for them. A caller that stores the result itself passes `store=False`.
     """
     if name in tables:
-        repeated = materialize(_repeated_keys(rows, tables[name], key))
-        rows = splittable_join(rows, repeated, key, "left_anti")
-    return materialize(rows.distinct())
+        stored = in_range_of(tables[name], rows, key)
+        if stored.limit(1).count():
+            repeated = materialize(_repeated_keys(rows, stored, key))
+            rows = splittable_join(rows, repeated, key, "left_anti")
+    return materialize(rows.distinct()) if store else rows.distinct()
