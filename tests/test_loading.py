@@ -1,18 +1,19 @@
 """What the loading and layout jobs leave on disk."""
 
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import bag, expected, tuples
+from tests.compare import bag, expected, rows_read, tuples
 from tests.shops import NOW
 from tillworks import open_dataset, publish
 from tillworks.analytics.fulfilment import payment_method_outcomes
 from tillworks.analytics.products import product_catalog
 from tillworks.catalog import ready_made_queries
 from tillworks.plans import loading
-from tillworks.quality.checks import check_all
+from tillworks.quality.checks import check_all, check_foreign_keys
 from tillworks.quality.reconcile import reconcile_payments, reconcile_shipments
 from tillworks.reports.views import BEST_SELLING_VIEW, CATEGORY_REVENUE_VIEW
 from tillworks.schema import ENTITIES, ORDER_STATUSES
@@ -46,6 +47,55 @@ def test_loading_reports_every_broken_rule_but_the_copies_it_merged(loaded, odd_
     assert reported == {row for row in findings if row[:2] not in merged}
 
 
+def test_a_loaded_dataset_is_described_without_a_scan(spark, loaded):
+    described = loading.describe_tables(loaded)
+    scanned = loading.describe_tables(open_dataset(spark, loaded.path))
+    assert described.dtypes == scanned.dtypes and bag(tuples(described)) == bag(tuples(scanned))
+    assert not described.inputFiles()
+
+
+def test_a_table_with_two_parents_is_checked_in_three_scans(spark, make_landing):
+    views = [(key, 1, 1, "s", NOW) for key in range(1000)]
+    landing = make_landing(shop_users=[(1,)], products=[(1,)], product_views=views)
+    assert 1000 <= rows_read(spark, lambda: tuples(check_all(open_dataset(spark, landing)))) < 3100
+
+
+def test_foreign_keys_that_must_be_shuffled_go_one_by_one(cluster, odd_landing, capsys):
+    links = ENTITIES["product_views"].foreign_keys
+    check_foreign_keys(open_dataset(cluster, odd_landing), links).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[(\d+)\]: \[view_id", capsys.readouterr().out)
+    assert shuffled == ["2", "2"]
+
+
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_loading_reports_null_repeated_and_missing_keys(request, session, make_landing, output):
+    landing = make_landing(
+        shop_users=[(1,), (1,), (None,)],
+        products=[(2,)],
+        inventory=[(2,), (9,), (9,), (None,)],
+        product_views=[(1, 2, 1), (2, 1, 2), (2, 1, None), (3, None, 7), (None, 9, 1), (4,)] * 2,
+    )
+    shop = loading.load_dataset(request.getfixturevalue(session), landing, output, NOW)
+    assert bag(tuples(shop[loading.BROKEN_RULES].where("rule LIKE '%key'"))) == bag(
+        [
+            ("shop_users", "primary_key", "user_id", 1, "2"),
+            ("shop_users", "primary_key", "user_id", None, "1"),
+            ("inventory", "primary_key", "product_id", 9, "2"),
+            ("inventory", "primary_key", "product_id", None, "1"),
+            ("inventory", "foreign_key", "product_id", 9, "9"),
+            ("product_views", "primary_key", "view_id", 2, "2"),
+            ("product_views", "primary_key", "view_id", None, "1"),
+            ("product_views", "foreign_key", "product_id", 2, "1"),
+            ("product_views", "foreign_key", "product_id", None, "9"),
+            ("product_views", "foreign_key", "user_id", 2, "2"),
+            ("product_views", "foreign_key", "user_id", 3, "7"),
+        ]
+    )
+    extents = {row[0]: row[1:] for row in tuples(loading.describe_tables(shop))}
+    assert extents["shop_users"] == (3, 1, 1) and extents["product_views"] == (6, 1, 4)
+    assert extents["inventory"] == (4, 2, 9) and extents["product_search_logs"] == (0, None, None)
+
+
 @pytest.mark.parametrize(
     ("view", "query"),
     [(BEST_SELLING_VIEW, "best_selling_30d"), (CATEGORY_REVENUE_VIEW, "category_revenue_orders")],

@@ -6,7 +6,8 @@ entities the given tables hold, and clean data gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from tillworks.functions.rules import any_of, breaks, text_size_sql, value_rules
 from tillworks.functions.text import folded
-from tillworks.operators.joins import splittable_join, union_all
+from tillworks.operators.joins import splittable_join, union_all, will_broadcast
 from tillworks.schema import ENTITIES, FOREIGN_KEYS, Entity, Field, ForeignKey, Tables
 from tillworks.session import concurrently
 from tillworks.sources.dataset import columns_of
@@ -115,24 +116,47 @@ def check_json(tables: Tables) -> DataFrame:
     return broken.select(*finding("payments", "json", field.name), "order_id").distinct()
 
 
-def check_primary_keys(tables: Tables) -> DataFrame:
-    """Find primary keys that are null or repeated, with their number of `occurrences`."""
-    entities = _entities(tables)
-    keys = union_all(
-        columns_of(tables, it.name, it.key).selectExpr(f"{index} AS entity", f"{it.key} AS row_key")
-        for index, it in enumerate(entities)
-    )
+def _keys_in(tables: Tables, entity: Entity, links: Sequence[ForeignKey]) -> DataFrame:
+    """In one scan, the key of each row of an entity and the keys that it names by `links`."""
+    parents = [link.parent for link in links if link.child == entity.name and link.parent in tables]
+    owners = [entity.name, *parents]
+    columns = [ENTITIES[name].key for name in owners]
+    rows = columns_of(tables, entity.name, *dict.fromkeys(columns))
+    if len(columns) > 1:
+        keys = rows.select(F.posexplode(F.array(columns)).alias("place", "row_key"))
+    else:
+        keys = rows.selectExpr("0 AS place", f"{entity.key} AS row_key")
+    owner = F.lit([list(ENTITIES).index(name) for name in owners])[F.col("place")]
+    return keys.select(owner.alias("entity"), "row_key", F.expr("place = 0 AS is_own"))
+
+
+def irregular_keys(tables: Tables, links: Sequence[ForeignKey] = ()) -> DataFrame:
+    """The primary keys that are null or repeated, and those that only `links` name.
+
+    `entity` is the position of a key's table in `ENTITIES`, and `occurrences` counts the rows of
+    that table that have it. No other key can break a primary or a foreign key.
+    """
     return (
-        keys.groupBy("entity", "row_key")
-        .agg(F.count("*").alias("occurrences"))
-        .where("occurrences > 1 OR row_key IS NULL")
-        .select(
-            F.lit([entity.name for entity in entities])[F.col("entity")].alias("table_name"),
-            F.lit("primary_key").alias("rule"),
-            F.lit([entity.key for entity in entities])[F.col("entity")].alias("column_name"),
-            "row_key",
-            "occurrences",
-        )
+        union_all(_keys_in(tables, entity, links) for entity in _entities(tables))
+        .where("is_own OR row_key IS NOT NULL")
+        .groupBy("row_key", "entity")
+        .agg(F.count_if("is_own").alias("occurrences"))
+        .where("occurrences != 1 OR row_key IS NULL")
+    )
+
+
+def check_primary_keys(tables: Tables, irregular: DataFrame | None = None) -> DataFrame:
+    """Find primary keys that are null or repeated, with their number of `occurrences`.
+
+    `irregular` is the tables' `irregular_keys`, where the caller has them.
+    """
+    keys = irregular_keys(tables) if irregular is None else irregular
+    return keys.where("occurrences > 0").select(
+        F.lit(list(ENTITIES))[F.col("entity")].alias("table_name"),
+        F.lit("primary_key").alias("rule"),
+        F.lit([entity.key for entity in ENTITIES.values()])[F.col("entity")].alias("column_name"),
+        "row_key",
+        "occurrences",
     )
 
 
@@ -171,28 +195,63 @@ def missing_parents(children: Iterable[DataFrame], parents: DataFrame, key: str)
     return materialize(named.join(parents.select(key), key, "left_anti"))
 
 
-def check_foreign_keys(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """Find rows whose foreign key, shown as `missing_key`, names no parent. A null passes."""
+def _orphans(rows: DataFrame, name: str, missing: Mapping[str, DataFrame]) -> DataFrame:
+    """The findings for rows that have one of a column's `missing` values.
+
+    The columns share one scan, unless that would carry them through each other's shuffles.
+    """
+    if len(missing) > 1 and not all(map(will_broadcast, missing.values())):
+        return union_all(_orphans(rows, name, {column: keys}) for column, keys in missing.items())
+    marks = {column: f"_missing_{column}" for column in missing}
+    for column, mark in marks.items():
+        rows = rows.join(missing[column].toDF(mark), F.col(column) == F.col(mark), "left")
+    found = [
+        F.struct(*finding(name, "foreign_key", column), F.col(mark).alias("missing_key"))
+        for column, mark in marks.items()
+    ]
+    orphans = rows.dropna("all", subset=list(marks.values()))
+    return orphans.select(F.inline(F.array(found))).where("missing_key IS NOT NULL")
+
+
+def check_foreign_keys(
+    tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS, irregular: DataFrame | None = None
+) -> DataFrame:
+    """Find rows whose foreign key, shown as `missing_key`, names no parent. A null passes.
+
+    `irregular` is the `irregular_keys` of the tables and links, where the caller has them. Missing
+    parents are then looked for among those alone.
+    """
     links = [link for link in links if link.child in tables and link.parent in tables]
 
-    def orphans_of(parent: str) -> DataFrame:
+    def missing_from(parent: str) -> DataFrame:
         key = ENTITIES[parent].key
-        children = {link.child: tables[link.child] for link in links if link.parent == parent}
-        missing = missing_parents(children.values(), tables[parent], key)
-        return union_all(
-            rows.join(missing, key, "left_semi").select(
-                *finding(name, "foreign_key", key), F.col(key).alias("missing_key")
-            )
-            for name, rows in children.items()
-        )
+        if irregular is None:
+            children = [tables[link.child] for link in links if link.parent == parent]
+            return missing_parents(children, tables[parent], key)
+        keys = irregular.where(F.col("entity") == list(ENTITIES).index(parent))
+        keys = keys.withColumnRenamed("row_key", key)
+        return missing_parents([keys], keys.where("occurrences > 0"), key)
+
+    def orphans_in(child: str) -> DataFrame:
+        by_column = {link.column: missing[link.parent] for link in links if link.child == child}
+        return _orphans(tables[child], child, by_column)
 
     parents = sorted({link.parent for link in links})
-    return union_all(concurrently(tables[parents[0]].sparkSession, orphans_of, parents)).distinct()
+    spark = tables[parents[0]].sparkSession
+    missing = dict(zip(parents, concurrently(spark, missing_from, parents)))
+    return union_all(map(orphans_in, sorted({link.child for link in links}))).distinct()
 
 
 def check_all(tables: Tables) -> DataFrame:
     """The findings of every check, with what each check adds as text in `detail`."""
-    every_check = (check_values, check_primary_keys, check_unique, check_foreign_keys)
+    irregular = materialize(irregular_keys(tables, FOREIGN_KEYS))
+    every_check = (
+        check_values,
+        partial(check_primary_keys, irregular=irregular),
+        # Stored apart, or Spark plans all the checks anew after each of this one's many stages.
+        lambda tables: materialize(check_unique(tables)),
+        partial(check_foreign_keys, irregular=irregular),
+    )
     spark = next(iter(tables.values())).sparkSession
     return union_all(
         found.select(*FINDING, F.col(found.columns[-1]).cast("string").alias("detail"))
