@@ -189,6 +189,33 @@ def test_visits_of_empty_repeated_and_incomplete_views(feeder, monkeypatch, pend
     assert state[browsing.VISITED_VIEWS].count() == 6
 
 
+def test_a_batch_of_views_is_logged_and_counted_in_three_reads(spark, feeder):
+    deliver = partial(feeder.run, browsing.stream_view_counts)
+    read = [rows_read(spark, partial(deliver, product_views=views_of_day(it))) for it in range(3)]
+    assert read == [2000, 3000, 3000]
+
+
+def test_counts_of_empty_repeated_and_incomplete_views(feeder):
+    earlier = ago(days=3)
+    first = [(1, None, None, "s", NOW), (4, 5, 9, None, NOW), (4, 6, 9, None, NOW)]
+    timeless = [(8, 5, 1, "s", None)] * 2
+    without_id = [(None, 5, None, "", earlier)] * 2
+    late = [(2, 5, 8, "s", earlier), (3, 5, None, "s", NOW), (4, 7, 1, "t", NOW)]
+    for views in ([], first + timeless, first, timeless, without_id, [], late + without_id):
+        batch = as_arrow("product_views", views)
+        state = feeder.run(browsing.stream_view_counts, product_views=batch)
+    today = [(NOW.date(), *counts) for counts in [(None, 1, 1), (5, 2, 1), (6, 1, 0)]]
+    assert bag(tuples(state[browsing.VIEW_COUNTS])) == bag([*today, (earlier.date(), 5, 3, 2)])
+    assert state[browsing.VIEW_LOG].count() == 8
+
+
+def test_views_without_a_product_count_once_across_batches(feeder):
+    for key in (1, 2):
+        batch = as_arrow("product_views", [(key, None, 9, "s", NOW)])
+        state = feeder.run(browsing.stream_view_counts, product_views=batch)
+    assert tuples(state[browsing.VIEW_COUNTS]) == [(NOW.date(), None, 1, 0)] * 2
+
+
 def test_searches_meet_their_views_whichever_stream_is_ahead(feeder):
     searches, views = feeder.table("product_search_logs"), feeder.table("product_views")
     deliveries = [

Read each batch of stream_view_counts fewer times

Symptom: stream_view_counts went over each batch up to eight times, and wrote it to scratch before writing it to the log.
Evidence: on 2.5 million views it read 25,069,853 rows in 35 scans and 54 stages; three scans of a batch only fetched its days, its range of ids and its range of days.
Fix: one scan gives a batch's days and ids, new views go straight into the log and are counted from there, and only the stored counts of those days are joined, in a stage of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 894 s, shuffle 2.75 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 1.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3807 -> 3569 s, shuffle 17.62 -> 17.31 GB, spill 0.00 -> 0.00 GB, read 27.45 -> 10.53 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 917 -> 869 s, shuffle 2.62 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,9 +5,10 @@ Each batch reworks only the stored results that its new rows can affect.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -86,32 +87,57 @@ def _near(
     return splittable_join(stored.where(is_candidate), by_key, key, "left_semi", is_near)
 
 
-def _logged_on_days_of(batch: DataFrame, tables: Dataset) -> Tables:
+def _days_of(batch: DataFrame) -> list[Row]:
+    """In one scan, each day that a batch has, with its slice of the log and its range of ids."""
+    by_day = batch.groupBy(utc_day("viewed_at").alias("view_day")).agg(
+        F.min("viewed_at").alias("viewed_at"),
+        F.min("view_id").alias("lowest"),
+        F.max("view_id").alias("highest"),
+    )
+    slice_name = LOOKUP_LAYOUTS["product_views"].slice_name()
+    return by_day.select("view_day", slice_name.alias(SLICE), "lowest", "highest").collect()
+
+
+def _bounds(values: Iterable) -> tuple:
+    known = [value for value in values if value is not None]
+    return min(known, default=None), max(known, default=None)
+
+
+def _logged_on_days_of(days: Sequence[Row], tables: Dataset) -> Tables:
     """The log cut down to the days that a batch has. A copy of a view is on the same day."""
     if VIEW_LOG not in tables:
         return {}
-    days = batch.select(LOOKUP_LAYOUTS["product_views"].slice_name()).distinct().collect()
-    return {VIEW_LOG: tables.with_slices(VIEW_LOG).where(F.col(SLICE).isin([it[0] for it in days]))}
+    slices = [day[SLICE] for day in days]
+    return {VIEW_LOG: tables.with_slices(VIEW_LOG).where(F.col(SLICE).isin(slices))}
 
 
-def _view_counts(tables: Dataset, batch: DataFrame) -> Changes:
-    fresh = unseen(batch, _logged_on_days_of(batch, tables), VIEW_LOG, "view_id")
-    dated = fresh.where("viewed_at IS NOT NULL").withColumn("view_day", utc_day("viewed_at"))
+def _counted(tables: Tables, days: Sequence[Row], logged: Change) -> Changes:
+    """Add the views that have just been logged to the counts of their days."""
+    dated = logged.added.where("viewed_at IS NOT NULL").withColumn("view_day", utc_day("viewed_at"))
     key = ["view_day", "product_id"]
     counts = dated.groupBy(key).agg(
         F.count("*").alias("views"), F.count_if(F.isnull("user_id")).alias("anonymous_views")
     )
     if VIEW_COUNTS in tables:
-        stored = in_range_of(tables[VIEW_COUNTS], dated, "view_day")
-        counts = counts.join(stored.toDF(*key, "earlier", "earlier_anonymous"), key, "left").select(
+        dates = [day.view_day for day in days if day.view_day is not None]
+        stored = in_range_of(tables[VIEW_COUNTS], dated, "view_day", _bounds(dates))
+        # One late view shouldn't bring the counts of all the days since into the join.
+        stored = stored.where(F.col("view_day").isin(dates))
+        earlier = stored.toDF(*key, "earlier", "earlier_anonymous")
+        counts = splittable_join(counts, earlier, key, "left").select(
             *key,
             (F.col("views") + or_zero("earlier")).alias("views"),
             (F.col("anonymous_views") + or_zero("earlier_anonymous")).alias("anonymous_views"),
         )
-    return {
-        VIEW_LOG: Change(fresh, layout=LOOKUP_LAYOUTS["product_views"]),
-        VIEW_COUNTS: Change(counts, key=key),
-    }
+    return {VIEW_COUNTS: Change(counts, key=key)}
+
+
+def _view_counts(tables: Dataset, batch: DataFrame) -> StoreFirst:
+    days = _days_of(batch) if VIEW_LOG in tables or VIEW_COUNTS in tables else []
+    ids = _bounds(end for day in days for end in (day.lowest, day.highest))
+    fresh = unseen(batch, _logged_on_days_of(days, tables), VIEW_LOG, "view_id", ids, store=False)
+    logged = Change(fresh, layout=LOOKUP_LAYOUTS["product_views"])
+    return StoreFirst(VIEW_LOG, logged, partial(_counted, tables, days))
 
 
 def stream_view_counts(views: DataFrame, sink: Sink) -> StreamingQuery:

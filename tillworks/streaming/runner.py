@@ -98,9 +98,12 @@ class Sink:
         return Folder(self.base.spark, f"{self.path}/_streams/{job}").uri
 
 
-def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows within a batch's range of keys. The scan skips the files outside it."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+def in_range_of(stored: DataFrame, batch: DataFrame, key: str, bounds: tuple = ()) -> DataFrame:
+    """The stored rows within a batch's range of keys. The scan skips the files outside it.
+
+    `bounds` are the batch's lowest and highest key, if known. They spare a scan of it.
+    """
+    lowest, highest = bounds or batch.agg(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(lowest, highest))
 
 
@@ -118,7 +121,9 @@ def without_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return splittable_join(rows, repeated, key, "left_anti")
 
 
-def unseen(rows: DataFrame, tables: Tables, name: str, key: str, store: bool = True) -> DataFrame:
+def unseen(
+    rows: DataFrame, tables: Tables, name: str, key: str, bounds: tuple = (), store: bool = True
+) -> DataFrame:
     """The distinct rows of a batch whose key the named table, if it exists, doesn't have yet.
 
     The repeated keys are stored first, so that Spark knows their size and, when they are few,
@@ -126,7 +131,7 @@ def unseen(rows: DataFrame, tables: Tables, name: str, key: str, store: bool = T
     searched for them. A caller that stores the result itself passes `store=False`.
     """
     if name in tables:
-        stored = in_range_of(tables[name], rows, key)
+        stored = in_range_of(tables[name], rows, key, bounds)
         if stored.limit(1).count():
             repeated = materialize(_repeated_keys(rows, stored, key))
             rows = splittable_join(rows, repeated, key, "left_anti")
